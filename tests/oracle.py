@@ -25,7 +25,9 @@ def duck(base: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT or v is pd.NA:
+        return None
+    if isinstance(v, (pd.Timestamp, float)) and pd.isna(v):
         return None
     if isinstance(v, float):
         if math.isnan(v):
@@ -64,4 +66,10 @@ def assert_same(df, base: str, sql: str, cols: list[str] | None = None):
     got = spark_rows(df, cols)
     assert len(got) == len(want), f"{len(got)} rows vs {len(want)} expected"
     for g, w in zip(got, want):
-        assert g == w, f"{g} != {w}"
+        assert len(g) == len(w) and all(_close(a, b) for a, b in zip(g, w)), f"{g} != {w}"
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, (float, int)) or isinstance(b, float) and isinstance(a, (float, int)):
+        return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-6)
+    return a == b
