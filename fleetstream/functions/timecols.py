@@ -25,3 +25,29 @@ def time_diff_ms(a, b) -> Column:
 
 def micros(ts) -> Column:
     return F.unix_micros(F.col(ts) if isinstance(ts, str) else ts)
+
+
+_UNIT_US = {
+    "microsecond": 1, "microseconds": 1,
+    "ms": 1_000, "millisecond": 1_000, "milliseconds": 1_000,
+    "s": 1_000_000, "second": 1_000_000, "seconds": 1_000_000,
+    "min": 60_000_000, "minute": 60_000_000, "minutes": 60_000_000,
+    "hour": 3_600_000_000, "hours": 3_600_000_000,
+    "day": 86_400_000_000, "days": 86_400_000_000,
+}
+
+
+def duration_us(duration) -> int:
+    """A duration in seconds (number) or as text such as ``'500 milliseconds'``, in microseconds."""
+    if isinstance(duration, (int, float)):
+        return int(duration * 1_000_000)
+    n, unit = str(duration).split()
+    return int(float(n) * _UNIT_US[unit.lower()])
+
+
+def tumbling_end(ts, size) -> Column:
+    """End of the epoch-aligned tumbling window ``[s, s + size)`` holding ``ts``."""
+    size_us = duration_us(size)
+    us = micros(ts)
+    start = us - F.pmod(us, F.lit(size_us))
+    return F.timestamp_micros(start + F.lit(size_us))

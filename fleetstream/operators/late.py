@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetstream.operators.ordered import watermark_before_arrival
+from fleetstream.functions.timecols import tumbling_end
+from fleetstream.operators.ordered import max_before_arrival, watermark_before_arrival
 
 
 def flag_late(df: DataFrame, arrival: str, event_time: Column, delay: str, inclusive: bool = True, out: str = "is_late") -> DataFrame:
@@ -33,6 +34,6 @@ def late_for_window(df: DataFrame, arrival: str, event_time: Column, size: str,
 
     A window closes once the high-water mark reaches its end; no allowed lateness.
     """
-    df = watermark_before_arrival(df, arrival, event_time, "0 seconds", "_seen")
-    w_end = F.window(event_time, size).end
+    df = max_before_arrival(df, arrival, event_time, "_seen")
+    w_end = tumbling_end(event_time, size)
     return df.withColumn(out, F.coalesce(F.col("_seen") >= w_end, F.lit(False))).drop("_seen")
