@@ -77,13 +77,14 @@ def ride_counts(rides: DataFrame) -> DataFrame:
 
 
 def latest_ride_per_taxi(rides: DataFrame, as_of=None) -> DataFrame:
-    """Each taxi's newest event by event time; END beats START at equal times, then the smaller ride id."""
+    """Each taxi's newest event by event time; END beats START at equal times, then the smaller
+    ride id, then the earlier arrival (an equal event arriving later never replaces it)."""
     df = rides.withColumn("event_time", ride_event_time())
     if as_of is not None:
         df = df.filter(F.col("event_time") <= F.lit(as_of).cast("timestamp"))
     cols = ["ride_id", "is_start", "event_time", "start_time", "end_time", "start_lon", "start_lat",
             "end_lon", "end_lat", "passenger_cnt", "driver_id"]
-    rank = F.struct(F.col("event_time"), ~F.col("is_start"), -F.col("ride_id"))
+    rank = F.struct(F.col("event_time"), ~F.col("is_start"), -F.col("ride_id"), -F.unix_micros("arrival_time"))
     return df.groupBy("taxi_id").agg(F.max_by(F.struct(*cols), rank).alias("_r")).select("taxi_id", "_r.*")
 
 

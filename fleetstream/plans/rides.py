@@ -48,7 +48,7 @@ LATEST_RIDE_PER_TAXI_SQL = f"""
 SELECT taxi_id, ride_id, is_start, event_time, start_time, end_time, start_lon, start_lat, end_lon, end_lat,
        passenger_cnt, driver_id
 FROM (SELECT *, {g.EVENT_TIME} AS event_time,
-             row_number() OVER (PARTITION BY taxi_id ORDER BY {g.EVENT_TIME} DESC, is_start, ride_id) AS rn
+             row_number() OVER (PARTITION BY taxi_id ORDER BY {g.EVENT_TIME} DESC, is_start, ride_id, arrival_time) AS rn
       FROM taxi_rides) r
 WHERE rn = 1
 """
