@@ -92,6 +92,8 @@ FROM counted WHERE cnt {op} 20
 POPULAR_PLACES_SQL = _popular_sql(">=", False)
 POPULAR_PLACES_STRICT_SQL = _popular_sql(">", True)
 
+POPULAR_PLACES_SQL_SQL = POPULAR_PLACES_STRICT_SQL
+
 
 def ride_cleansing(spark: SparkSession, base: str) -> DataFrame:
     """Stream the ride table through the city-box filter into an append-only file sink."""
