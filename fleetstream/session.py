@@ -58,3 +58,8 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     import uuid
 
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def scratch_table(spark: SparkSession, name: str) -> str:
+    """A location for one intermediate table of one run (not yet existing)."""
+    return os.path.join(scratch_path(spark, name), "table")
