@@ -14,35 +14,55 @@ DIAGONAL_SLACK = 0.05
 # Added to the column span so a vertical path has a finite slope.
 SLOPE_EPS = 1e-8
 
-_STEP = """
-aggregate(
-  sequence(1, _bound),
-  named_struct('x', _x1, 'y', _y1, 'path', array(_x1 + 250 * _y1)),
-  (acc, i) -> CASE WHEN acc.x < _x2 OR acc.y != _y2 THEN (
-      CASE WHEN _s > 0 THEN (
-        CASE WHEN abs(((acc.x - _x1) + 0.5D) * _s + _y1 - 0.5D - acc.y) < {slack}D
-               THEN named_struct('x', acc.x + 1, 'y', acc.y + 1, 'path', array_append(acc.path, (acc.x + 1) + 250 * (acc.y + 1)))
-             WHEN ((acc.x - _x1) + 0.5D) * _s + _y1 - 0.5D < acc.y
-               THEN named_struct('x', acc.x + 1, 'y', acc.y, 'path', array_append(acc.path, (acc.x + 1) + 250 * acc.y))
-             ELSE named_struct('x', acc.x, 'y', acc.y + 1, 'path', array_append(acc.path, acc.x + 250 * (acc.y + 1))) END)
-      ELSE (
-        CASE WHEN abs(((acc.x - _x1) + 0.5D) * _s + _y1 + 0.5D - acc.y) < {slack}D
-               THEN named_struct('x', acc.x + 1, 'y', acc.y - 1, 'path', array_append(acc.path, (acc.x + 1) + 250 * (acc.y - 1)))
-             WHEN ((acc.x - _x1) + 0.5D) * _s + _y1 + 0.5D > acc.y
-               THEN named_struct('x', acc.x + 1, 'y', acc.y, 'path', array_append(acc.path, (acc.x + 1) + 250 * acc.y))
-             ELSE named_struct('x', acc.x, 'y', acc.y - 1, 'path', array_append(acc.path, acc.x + 250 * (acc.y - 1))) END)
-      END)
-    ELSE acc END
-).path
-""".format(slack=DIAGONAL_SLACK)
+ROUTE_SCHEMA = "ride_id long, step int, cell int"
+
+
+def _walk(batches):
+    """Walk every trip of each Arrow batch in lock step, one grid step per iteration."""
+    import numpy as np
+    import pandas as pd
+
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        ride = pdf["ride_id"].to_numpy(np.int64)
+        x1, y1 = pdf["_x1"].to_numpy(np.int64), pdf["_y1"].to_numpy(np.int64)
+        x2, y2 = pdf["_x2"].to_numpy(np.int64), pdf["_y2"].to_numpy(np.int64)
+        s = (y2 - y1).astype(np.float64) / ((x2 - x1).astype(np.float64) + SLOPE_EPS)
+        # Every step moves one column or one row (or both); the bound only guards odd slopes.
+        bound = 2 * ((x2 - x1) + np.abs(y2 - y1)) + 2
+        x, y = x1.copy(), y1.copy()
+        rides, steps, cells = [ride], [np.zeros(len(ride), np.int32)], [x + 250 * y]
+        active = (x < x2) | (y != y2)
+        step = 0
+        while active.any():
+            i = np.nonzero(active)[0]
+            xi, yi, si = x[i], y[i], s[i]
+            rising = si > 0
+            base = (xi - x1[i] + 0.5) * si + y1[i]
+            v = np.where(rising, base - 0.5, base + 0.5)
+            diag = np.abs(v - yi) < DIAGONAL_SLACK
+            toward = np.where(rising, 1, -1)
+            east = np.where(rising, v < yi, v > yi)
+            nx = np.where(diag | east, xi + 1, xi)
+            ny = np.where(diag, yi + toward, np.where(east, yi, yi + toward))
+            x[i], y[i] = nx, ny
+            step += 1
+            rides.append(ride[i])
+            steps.append(np.full(len(i), step, np.int32))
+            cells.append(nx + 250 * ny)
+            active[i] = ((nx < x2[i]) | (ny != y2[i])) & (step < bound[i])
+        yield pd.DataFrame({"ride_id": np.concatenate(rides), "step": np.concatenate(steps),
+                            "cell": np.concatenate(cells).astype(np.int32)})
 
 
 def route_cells(rides: DataFrame) -> DataFrame:
     """The grid cells each finished in-box trip's straight path crosses, west to east, numbered by step.
 
     The walk starts at the western end (the pickup when both are in one column) and steps
-    east, north-south or diagonally, by where the line through the two cells passes. It is a
-    bounded higher-order expression per trip, so it runs inside whole-stage code.
+    east, north-south or diagonally, by where the line through the two cells passes. Grid
+    coordinates come from Spark expressions; the walk itself is sequential per trip, so each
+    Arrow batch of trips is walked in lock step with numpy.
     """
     ends = finished_rides(rides.filter(geo.trip_in_box()))
     px, py = geo.grid_x("start_lon").cast("int"), geo.grid_y("start_lat").cast("int")
@@ -53,10 +73,7 @@ def route_cells(rides: DataFrame) -> DataFrame:
         F.when(pick_first, px).otherwise(dx).alias("_x1"), F.when(pick_first, py).otherwise(dy).alias("_y1"),
         F.when(pick_first, dx).otherwise(px).alias("_x2"), F.when(pick_first, dy).otherwise(py).alias("_y2"),
     )
-    t = t.withColumn("_s", (F.col("_y2") - F.col("_y1")).cast("double") / ((F.col("_x2") - F.col("_x1")).cast("double") + F.lit(SLOPE_EPS)))
-    # Every step moves one column or one row (or both), so the walk needs at most this many.
-    t = t.withColumn("_bound", 2 * ((F.col("_x2") - F.col("_x1")) + F.abs(F.col("_y2") - F.col("_y1"))) + 2)
-    return t.select("ride_id", F.posexplode(F.expr(_STEP)).alias("step", "cell"))
+    return t.mapInPandas(_walk, ROUTE_SCHEMA)
 
 
 def cell_traffic_counts(routes: DataFrame) -> DataFrame:
