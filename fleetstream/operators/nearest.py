@@ -9,7 +9,7 @@ grid squares, finest first:
 * At each level a request is compared with the positions in the 5 x 5 squares around it
   that have an END at or after the request. It is settled when the best distance found is
   below a lower bound for anything outside those squares; unsettled requests move to the
-  next, four times coarser, level. Nearly all settle at the finest level.
+  next, eight times coarser, level. Nearly all settle at the finest level.
 * Among positions at the settled distance, the earliest END at or after the request (then
   the smallest taxi and ride id) is found with a bounded running minimum per position.
 
@@ -30,8 +30,8 @@ from fleetstream.operators.ordered import COARSE_TIME_SHIFT, FINE_TIME_SHIFT, nu
 from fleetstream.session import scratch_table
 
 FINEST_SQUARE = 0.002  # degrees
-LEVEL_FACTOR = 4
-LEVELS = 10  # 0.002 * 4**9 covers the globe
+LEVEL_FACTOR = 8
+LEVELS = 7  # 0.002 * 8**6 spans the globe
 RING = 2  # squares on each side of the request's own square
 # Slack in km for float rounding when comparing with a lower bound.
 BOUND_SLACK_KM = 0.005
@@ -74,49 +74,47 @@ def _around(requests: DataFrame, size: float) -> DataFrame:
     )
 
 
+def _squares(positions: DataFrame, size: float) -> DataFrame:
+    return positions.withColumns({"sx": F.floor(F.col("p_lon").cast("double") / size),
+                                  "sy": F.floor(F.col("p_lat").cast("double") / size)})
+
+
 def nearest_taxi(spark: SparkSession, rides: DataFrame, requests: DataFrame) -> DataFrame:
     """Per location request, the END at or after ``issued_at`` closest to the requested point.
 
     Ties go to the earliest end time, then the smallest taxi id, then the smallest ride id.
     """
+    from functools import reduce
+
     ends = valid_ends(rides)
     positions_path = scratch_table(spark, "end_positions")
     ends.groupBy("end_lon", "end_lat").agg(F.max("end_time").alias("max_t")).write.parquet(positions_path)
     positions = spark.read.parquet(positions_path).select(F.col("end_lon").alias("p_lon"), F.col("end_lat").alias("p_lat"), "max_t")
 
     pending = location_requests(requests)
-    settled = []
+    winners = []
     for level in range(LEVELS):
         size = FINEST_SQUARE * LEVEL_FACTOR**level
         last = level == LEVELS - 1 or size * (2 * RING + 1) > 360
-        keyed = positions.withColumns({"sx": F.floor(F.col("p_lon").cast("double") / size),
-                                       "sy": F.floor(F.col("p_lat").cast("double") / size)})
-        cand = _around(pending, size).join(keyed, ["sx", "sy"]).filter(F.col("max_t") >= F.col("issued_at"))
-        best = cand.withColumn("km", _km()).groupBy("query_id").agg(F.min("km").alias("best_km"))
+        cand_path = scratch_table(spark, f"nearest_candidates_{level}")
+        (_around(pending, size).join(_squares(positions, size), ["sx", "sy"])
+         .filter(F.col("max_t") >= F.col("issued_at"))
+         .select("query_id", "issued_at", "p_lon", "p_lat", _km().alias("km"))
+         .write.parquet(cand_path))
+        cand = spark.read.parquet(cand_path)
+        best = cand.groupBy("query_id").agg(F.min("km").alias("best_km"))
         scored = pending.join(best, "query_id", "left").withColumn("bound", _outside_bound(size))
-        done_now = scored.filter(F.col("best_km").isNotNull() & ((F.col("best_km") < F.col("bound")) | F.lit(last)))
-        settled.append(done_now.select("query_id", "issued_at", "q_lon", "q_lat", "best_km", F.lit(size).alias("size")))
+        settled = scored.filter(F.col("best_km").isNotNull() & ((F.col("best_km") < F.col("bound")) | F.lit(last)))
+        winners.append(cand.join(settled.select("query_id", "best_km"), "query_id")
+                       .filter(F.col("km") == F.col("best_km")).drop("best_km"))
         if last:
             break
-        pending = scored.join(done_now.select("query_id"), "query_id", "left_anti").select("query_id", "issued_at", "q_lon", "q_lat")
         pending_path = scratch_table(spark, f"nearest_pending_{level}")
-        pending.write.parquet(pending_path)
+        (scored.join(settled.select("query_id"), "query_id", "left_anti")
+         .select("query_id", "issued_at", "q_lon", "q_lat").write.parquet(pending_path))
         pending = spark.read.parquet(pending_path)
         if pending.isEmpty():
             break
-
-    from functools import reduce
-
-    done = reduce(lambda a, b: a.unionByName(b), settled)
-    # Positions at the settled distance, found again in the squares of the settling level.
-    winners = []
-    for size in sorted({FINEST_SQUARE * LEVEL_FACTOR**lv for lv in range(LEVELS)}):
-        d = done.filter(F.col("size") == F.lit(size))
-        keyed = positions.withColumns({"sx": F.floor(F.col("p_lon").cast("double") / size),
-                                       "sy": F.floor(F.col("p_lat").cast("double") / size)})
-        w = _around(d, size).join(keyed, ["sx", "sy"]).filter(F.col("max_t") >= F.col("issued_at"))
-        winners.append(w.withColumn("km", _km()).filter(F.col("km") == F.col("best_km"))
-                       .select("query_id", "issued_at", "p_lon", "p_lat", "km"))
     win = reduce(lambda a, b: a.unionByName(b), winners)
 
     # Earliest END at each winning position at or after the request time.
@@ -126,10 +124,9 @@ def nearest_taxi(spark: SparkSession, rides: DataFrame, requests: DataFrame) ->
     ev = ev.join(win.select("p_lon", "p_lat").distinct(), ["p_lon", "p_lat"], "left_semi")
     rq = win.select("p_lon", "p_lat", F.col("issued_at").alias("_t"), F.lit(1).alias("_req"), "query_id",
                     F.lit(None).cast("struct<end_time:timestamp,taxi_id:bigint,ride_id:bigint>").alias("_e"))
-    both = ev.unionByName(rq)
     us = F.unix_micros("_t")
     first_after = running_before(
-        both, ["p_lon", "p_lat"], [F.col("_t").desc(), F.col("_req")], -F.shiftright(us, FINE_TIME_SHIFT),
+        ev.unionByName(rq), ["p_lon", "p_lat"], [F.col("_t").desc(), F.col("_req")], -F.shiftright(us, FINE_TIME_SHIFT),
         -F.shiftright(us, COARSE_TIME_SHIFT), {"_first": ("min", F.col("_e"))},
     ).filter(F.col("_req") == 1).select("query_id", "p_lon", "p_lat", "_first")
     j = win.join(first_after, ["query_id", "p_lon", "p_lat"])

@@ -46,7 +46,6 @@ def resumable_travel_time_prediction(spark: SparkSession, base: str) -> DataFram
     """Online prediction as a checkpointed stream: model state and read position survive restarts."""
     run = scratch_path(spark, "travel_time_prediction")
     rides = stream_parquet(spark, tables.table_path(base, "taxi_rides"))
-    out = os.path.join(run, "predictions")
-    pred = jobs.prediction_stream(rides)
-    jobs.run_with_restarts(lambda: drain(pred, out, os.path.join(run, "checkpoint")))
-    return spark.read.schema(pred.schema).parquet(out)
+    out, state = os.path.join(run, "predictions"), os.path.join(run, "model")
+    jobs.run_with_restarts(lambda: jobs.run_prediction(rides, out, state, os.path.join(run, "checkpoint")))
+    return jobs.predictions(spark, out)

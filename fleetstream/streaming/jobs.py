@@ -10,10 +10,8 @@ from __future__ import annotations
 import os
 import time
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from fleetstream.functions import geo
 from fleetstream.functions.timecols import ride_event_time
@@ -142,48 +140,81 @@ def long_ride_alerts_stream(rides: DataFrame, timeout: str = "2 hours", delay: s
 
 # Online travel-time prediction ---------------------------------------------------------------------
 
-PREDICTION_STATE = "sxy double, sxx double, n long"
-PREDICTION_OUT = "ride_id long, minutes int"
-
-
-def _predict_key(key, frames, state):
-    sxy, sxx, n = state.get if state.exists else (0.0, 0.0, 0)
-    pdf = pd.concat(list(frames), ignore_index=True)
-    pdf = pdf.sort_values(["event_us", "is_end", "ride_id"], kind="mergesort").reset_index(drop=True)
-    train = pdf["is_end"].astype(bool)
-    xy = (pdf["x"] * pdf["y"]).where(train, 0.0)
-    xx = (pdf["x"] * pdf["x"]).where(train, 0.0)
-    # Sums over the rows before each row: the state plus this batch's earlier rows.
-    b_xy = sxy + xy.cumsum() - xy
-    b_xx = sxx + xx.cumsum() - xx
-    b_n = n + train.astype("int64").cumsum() - train.astype("int64")
-    starts = ~train
-    ok = (b_n >= 2) & (b_xx != 0)
-    minutes = (pdf["x"] * b_xy / b_xx.where(b_xx != 0, 1.0))
-    out = pd.DataFrame({
-        "ride_id": pdf.loc[starts, "ride_id"].astype("int64"),
-        "minutes": minutes.where(ok, -1.0)[starts].apply(lambda v: int(v)).astype("int32"),
-    })
-    state.update((float(sxy + xy.sum()), float(sxx + xx.sum()), int(n + train.sum())))
-    yield out
-
-
-def prediction_stream(rides: DataFrame, delay: str = "1 hour") -> DataFrame:
-    """Predictions for a ride stream, one model per (end cell, sector) kept as state.
-
-    Within a micro-batch a key's events are applied in (event time, START first, ride id)
-    order; events reaching a key after later events of that key were already applied do not
-    rewrite earlier predictions.
+MODEL_STATE = "cell int, sector int, sxy double, sxx double, n long"
+
+
+def _plus(state_col: str, batch_col: str):
+    return F.coalesce(F.col(state_col), F.lit(0)) + F.col(batch_col)
+
+
+def predict_batches(out: str, state: str):
+    """A ``foreachBatch`` function applying one micro-batch of ride events to the model.
+
+    The model state is a table of (cell, sector, sum(xy), sum(xx), n), versioned by batch id.
+    Within the batch a key's events are applied in (event time, START first, ride id) order
+    with bounded running sums; batch ``n`` reads the newest state below ``n`` and writes its
+    predictions and state version ``n`` with overwrite, so a replayed batch gives the same rows.
     """
+    from fleetstream.operators.ordered import running_before, time_buckets
+    from fleetstream.operators.predict import predict_value
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        ev = batch.persist()
+        earlier = [v for v in _versions(spark, state) if v < batch_id]
+        prev = (spark.read.parquet(f"{state}/version={earlier[-1]}") if earlier
+                else spark.createDataFrame([], MODEL_STATE))
+        train = ~F.col("is_start")
+        vals = {
+            "bxy": ("sum", F.when(train, F.col("x") * F.col("y")).otherwise(F.lit(0.0))),
+            "bxx": ("sum", F.when(train, F.col("x") * F.col("x")).otherwise(F.lit(0.0))),
+            "bn": ("sum", F.when(train, F.lit(1)).otherwise(F.lit(0)).cast("long")),
+        }
+        fine, coarse = time_buckets(F.col("event_time"))
+        r = running_before(ev, ["cell", "sector"], [F.col("event_time"), F.col("is_start").desc(), F.col("ride_id")],
+                           fine, coarse, vals)
+        r = r.join(prev, ["cell", "sector"], "left")
+        preds = r.filter(F.col("is_start")).select(
+            "ride_id", predict_value(F.col("x"), _plus("sxy", "bxy"), _plus("sxx", "bxx"), _plus("n", "bn")).alias("minutes"))
+        preds.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        totals = ev.groupBy("cell", "sector").agg(
+            F.sum(vals["bxy"][1]).alias("txy"), F.sum(vals["bxx"][1]).alias("txx"), F.sum(vals["bn"][1]).alias("tn"))
+        merged = prev.join(totals, ["cell", "sector"], "full_outer").select(
+            "cell", "sector",
+            (F.coalesce(F.col("sxy"), F.lit(0.0)) + F.coalesce(F.col("txy"), F.lit(0.0))).alias("sxy"),
+            (F.coalesce(F.col("sxx"), F.lit(0.0)) + F.coalesce(F.col("txx"), F.lit(0.0))).alias("sxx"),
+            (F.coalesce(F.col("n"), F.lit(0)) + F.coalesce(F.col("tn"), F.lit(0))).cast("long").alias("n"),
+        )
+        merged.write.mode("overwrite").parquet(f"{state}/version={batch_id}")
+        ev.unpersist()
+
+    return apply
+
+
+def prediction_events(rides: DataFrame, delay: str = "1 hour") -> DataFrame:
+    """Cleansed, de-duplicated ride events with their model key, distance and minutes."""
     ev = cleanse_rides(rides).withColumn("event_time", ride_event_time())
     ev = ev.withWatermark("event_time", delay).dropDuplicatesWithinWatermark(["ride_id", "is_start"])
-    ev = with_model_key(ev).withColumn("y", minutes_y()).select(
-        "cell", "sector", "ride_id", F.unix_micros("event_time").alias("event_us"),
-        (~F.col("is_start")).cast("int").alias("is_end"), "x", "y",
-    )
-    return ev.groupBy("cell", "sector").applyInPandasWithState(
-        _predict_key, PREDICTION_OUT, PREDICTION_STATE, "append", GroupStateTimeout.NoTimeout
-    )
+    return with_model_key(ev).withColumn("y", minutes_y()).select("cell", "sector", "ride_id", "is_start", "event_time", "x", "y")
+
+
+def run_prediction(rides: DataFrame, out: str, state: str, checkpoint: str, trigger_seconds: int | None = None) -> None:
+    """Run online prediction over a ride stream; read position in ``checkpoint``, model in ``state``.
+
+    With ``trigger_seconds`` it runs continuously, committing every that many seconds;
+    otherwise it drains what is there and stops.
+    """
+    w = prediction_events(rides).writeStream.foreachBatch(predict_batches(out, state)).option("checkpointLocation", checkpoint)
+    w = w.trigger(processingTime=f"{trigger_seconds} seconds") if trigger_seconds else w.trigger(availableNow=True)
+    q = w.start()
+    if not trigger_seconds:
+        q.awaitTermination()
+        if q.exception() is not None:
+            raise q.exception()
+
+
+def predictions(spark: SparkSession, out: str) -> DataFrame:
+    return spark.read.parquet(out).select("ride_id", "minutes")
 
 
 # Sessions from the telemetry text feed ----------------------------------------------------------------
@@ -207,5 +238,5 @@ def hourly_top_driver_stream(fares: DataFrame, delay: str = "60 seconds") -> Dat
 
 __all__ = [
     "run_with_restarts", "cleanse_stream", "land_ride_feed", "upsert_latest", "latest_table", "maintain_latest_rides",
-    "long_ride_alerts_stream", "prediction_stream", "car_sessions_stream", "hourly_top_driver_stream", "geo",
+    "long_ride_alerts_stream", "run_prediction", "predictions", "car_sessions_stream", "hourly_top_driver_stream", "geo",
 ]
