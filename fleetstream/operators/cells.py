@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fleetstream.functions import geo
 from fleetstream.functions.timecols import duration_us
 from fleetstream.operators.rides import finished_rides
+from fleetstream.session import ship_by_value
 
 # A step goes diagonal when the line passes within this distance of the cell corner.
 DIAGONAL_SLACK = 0.05
@@ -64,7 +65,7 @@ def route_cells(rides: DataFrame) -> DataFrame:
     coordinates come from Spark expressions; the walk itself is sequential per trip, so each
     Arrow batch of trips is walked in lock step with numpy.
     """
-    ends = finished_rides(rides.filter(geo.trip_in_box()))
+    ends = finished_rides(rides.filter(geo.trip_in_box()), ["ride_id", "start_lon", "start_lat", "end_lon", "end_lat"])
     px, py = geo.grid_x("start_lon").cast("int"), geo.grid_y("start_lat").cast("int")
     dx, dy = geo.grid_x("end_lon").cast("int"), geo.grid_y("end_lat").cast("int")
     pick_first = px <= dx
@@ -73,12 +74,17 @@ def route_cells(rides: DataFrame) -> DataFrame:
         F.when(pick_first, px).otherwise(dx).alias("_x1"), F.when(pick_first, py).otherwise(dy).alias("_y1"),
         F.when(pick_first, dx).otherwise(px).alias("_x2"), F.when(pick_first, dy).otherwise(py).alias("_y2"),
     )
+    ship_by_value(__name__)
     return t.mapInPandas(_walk, ROUTE_SCHEMA)
 
 
 def cell_traffic_counts(routes: DataFrame) -> DataFrame:
-    """Number of distinct trips whose path crosses each cell."""
-    return routes.select("cell", "ride_id").distinct().groupBy("cell").agg(F.count(F.lit(1)).alias("n"))
+    """Number of distinct trips whose path crosses each cell.
+
+    A walk only moves east and toward the far row, so it never enters a cell twice; counting
+    route rows per cell counts distinct trips, and Spark sums partial counts before the shuffle.
+    """
+    return routes.groupBy("cell").agg(F.count(F.lit(1)).alias("n"))
 
 
 def trailing_arrivals(rides: DataFrame, cell: int | None = 50801, span: str = "10 minutes") -> DataFrame:

@@ -33,7 +33,8 @@ def minutes_y() -> F.Column:
 
 def travel_time_model(rides: DataFrame) -> DataFrame:
     """The final model: per key the sample count and slope ``sum(xy) / sum(xx)``."""
-    ends = with_model_key(finished_rides(rides.filter(geo.trip_in_box())))
+    cols = ["ride_id", "start_time", "end_time", "start_lon", "start_lat", "end_lon", "end_lat"]
+    ends = with_model_key(finished_rides(rides.filter(geo.trip_in_box()), cols))
     ends = ends.withColumn("y", minutes_y())
     m = ends.groupBy("cell", "sector").agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.col("x") * F.col("y")).alias("sxy"), F.sum(F.col("x") * F.col("x")).alias("sxx"),

@@ -37,12 +37,18 @@ def first_fare_per_ride(fares: DataFrame) -> DataFrame:
     return _first_by(fares, ["ride_id"], list(fares.columns), F.col("arrival_time"))
 
 
-def finished_rides(rides: DataFrame) -> DataFrame:
-    """END rows, one per ride (repeats are equal apart from arrival time)."""
+def finished_rides(rides: DataFrame, cols: list[str] | None = None) -> DataFrame:
+    """END rows, one per ride (repeats are equal apart from arrival time; the earliest arrival wins).
+
+    ``cols`` limits the columns carried, so the scan reads only those.
+    """
     ends = rides.filter(~F.col("is_start"))
-    cols = [c for c in ends.columns if c != "arrival_time"] + (["arrival_time"] if "arrival_time" in ends.columns else [])
-    order = F.col("arrival_time") if "arrival_time" in ends.columns else F.col("ride_id")
-    return _first_by(ends, ["ride_id"], cols, order)
+    keep = [c for c in (cols or ends.columns) if c != "arrival_time"]
+    if "ride_id" not in keep:
+        keep = ["ride_id", *keep]
+    if "arrival_time" not in ends.columns:
+        return ends.select(*keep).dropDuplicates(["ride_id"])
+    return _first_by(ends, ["ride_id"], keep, F.col("arrival_time"))
 
 
 def assign_grid_cells(rides: DataFrame) -> DataFrame:
@@ -55,7 +61,7 @@ def assign_grid_cells(rides: DataFrame) -> DataFrame:
 
 def trip_geometry(rides: DataFrame, radians: bool = False) -> DataFrame:
     """Straight-line distance, heading and 45-degree sector of each finished trip."""
-    ends = finished_rides(rides)
+    ends = finished_rides(rides, ["ride_id", "start_lon", "start_lat", "end_lon", "end_lat"])
     d = geo.direction("start_lon", "start_lat", "end_lon", "end_lat", radians)
     return ends.select(
         "ride_id",
@@ -66,7 +72,7 @@ def trip_geometry(rides: DataFrame, radians: bool = False) -> DataFrame:
 
 def trip_durations(rides: DataFrame) -> DataFrame:
     """Signed duration of each finished ride in milliseconds and minutes."""
-    ends = finished_rides(rides)
+    ends = finished_rides(rides, ["ride_id", "start_time", "end_time"])
     ms = time_diff_ms("start_time", "end_time")
     return ends.select("ride_id", ms.alias("duration_ms")).withColumn("minutes", F.col("duration_ms") / 60000.0)
 

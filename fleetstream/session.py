@@ -63,3 +63,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def scratch_table(spark: SparkSession, name: str) -> str:
     """A location for one intermediate table of one run (not yet existing)."""
     return os.path.join(scratch_path(spark, name), "table")
+
+
+def ship_by_value(module_name: str) -> None:
+    """Send the code of ``module_name`` with the tasks that use it.
+
+    Python tasks (Arrow batch functions, partition senders) are pickled with their module's
+    functions included, so executors need no installed copy of this package.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

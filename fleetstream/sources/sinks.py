@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetstream.functions.timecols import RIDE_TIME_FORMAT
+from fleetstream.session import ship_by_value
 
 
 def _txt(c) -> Column:
@@ -135,6 +136,7 @@ def deliver_documents(docs: DataFrame, send: Callable[[str], None], index: str =
         for b in _batches((r.asDict() for r in rows), batch_size):
             send(bulk_body(b, index))
 
+    ship_by_value(__name__)
     docs.foreachPartition(part)
 
 
@@ -153,6 +155,7 @@ def deliver_points(points: DataFrame, send: Callable[[str], None], batch_size: i
         if batch:
             send("\n".join(batch))
 
+    ship_by_value(__name__)
     points.select("line").foreachPartition(part)
 
 
