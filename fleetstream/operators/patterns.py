@@ -24,7 +24,7 @@ def long_ride_alerts(rides: DataFrame, timeout: str = "2 hours") -> DataFrame:
 
 def long_rides_pattern(rides: DataFrame, within: str = "2 hours") -> DataFrame:
     """Each START marked ``matched`` when its END follows within ``within`` (end excluded), else ``timed_out``."""
-    ev = dedupe_ride_events(rides)
+    ev = dedupe_ride_events(rides, ["ride_id", "is_start", "start_time", "end_time", "taxi_id", "driver_id"])
     s = ev.filter(F.col("is_start")).select("ride_id", "start_time", "taxi_id", "driver_id")
     e = ev.filter(~F.col("is_start")).select(
         F.col("ride_id"), F.col("end_time").alias("e_end"), time_diff_ms("start_time", "end_time").alias("duration_ms")

@@ -55,7 +55,8 @@ def travel_time_prediction(rides: DataFrame) -> DataFrame:
     Events are taken by (event time, START first, ride id), so no ride is predicted from
     its own outcome.
     """
-    ev = with_model_key(dedupe_ride_events(rides.filter(geo.trip_in_box())))
+    cols = ["ride_id", "is_start", "start_time", "end_time", "start_lon", "start_lat", "end_lon", "end_lat"]
+    ev = with_model_key(dedupe_ride_events(rides.filter(geo.trip_in_box()), cols))
     ev = ev.withColumns({"event_time": ride_event_time(), "y": minutes_y()})
     train = ~F.col("is_start")
     fine, coarse = time_buckets(F.col("event_time"))

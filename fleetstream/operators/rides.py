@@ -20,10 +20,14 @@ def _first_by(df: DataFrame, keys: list[str], cols: list[str], order, latest: bo
     return df.groupBy(*keys).agg(pick(F.struct(*cols), order).alias("_r")).select("_r.*")
 
 
-def dedupe_ride_events(rides: DataFrame) -> DataFrame:
-    """One row per (ride_id, is_start): the earliest arrival of each event."""
-    cols = [c for c in rides.columns]
-    return _first_by(rides, ["ride_id", "is_start"], cols, F.col("arrival_time"))
+def dedupe_ride_events(rides: DataFrame, cols: list[str] | None = None) -> DataFrame:
+    """One row per (ride_id, is_start): the earliest arrival of each event.
+
+    ``cols`` limits the columns carried (the keys are always kept).
+    """
+    keep = list(cols or rides.columns)
+    keep = [c for c in ("ride_id", "is_start") if c not in keep] + keep
+    return _first_by(rides, ["ride_id", "is_start"], keep, F.col("arrival_time"))
 
 
 def dedupe_fares(fares: DataFrame) -> DataFrame:
