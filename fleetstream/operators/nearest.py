@@ -9,7 +9,7 @@ grid squares, finest first:
 * At each level a request is compared with the positions in the 5 x 5 squares around it
   that have an END at or after the request. It is settled when the best distance found is
   below a lower bound for anything outside those squares; unsettled requests move to the
-  next, eight times coarser, level. Nearly all settle at the finest level.
+  next, sixteen times coarser, level. Nearly all settle at the finest level.
 * Among positions at the settled distance, the earliest END at or after the request (then
   the smallest taxi and ride id) is found with a bounded running minimum per position.
 
@@ -30,8 +30,8 @@ from fleetstream.operators.ordered import COARSE_TIME_SHIFT, FINE_TIME_SHIFT, nu
 from fleetstream.session import scratch_table
 
 FINEST_SQUARE = 0.002  # degrees
-LEVEL_FACTOR = 8
-LEVELS = 7  # 0.002 * 8**6 spans the globe
+LEVEL_FACTOR = 16
+LEVELS = 5  # 0.002 * 16**4 spans the globe
 RING = 2  # squares on each side of the request's own square
 # Slack in km for float rounding when comparing with a lower bound.
 BOUND_SLACK_KM = 0.005
