@@ -53,11 +53,14 @@ def popular_places(
     """Sliding count of ride events per (grid cell, START/END); cells at or over ``threshold``.
 
     The position is the pickup for START and the drop-off for END. With ``strict`` the count
-    must exceed the threshold. Cells are reported by their centre.
+    must exceed the threshold. Cells are reported by their centre. On a stream watermarked on
+    ``event_time`` each window is emitted once, when it closes.
     """
     df = rides.filter(geo.trip_in_box()) if geofence else rides
     df = df.withColumn("cell", geo.cell_id(geo.event_lon(), geo.event_lat())).filter(F.col("cell").isNotNull())
-    counts = df.groupBy(F.window(ride_event_time(), size, slide).alias("w"), "cell", "is_start").agg(
+    # A stream carries its watermarked ``event_time`` column; a table may derive it.
+    t = F.col("event_time") if "event_time" in df.columns else ride_event_time()
+    counts = df.groupBy(F.window(t, size, slide).alias("w"), "cell", "is_start").agg(
         F.count(F.lit(1)).alias("cnt")
     )
     keep = (F.col("cnt") > threshold) if strict else (F.col("cnt") >= threshold)
