@@ -256,3 +256,37 @@ def asof_join_stream(trades: DataFrame, versions: DataFrame, delay: str = "1 sec
     return both.groupBy("customer_id").applyInPandasWithState(
         _asof_release, ASOF_OUT, ASOF_STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
+
+
+RESPONSE_OUT = "query_id long, as_of timestamp, ride_id long, is_start boolean, kind string, km double, response string"
+RESPONSE_STATE = "last_ms long"
+# How long a request's last passed response time is kept, in event-time milliseconds.
+state_ttl_ms = 100 * 60 * 1000
+
+
+def _pass_newer(key, frames, state):
+    if state.hasTimedOut:
+        state.remove()
+        return
+    last = state.get[0] if state.exists else None
+    pdf = pd.concat(list(frames), ignore_index=True)
+    pdf = pdf.assign(_ms=pdf["as_of"].astype("int64") // 1_000_000).sort_values(["_ms", "ride_id", "is_start"], kind="mergesort")
+    keep = []
+    for i, ms in zip(pdf.index, pdf["_ms"]):
+        if last is None or ms > last:
+            keep.append(i)
+            last = ms
+    if last is not None:
+        state.update((int(last),))
+        state.setTimeoutTimestamp(int(last) + state_ttl_ms)
+    if keep:
+        yield pdf.loc[keep, [c.split()[0] for c in RESPONSE_OUT.split(", ")]]
+
+
+def latest_responses_stream(responses: DataFrame, delay: str = "60 seconds") -> DataFrame:
+    """Per request, pass a response only when its time is strictly newer than the last one
+    passed; a request's state expires 100 minutes of event time after its last passed response."""
+    ev = responses.withWatermark("as_of", delay)
+    return ev.groupBy("query_id").applyInPandasWithState(
+        _pass_newer, RESPONSE_OUT, RESPONSE_STATE, "append", GroupStateTimeout.EventTimeTimeout
+    )

@@ -161,3 +161,20 @@ def test_asof_stream_equals_batch(spark):
     want = joins.asof_join(trades, versions)
     cols = want.columns
     assert spark_rows(got, cols) == spark_rows(want, cols)
+
+
+def test_latest_responses_stream_equals_batch(spark):
+    from fleetstream.operators import requests as req
+    from fleetstream.plans import requests as jobs
+
+    base = data_dir()
+    responses = jobs.driver_status_queries(spark, base)
+    src = tempfile.mkdtemp(prefix="resp-")
+    responses.write.parquet(os.path.join(src, "a"))
+    far = T0.replace(year=2030)
+    spark.createDataFrame([(10**9, 1, True, far, "active", None, "x")], responses.schema).write.parquet(os.path.join(src, "b"))
+    stream = spark.readStream.schema(responses.schema).option("maxFilesPerTrigger", 1).parquet(os.path.join(src, "*"))
+    got = _run(spark, stateful.latest_responses_stream(stream)).filter(F.col("query_id") < 10**9)
+    want = req.latest_responses(responses)
+    cols = ["query_id", "as_of", "ride_id", "is_start", "kind", "response"]
+    assert spark_rows(got, cols) == spark_rows(want, cols)
