@@ -107,7 +107,8 @@ def car_feed_sessions(spark: SparkSession, base: str, gap: str = "15 seconds", d
 
 
 def car_event_sort(spark: SparkSession, base: str, delay: str = "30 seconds") -> DataFrame:
-    return tel.car_event_sort(_cars(spark, base), delay)[0]
+    cols = ["id", "car_id", "event_time", "lon", "lat", "consumption", "speed", "throttle", "engine_load", "seq"]
+    return tel.car_event_sort(_cars(spark, base), delay)[0].select(*cols)
 
 
 def sort_events(spark: SparkSession, base: str, delay: str = "1 second") -> DataFrame:
