@@ -61,8 +61,27 @@ def segments_between_stops(cars: DataFrame) -> DataFrame:
 
 
 def driving_sessions(cars: DataFrame, gap: str = "15 seconds") -> DataFrame:
-    """Each car's readings split at silences longer than ``gap``; a gap of exactly ``gap`` stays together."""
-    return summarise(cars, ["car_id", F.session_window("event_time", gap)])
+    """Each car's readings split at silences longer than ``gap``; a gap of exactly ``gap`` stays together.
+
+    A stream uses ``session_window`` (sessions close as the watermark passes them). A table
+    finds each session's first reading with running maxima over the car's distinct reading
+    times, split into time buckets, so one car with a large share of the readings is still
+    spread over many tasks.
+    """
+    if cars.isStreaming:
+        return summarise(cars, ["car_id", F.session_window("event_time", gap)])
+    from fleetstream.functions.timecols import duration_us
+
+    ticks = cars.select("car_id", "event_time").distinct()
+    fine, coarse = time_buckets(F.col("event_time"))
+    order = [F.col("event_time")]
+    ticks = running_before(ticks, ["car_id"], order, fine, coarse, {"_prev": ("max", F.col("event_time"))})
+    opens = F.col("_prev").isNull() | (F.unix_micros("event_time") - F.unix_micros("_prev") > F.lit(duration_us(gap)))
+    ticks = ticks.withColumn("_open", F.when(opens, F.col("event_time")))
+    fine, coarse = time_buckets(F.col("event_time"))
+    ticks = running_before(ticks, ["car_id"], order, fine, coarse, {"_session": ("max", F.col("_open"))}, inclusive=True)
+    rows = cars.join(ticks.select("car_id", "event_time", "_session"), ["car_id", "event_time"])
+    return summarise(rows, ["car_id", "_session"])
 
 
 def on_time_cars(cars: DataFrame, arrival: str = "arrival_time", delay: str = "30 seconds") -> DataFrame:
