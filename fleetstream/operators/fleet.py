@@ -34,7 +34,8 @@ def driver_income(enriched: DataFrame, size: str = "1 hour", gas_per_km: float =
 
 def fleet_income(hourly_cents: DataFrame, size: str = "3 hours") -> DataFrame:
     """Roll hourly driver income up over all drivers into ``size`` windows of the hour start."""
-    return hourly_cents.groupBy(F.window(F.col("w.start"), size).alias("w3")).agg(
+    # window_time (the hour's last instant) keeps the event-time mark, so this chains on a stream.
+    return hourly_cents.groupBy(F.window(F.window_time("w"), size).alias("w3")).agg(
         F.sum("tolls_c").alias("tolls_c"), F.sum("tips_c").alias("tips_c"), F.sum("total_c").alias("total_c"),
         F.sum("gas").alias("gas"),
     ).select(

@@ -178,3 +178,39 @@ def test_latest_responses_stream_equals_batch(spark):
     want = req.latest_responses(responses)
     cols = ["query_id", "as_of", "ride_id", "is_start", "kind", "response"]
     assert spark_rows(got, cols) == spark_rows(want, cols)
+
+
+def test_fleet_monitor_stream(spark):
+    """Three runs on a growing input, as a continuous job would see it: the tables, then two
+    far-future rides that move the watermarks so the last windows close."""
+    from fleetstream.operators import fleet as fl
+    from fleetstream.operators import requests as req
+    from fleetstream.streaming.jobs import fleet_monitor
+
+    base = data_dir()
+    rides = spark.read.parquet(f"{base}/taxi_rides.parquet")
+    fares = spark.read.parquet(f"{base}/taxi_fares.parquet").dropDuplicates(["ride_id"])
+    requests = spark.read.parquet(f"{base}/dispatch_requests.parquet")
+    r_src, f_src, out = tempfile.mkdtemp(prefix="r-"), tempfile.mkdtemp(prefix="f-"), tempfile.mkdtemp(prefix="fleet-")
+    batches = [(rides, fares)]
+    for k, year in enumerate((2030, 2031)):
+        far, rid = T0.replace(year=year), 10**9 + k
+        batches.append((
+            spark.createDataFrame([(rid, True, far, dt.datetime(1970, 1, 1), -73.99, 40.75, -73.99, 40.75, 1, 1, rid, far),
+                                   (rid, False, far, far, -73.99, 40.75, -73.99, 40.75, 1, 1, rid, far)], rides.schema),
+            spark.createDataFrame([(rid, 1, rid, far, "CARD", 0.0, 0.0, 0.0, far)], fares.schema)))
+    for i, (r, f) in enumerate(batches):
+        r.write.parquet(os.path.join(r_src, f"p{i}"))
+        f.write.parquet(os.path.join(f_src, f"p{i}"))
+        rs = spark.readStream.schema(rides.schema).parquet(os.path.join(r_src, "*"))
+        fs = spark.readStream.schema(fares.schema).parquet(os.path.join(f_src, "*"))
+        paths = fleet_monitor(spark, rs, fs, requests, out)
+    enriched = joins.enrich_driver_rides(rides, fares)
+    got = spark.read.parquet(paths["driver_income"]).filter(F.col("window_end") < T0.replace(year=2029))
+    want = fl.driver_income(enriched)
+    assert spark_rows(got, ["window_end", "driver_id", "total"]) == spark_rows(want, ["window_end", "driver_id", "total"])
+    got3 = spark.read.parquet(paths["fleet_income"]).filter(F.col("window_end") < T0.replace(year=2029))
+    want3 = fl.fleet_income(fl.hourly_income_cents(enriched))
+    assert spark_rows(got3, ["window_end", "total"]) == spark_rows(want3, ["window_end", "total"])
+    status = spark.read.parquet(paths["status"])
+    assert status.count() == req.driver_status_queries(enriched, requests).count()
