@@ -10,6 +10,9 @@ grid squares, finest first:
   that have an END at or after the request. It is settled when the best distance found is
   below a lower bound for anything outside those squares; unsettled requests move to the
   next, sixteen times coarser, level. Nearly all settle at the finest level.
+* Coarser levels first compare a request with per-square summaries (latest END time and the
+  box of the square's positions) and keep only finest squares whose lower bound is within
+  the best upper bound, so a request far from every END still meets few positions.
 * Among positions at the settled distance, the earliest END at or after the request (then
   the smallest taxi and ride id) is found with a bounded running minimum per position.
 
@@ -54,29 +57,50 @@ def _km(pos_lon="p_lon", pos_lat="p_lat"):
     return geo.distance_km("q_lon", "q_lat", pos_lon, pos_lat)
 
 
-def _outside_bound(size: float) -> F.Column:
+def _outside_bound(size: float, factor: int) -> F.Column:
     """Lower bound (km) on the distance from the request to any point outside its 5 x 5 squares."""
     qlon, qlat = F.col("q_lon").cast("double"), F.col("q_lat").cast("double")
-    sx, sy = F.floor(qlon / size), F.floor(qlat / size)
+    sx, sy = F.floor(F.floor(qlon / FINEST_SQUARE) / factor), F.floor(F.floor(qlat / FINEST_SQUARE) / factor)
     dlat = F.least(qlat - (sy - RING) * size, (sy + RING + 1) * size - qlat)
     dlon = F.least(qlon - (sx - RING) * size, (sx + RING + 1) * size - qlon)
     cos_lb = F.greatest(F.abs(F.cos(qlat)) - F.lit((2 * RING + 1) * size), F.lit(0.0))
     return F.lit(geo.KM_PER_DEGREE) * F.least(dlat, dlon * cos_lb) - F.lit(BOUND_SLACK_KM)
 
 
-def _around(requests: DataFrame, size: float) -> DataFrame:
+def _around(requests: DataFrame, factor: int) -> DataFrame:
+    """Each request with the keys of the 5 x 5 squares (``factor`` finest squares wide) around it."""
     offs = F.sequence(F.lit(-RING), F.lit(RING))
+    qx = F.floor(F.floor(F.col("q_lon").cast("double") / FINEST_SQUARE) / factor)
+    qy = F.floor(F.floor(F.col("q_lat").cast("double") / FINEST_SQUARE) / factor)
     return (
         requests.withColumn("_i", F.explode(offs)).withColumn("_j", F.explode(offs))
-        .withColumns({"sx": F.floor(F.col("q_lon").cast("double") / size) + F.col("_i"),
-                      "sy": F.floor(F.col("q_lat").cast("double") / size) + F.col("_j")})
+        .withColumns({"sx": qx + F.col("_i"), "sy": qy + F.col("_j")})
         .drop("_i", "_j")
     )
 
 
-def _squares(positions: DataFrame, size: float) -> DataFrame:
-    return positions.withColumns({"sx": F.floor(F.col("p_lon").cast("double") / size),
-                                  "sy": F.floor(F.col("p_lat").cast("double") / size)})
+def _coarse(df: DataFrame, factor: int) -> DataFrame:
+    return df.withColumns({"sx": F.floor(F.col("fx") / factor), "sy": F.floor(F.col("fy") / factor)})
+
+
+def _square_bounds() -> dict[str, F.Column]:
+    """Lower and upper bounds (km) on the distance from the request to any position of a finest square."""
+    qlon, qlat = F.col("q_lon").cast("double"), F.col("q_lat").cast("double")
+    lo_lon, hi_lon, lo_lat, hi_lat = (F.col(c).cast("double") for c in ("lo_lon", "hi_lon", "lo_lat", "hi_lat"))
+    zero = F.lit(0.0)
+    dlat_min = F.greatest(lo_lat - qlat, qlat - hi_lat, zero)
+    dlon_min = F.greatest(lo_lon - qlon, qlon - hi_lon, zero)
+    dlat_max = F.greatest(F.abs(qlat - lo_lat), F.abs(qlat - hi_lat))
+    dlon_max = F.greatest(F.abs(qlon - lo_lon), F.abs(qlon - hi_lon))
+    # |cos| changes by at most the latitude span over the square.
+    span = hi_lat - lo_lat
+    c_lo = F.greatest(F.greatest(F.abs(F.cos(lo_lat)), F.abs(F.cos(hi_lat))) - span, zero)
+    c_hi = F.least(F.least(F.abs(F.cos(lo_lat)), F.abs(F.cos(hi_lat))) + span, F.lit(1.0))
+    k = F.lit(geo.KM_PER_DEGREE)
+    return {
+        "lb": k * F.sqrt(dlat_min * dlat_min + (dlon_min * c_lo) * (dlon_min * c_lo)) - F.lit(BOUND_SLACK_KM),
+        "ub": k * F.sqrt(dlat_max * dlat_max + (dlon_max * c_hi) * (dlon_max * c_hi)) + F.lit(BOUND_SLACK_KM),
+    }
 
 
 def nearest_taxi(spark: SparkSession, rides: DataFrame, requests: DataFrame) -> DataFrame:
@@ -88,22 +112,43 @@ def nearest_taxi(spark: SparkSession, rides: DataFrame, requests: DataFrame) ->
 
     ends = valid_ends(rides)
     positions_path = scratch_table(spark, "end_positions")
-    ends.groupBy("end_lon", "end_lat").agg(F.max("end_time").alias("max_t")).write.parquet(positions_path)
-    positions = spark.read.parquet(positions_path).select(F.col("end_lon").alias("p_lon"), F.col("end_lat").alias("p_lat"), "max_t")
+    (ends.groupBy("end_lon", "end_lat").agg(F.max("end_time").alias("max_t"))
+     .withColumns({"fx": F.floor(F.col("end_lon").cast("double") / FINEST_SQUARE),
+                   "fy": F.floor(F.col("end_lat").cast("double") / FINEST_SQUARE)})
+     .write.parquet(positions_path))
+    positions = spark.read.parquet(positions_path).select(
+        F.col("end_lon").alias("p_lon"), F.col("end_lat").alias("p_lat"), "max_t", "fx", "fy")
+    # Per finest square: the latest END time and the box of its positions. Bounded by the area
+    # covered, not by the number of ENDs; coarser levels search these instead of positions.
+    squares_path = scratch_table(spark, "end_squares")
+    positions.groupBy("fx", "fy").agg(
+        F.max("max_t").alias("sq_t"), F.min("p_lon").alias("lo_lon"), F.max("p_lon").alias("hi_lon"),
+        F.min("p_lat").alias("lo_lat"), F.max("p_lat").alias("hi_lat"),
+    ).write.parquet(squares_path)
+    squares = spark.read.parquet(squares_path)
 
     pending = location_requests(requests)
     winners = []
     for level in range(LEVELS):
-        size = FINEST_SQUARE * LEVEL_FACTOR**level
+        factor = LEVEL_FACTOR**level
+        size = FINEST_SQUARE * factor
         last = level == LEVELS - 1 or size * (2 * RING + 1) > 360
+        near = _around(pending, factor)
+        if level == 0:
+            cand = near.withColumnsRenamed({"sx": "fx", "sy": "fy"}).join(positions, ["fx", "fy"])
+        else:
+            sq = near.join(_coarse(squares, factor), ["sx", "sy"]).filter(F.col("sq_t") >= F.col("issued_at"))
+            sq = sq.withColumns(_square_bounds())
+            u = sq.groupBy("query_id").agg(F.min("ub").alias("_u"))
+            keep = sq.join(u, "query_id").filter(F.col("lb") <= F.col("_u")).select("query_id", "issued_at", "q_lon", "q_lat", "fx", "fy")
+            cand = keep.join(positions, ["fx", "fy"])
         cand_path = scratch_table(spark, f"nearest_candidates_{level}")
-        (_around(pending, size).join(_squares(positions, size), ["sx", "sy"])
-         .filter(F.col("max_t") >= F.col("issued_at"))
+        (cand.filter(F.col("max_t") >= F.col("issued_at"))
          .select("query_id", "issued_at", "p_lon", "p_lat", _km().alias("km"))
          .write.parquet(cand_path))
         cand = spark.read.parquet(cand_path)
         best = cand.groupBy("query_id").agg(F.min("km").alias("best_km"))
-        scored = pending.join(best, "query_id", "left").withColumn("bound", _outside_bound(size))
+        scored = pending.join(best, "query_id", "left").withColumn("bound", _outside_bound(size, factor))
         settled = scored.filter(F.col("best_km").isNotNull() & ((F.col("best_km") < F.col("bound")) | F.lit(last)))
         winners.append(cand.join(settled.select("query_id", "best_km"), "query_id")
                        .filter(F.col("km") == F.col("best_km")).drop("best_km"))
