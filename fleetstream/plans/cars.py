@@ -9,6 +9,7 @@ from fleetstream.functions import geo_sql as g
 from fleetstream.operators import telemetry as tel
 from fleetstream.operators import windows
 from fleetstream.operators.ordered import max_before_arrival
+from fleetstream.session import stored
 from fleetstream.sources import feeds, tables
 
 _STYLE = "CASE WHEN e < 2.5 THEN 'calm' WHEN e < 5 THEN 'busy' ELSE 'crazy' END"
@@ -101,7 +102,7 @@ def driving_sessions(spark: SparkSession, base: str, gap: str = "15 seconds", de
 def car_feed_sessions(spark: SparkSession, base: str, gap: str = "15 seconds", delay: str = "30 seconds") -> DataFrame:
     """Sessions from the raw telemetry feed, read in line order; invalid lines are skipped."""
     lines = tables.feed(spark, base, "cars").select("line_id", "line")
-    cars = feeds.valid(feeds.parse_car_events(lines), feeds.CAR_OUT)
+    cars = stored(feeds.valid(feeds.parse_car_events(lines), feeds.CAR_OUT), "car_feed")
     kept = tel.on_time_cars(cars, arrival="line_id", delay=delay)
     return tel.driving_sessions(kept, gap)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fleetstream.functions import geo_sql as g
 from fleetstream.functions.timecols import ride_event_time
 from fleetstream.operators.late import drop_late
+from fleetstream.session import stored
 from fleetstream.sources import feeds, tables
 
 RIDES_VIEW, FARES_VIEW = "TaxiRides", "TaxiFares"
@@ -118,6 +119,8 @@ def places_from_messages(messages: DataFrame, threshold: int = 20, delay: str =
     from fleetstream.operators.windows import popular_places
 
     rides = feeds.valid(feeds.parse_rides(messages), feeds.RIDE_OUT)
+    if not rides.isStreaming:
+        rides = stored(rides, "ride_messages")
     kept = drop_late(rides, "line_id", ride_event_time(), delay)
     return popular_places(kept, threshold=threshold, geofence=False)
 

@@ -76,3 +76,15 @@ def ship_by_value(module_name: str) -> None:
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def stored(df, name: str):
+    """Write ``df`` once to a new table under the checkpoint folder and read it back.
+
+    Used where a costly input (parsed text) feeds several stages: they read the stored rows
+    instead of parsing again, and the lineage is cut at the table.
+    """
+    spark = df.sparkSession
+    path = scratch_table(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
