@@ -49,3 +49,29 @@ def resumable_travel_time_prediction(spark: SparkSession, base: str) -> DataFram
     out, state = os.path.join(run, "predictions"), os.path.join(run, "model")
     jobs.run_with_restarts(lambda: jobs.run_prediction(rides, out, state, os.path.join(run, "checkpoint")))
     return jobs.predictions(spark, out)
+
+
+LATEST_RIDE_TABLE_SQL = """
+SELECT taxi_id, ride_id, is_start, event_time, start_lon, start_lat, end_lon, end_lat, passenger_cnt, driver_id
+FROM (SELECT *, CASE WHEN is_start THEN start_time ELSE end_time END AS event_time,
+             row_number() OVER (PARTITION BY taxi_id ORDER BY CASE WHEN is_start THEN start_time ELSE end_time END DESC,
+                                is_start, ride_id, arrival_time) AS rn
+      FROM taxi_rides) r
+WHERE rn = 1
+"""
+
+
+def _resumable_alerts_sql() -> str:
+    from fleetstream.functions import geo_sql as g
+
+    return f"""
+WITH c AS (SELECT * FROM taxi_rides WHERE {g.trip_in_box()})
+SELECT DISTINCT ON (ride_id) ride_id, start_time, start_lon, start_lat, end_lon, end_lat, passenger_cnt, taxi_id, driver_id
+FROM c s
+WHERE is_start AND NOT EXISTS (
+  SELECT 1 FROM c e WHERE NOT e.is_start AND e.ride_id = s.ride_id AND e.end_time <= s.start_time + INTERVAL 2 HOUR)
+ORDER BY ride_id
+"""
+
+
+RESUMABLE_LONG_RIDE_ALERTS_SQL = _resumable_alerts_sql()
