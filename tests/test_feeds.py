@@ -1,12 +1,13 @@
 """Feed parsers on hand-made lines (made up for the test, including broken ones) and the
 round trips between the exporters and the parsers."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from fleetstream.plans import feeds as jobs
 from fleetstream.sources import feeds, sinks
 from tests.conftest import data_dir
-from tests.oracle import spark_rows
+from tests.oracle import assert_same, spark_rows
 
 RIDE_LINES = [
     "\ufeff1,START,2025-03-03 01:37:12,1970-01-01 00:00:00,-73.96,40.76,-73.96,40.75,1,7,8",
@@ -127,3 +128,10 @@ def test_place_documents_ids_are_stable(spark):
     assert a == b and len(a) == len(set(a))
     body = sinks.bulk_body([{"doc_id": "x", "time": "1", "location": "1,2", "is_start": "true", "cnt": "3"}], "nyc-places")
     assert body.splitlines()[0] == '{"index": {"_index": "nyc-places", "_id": "x"}}'
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", ["ingest_rides", "ingest_fares", "ingest_car_events"])
+def test_ingest_matches_sql(spark, name, folder):
+    base = data_dir(folder)
+    assert_same(getattr(jobs, name)(spark, base), base, getattr(jobs, name.upper() + "_SQL"))
