@@ -134,3 +134,14 @@ def car_feed_seen(spark: SparkSession, base: str) -> DataFrame:
     lines = tables.feed(spark, base, "cars").select("line_id", "line")
     cars = feeds.valid(feeds.parse_car_events(lines), feeds.CAR_OUT)
     return max_before_arrival(cars, "line_id", F.col("event_time"), "seen")
+
+
+def _car_feed_sessions_sql() -> str:
+    from fleetstream.plans.feeds import INGEST_CAR_EVENTS_SQL
+
+    seen = (f"SELECT c.*, max(event_time) OVER (ORDER BY line_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen "
+            f"FROM ({INGEST_CAR_EVENTS_SQL}) c")
+    return _sessions_sql(f"SELECT * FROM ({seen}) x WHERE seen IS NULL OR event_time >= seen - INTERVAL 30 SECOND")
+
+
+CAR_FEED_SESSIONS_SQL = _car_feed_sessions_sql()

@@ -132,3 +132,22 @@ def read_topic(spark: SparkSession, bootstrap_servers: str, topic: str = "cleans
         .option("subscribe", topic).option("startingOffsets", "earliest").load()
     )
     return raw.select(F.col("offset").alias("line_id"), F.col("value").cast("string").alias("line"))
+
+
+def _from_topic_sql() -> str:
+    from fleetstream.plans.feeds import INGEST_RIDES_SQL
+
+    ev = f"SELECT r.*, {g.EVENT_TIME} AS event_time FROM ({INGEST_RIDES_SQL}) r"
+    seen = f"SELECT e.*, max(event_time) OVER (ORDER BY line_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen FROM ({ev}) e"
+    return f"""
+WITH kept AS (SELECT * FROM ({seen}) s WHERE seen IS NULL OR event_time >= seen - INTERVAL 60 SECOND),
+celled AS (SELECT *, {g.cell(g.EVENT_LON, g.EVENT_LAT)} AS cell FROM kept),
+win AS (SELECT *, to_timestamp((floor(epoch(event_time) / 300) - o) * 300) AS window_start
+        FROM celled, (SELECT unnest([0, 1, 2]) AS o) offs),
+counted AS (SELECT window_start, cell, is_start, count(*) AS cnt FROM win WHERE cell IS NOT NULL GROUP BY ALL)
+SELECT {g.centre_lon('cell')} AS lon, {g.centre_lat('cell')} AS lat, window_start + INTERVAL 15 MINUTE AS window_end, is_start, cnt
+FROM counted WHERE cnt >= 20
+"""
+
+
+POPULAR_PLACES_FROM_TOPIC_SQL = _from_topic_sql()

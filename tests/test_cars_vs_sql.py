@@ -15,6 +15,7 @@ CASES = {
     "sort_events_with_late_output": (cars.sort_events_with_late_output, cars.SORT_EVENTS_WITH_LATE_OUTPUT_SQL),
     "car_window_counts": (cars.car_window_counts, cars.CAR_WINDOW_COUNTS_SQL),
     "late_event_counts": (cars.late_event_counts, cars.LATE_EVENT_COUNTS_SQL),
+    "car_feed_sessions": (cars.car_feed_sessions, cars.CAR_FEED_SESSIONS_SQL),
 }
 
 

@@ -10,6 +10,7 @@ CASES = {
     "sql_tables": (catalog.sql_tables_job, catalog.SQL_TABLES_SQL),
     "fares_in_area": (catalog.fares_in_area, catalog.FARES_IN_AREA_SQL),
     "popular_places_sql": (catalog.popular_places_sql, rides.POPULAR_PLACES_STRICT_SQL),
+    "popular_places_from_topic": (catalog.popular_places_from_topic, catalog.POPULAR_PLACES_FROM_TOPIC_SQL),
 }
 
 
