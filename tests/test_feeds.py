@@ -131,7 +131,7 @@ def test_place_documents_ids_are_stable(spark):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", ["ingest_rides", "ingest_fares", "ingest_car_events"])
+@pytest.mark.parametrize("name", ["ingest_rides", "ingest_fares", "ingest_car_events", "raw_trips_to_rides_and_fares"])
 def test_ingest_matches_sql(spark, name, folder):
     base = data_dir(folder)
     assert_same(getattr(jobs, name)(spark, base), base, getattr(jobs, name.upper() + "_SQL"))
