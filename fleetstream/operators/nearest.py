@@ -22,8 +22,6 @@ squares around a request.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -199,4 +197,4 @@ def nearest_taxi_updates(rides: DataFrame, requests: DataFrame, ttl: str = "15 m
     return numbered.select("query_id", F.col("seq").cast("int").alias("seq"), "taxi_id", "ride_id", "end_time", "km")
 
 
-__all__ = ["nearest_taxi", "nearest_taxi_updates", "math"]
+__all__ = ["nearest_taxi", "nearest_taxi_updates"]

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from fleetstream.functions import geo
 from fleetstream.functions.timecols import ride_event_time, time_diff_ms
-from fleetstream.sources.tables import FARE_COLUMNS, RIDE_COLUMNS
 
 
 def cleanse_rides(rides: DataFrame) -> DataFrame:
@@ -105,7 +104,7 @@ def duration_by_passengers(rides: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "RIDE_COLUMNS", "FARE_COLUMNS", "cleanse_rides", "dedupe_ride_events", "dedupe_fares", "first_fare_per_ride",
+    "cleanse_rides", "dedupe_ride_events", "dedupe_fares", "first_fare_per_ride",
     "finished_rides", "assign_grid_cells", "trip_geometry", "trip_durations", "ride_counts",
     "latest_ride_per_taxi", "duration_by_passengers",
 ]

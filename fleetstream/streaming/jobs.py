@@ -13,7 +13,6 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetstream.functions import geo
 from fleetstream.functions.timecols import ride_event_time
 from fleetstream.operators import telemetry as tel
 from fleetstream.operators.predict import minutes_y, with_model_key
@@ -238,7 +237,7 @@ def hourly_top_driver_stream(fares: DataFrame, delay: str = "60 seconds") -> Dat
 
 __all__ = [
     "run_with_restarts", "cleanse_stream", "land_ride_feed", "upsert_latest", "latest_table", "maintain_latest_rides",
-    "long_ride_alerts_stream", "run_prediction", "predictions", "car_sessions_stream", "hourly_top_driver_stream", "geo",
+    "long_ride_alerts_stream", "run_prediction", "predictions", "car_sessions_stream", "hourly_top_driver_stream", "fleet_monitor",
 ]
 
 
