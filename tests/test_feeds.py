@@ -135,3 +135,10 @@ def test_place_documents_ids_are_stable(spark):
 def test_ingest_matches_sql(spark, name, folder):
     base = data_dir(folder)
     assert_same(getattr(jobs, name)(spark, base), base, getattr(jobs, name.upper() + "_SQL"))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", ["export_fares", "export_car_events"])
+def test_export_text_matches_sql(spark, name, folder):
+    base = data_dir(folder)
+    assert_same(getattr(jobs, name)(spark, base), base, getattr(jobs, name.upper() + "_SQL"))
