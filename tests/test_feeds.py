@@ -138,7 +138,7 @@ def test_ingest_matches_sql(spark, name, folder):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", ["export_fares", "export_car_events"])
+@pytest.mark.parametrize("name", ["export_fares", "export_car_events", "points_to_timeseries"])
 def test_export_text_matches_sql(spark, name, folder):
     base = data_dir(folder)
     assert_same(getattr(jobs, name)(spark, base), base, getattr(jobs, name.upper() + "_SQL"))
