@@ -18,11 +18,14 @@ def match_pair_rules(items: DataFrame, rules: DataFrame, key: str = "color") ->
     Matching comes before adding, so a rule pairing a shape with itself pairs successive items.
     """
     it = items.filter(F.col(key).isNotNull() & F.col("shape").isNotNull()).select("seq", key, "shape")
-    r = F.broadcast(rules.select("rule_id", "first", "second"))
-    roles = it.join(r, (it["shape"] == r["first"]) | (it["shape"] == r["second"])).select(
-        "rule_id", key, "seq", (F.col("shape") == F.col("first")).alias("is_first"),
-        (F.col("shape") == F.col("second")).alias("is_second"),
-    )
+    r = rules.select("rule_id", "first", "second")
+    # Two equi-joins (an item as a rule's first shape, and as its second) instead of one join
+    # on an OR, so the rule table may be of any size; AQE broadcasts it when it is small.
+    as_first = it.join(r, it["shape"] == r["first"]).select(
+        "rule_id", key, "seq", F.lit(True).alias("is_first"), (F.col("shape") == F.col("second")).alias("is_second"))
+    as_second = it.join(r, (it["shape"] == r["second"]) & (it["shape"] != r["first"])).select(
+        "rule_id", key, "seq", F.lit(False).alias("is_first"), F.lit(True).alias("is_second"))
+    roles = as_first.unionByName(as_second)
     seq = F.col("seq")
     nxt = running_before(
         roles, ["rule_id", key], [seq.desc()], -F.shiftright(seq, 12), -F.shiftright(seq, 24),
