@@ -290,3 +290,14 @@ def latest_responses_stream(responses: DataFrame, delay: str = "60 seconds") ->
     return ev.groupBy("query_id").applyInPandasWithState(
         _pass_newer, RESPONSE_OUT, RESPONSE_STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
+
+
+def car_window_counts_stream(cars: DataFrame, size: str = "1 second") -> DataFrame:
+    """Per car and tumbling window, the readings that arrive before the window closes.
+
+    With no allowed disorder the watermark is the largest time seen; Spark leaves out rows
+    whose window had closed when they arrived and emits each window once it closes.
+    """
+    from fleetstream.operators.windows import window_counts
+
+    return window_counts(cars.withWatermark("event_time", "0 seconds"), "car_id", size=size)

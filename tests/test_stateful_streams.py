@@ -214,3 +214,23 @@ def test_fleet_monitor_stream(spark):
     assert spark_rows(got3, ["window_end", "total"]) == spark_rows(want3, ["window_end", "total"])
     status = spark.read.parquet(paths["status"])
     assert status.count() == req.driver_status_queries(enriched, requests).count()
+
+
+def test_window_counts_stream_leaves_out_closed_windows(spark):
+    schema = ("id string, car_id string, event_time timestamp, lon float, lat float, consumption float, speed float, "
+              "throttle float, engine_load float, arrival_time timestamp")
+
+    def reading(i, sec):
+        t = T0 + dt.timedelta(seconds=sec)
+        return (f"r{i}", "a", t, 0.0, 0.0, 0.0, 1.0, 1.0, 1.0, t)
+
+    batches = [spark.createDataFrame([reading(1, 0.2), reading(2, 0.7), reading(3, 5.5)], schema),
+               spark.createDataFrame([reading(5, 5.9)], schema),
+               spark.createDataFrame([reading(4, 0.9)], schema),
+               spark.createDataFrame([reading(6, 100)], schema), spark.createDataFrame([reading(7, 200)], schema)]
+    out = _run(spark, stateful.car_window_counts_stream(_stream_of(spark, batches, batches[0].schema)))
+    got = sorted(((r.window_end - T0).total_seconds(), r.n) for r in out.collect())
+    # The reading at 0.9 s arrives two batches after the watermark reached 5.5 s, so its window
+    # had closed. (Spark applies a new watermark from the batch after next, so a row in the very
+    # next batch would still count; the batch form flags rows by arrival instead.)
+    assert got[:2] == [(1.0, 2), (6.0, 2)]
