@@ -178,16 +178,67 @@ def nearest_taxi(spark: SparkSession, rides: DataFrame, requests: DataFrame) ->
                        F.col("b._first.end_time").alias("end_time"), F.col("b.km").alias("km"))
 
 
-def nearest_taxi_updates(rides: DataFrame, requests: DataFrame, ttl: str = "15 minutes") -> DataFrame:
+# The head of each request's lifetime, compared with every END in it; its closest END bounds
+# how far later record-breaking ENDs can be.
+UPDATE_HEAD = "1 minute"
+# Squares searched after the head; a request whose bound needs more is compared in full.
+UPDATE_MAX_SQUARES = 1024
+
+
+def nearest_taxi_updates(rides: DataFrame, requests: DataFrame, ttl: str = "15 minutes", head: str = UPDATE_HEAD) -> DataFrame:
     """Per location request, each END during its lifetime strictly closer than all earlier ones.
 
     Candidates are ENDs with ``issued_at <= end_time < issued_at + ttl`` (one per ride), taken
     in (end time, ride id) order; the first is always emitted.
+
+    Every END of the lifetime's first ``head`` is compared. After it, only an END closer than
+    the head's closest can break a record, so the rest of the lifetime is searched only in the
+    grid squares within that distance (an END in a square is met through an equi-join on
+    square and time bucket). Requests with nothing in the head, or a bound too wide, are
+    compared with every END of their lifetime.
     """
+    from fleetstream.functions.timecols import duration_us
+
     ends = valid_ends(rides).dropDuplicates(["ride_id"])
     req = location_requests(requests, drop_zero_lon=True)
-    pairs = bucket_join(ends, "end_time", req, "issued_at", ttl)
-    pairs = pairs.withColumn("km", geo.distance_km("q_lon", "q_lat", "end_lon", "end_lat"))
+    km = geo.distance_km("q_lon", "q_lat", "end_lon", "end_lat")
+    head_pairs = bucket_join(ends, "end_time", req, "issued_at", head).withColumn("km", km)
+    bound = head_pairs.groupBy("query_id").agg(F.min("km").alias("_m"))
+
+    size = FINEST_SQUARE
+    qlat = F.col("q_lat").cast("double")
+    reach = F.col("_m") / F.lit(geo.KM_PER_DEGREE) + F.lit(BOUND_SLACK_KM / geo.KM_PER_DEGREE)
+    cos_lb = F.abs(F.cos(qlat)) - reach
+    req_b = req.join(bound, "query_id", "left").withColumns({
+        "_ky": F.ceil(reach / size) + 1,
+        "_kx": F.when(cos_lb > 0, F.ceil(reach / cos_lb / size) + 1),
+    })
+    narrow = F.col("_m").isNotNull() & F.col("_kx").isNotNull() & ((2 * F.col("_kx") + 1) * (2 * F.col("_ky") + 1) <= UPDATE_MAX_SQUARES)
+    head_end = F.col("issued_at") + F.expr(f"INTERVAL {head}")
+    after_head = (F.col("end_time") >= head_end) & (F.col("end_time") < F.col("issued_at") + F.expr(f"INTERVAL {ttl}"))
+
+    ttl_us = duration_us(ttl)
+
+    def tb(c):
+        return F.floor(F.unix_micros(c) / F.lit(ttl_us))
+
+    keyed = ends.withColumns({"sx": F.floor(F.col("end_lon").cast("double") / size),
+                              "sy": F.floor(F.col("end_lat").cast("double") / size), "tb": tb(F.col("end_time"))})
+    near = (req_b.filter(narrow)
+            .withColumn("_i", F.explode(F.sequence(-F.col("_kx"), F.col("_kx"))))
+            .withColumn("_j", F.explode(F.sequence(-F.col("_ky"), F.col("_ky"))))
+            .withColumn("_b", F.explode(F.array(tb(F.col("issued_at")), tb(F.col("issued_at")) + 1)))
+            .select("query_id", "issued_at", "q_lon", "q_lat",
+                    (F.floor(F.col("q_lon").cast("double") / size) + F.col("_i")).alias("sx"),
+                    (F.floor(F.col("q_lat").cast("double") / size) + F.col("_j")).alias("sy"), F.col("_b").alias("tb")))
+    near_pairs = near.join(keyed, ["sx", "sy", "tb"]).filter(after_head).drop("sx", "sy", "tb")
+    wide = req_b.filter(~narrow).select("query_id", "issued_at", "q_lon", "q_lat")
+    wide_pairs = bucket_join(ends, "end_time", wide, "issued_at", ttl).filter(after_head)
+    cols = ["query_id", "issued_at", "q_lon", "q_lat", "ride_id", "taxi_id", "end_time", "end_lon", "end_lat"]
+    pairs = (head_pairs.select(*cols, "km")
+             .unionByName(near_pairs.select(*cols).withColumn("km", km))
+             .unionByName(wide_pairs.select(*cols).withColumn("km", km)))
+
     fine, coarse = time_buckets(F.col("end_time"), 26, 36)
     prior = running_before(pairs, ["query_id"], [F.col("end_time"), F.col("ride_id")], fine, coarse,
                            {"_prior": ("min", F.col("km"))})

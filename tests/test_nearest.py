@@ -4,6 +4,8 @@ including far requests, repeated positions and ties."""
 import datetime as dt
 import random
 
+import pytest
+
 from fleetstream.operators.nearest import nearest_taxi, nearest_taxi_updates
 
 T0 = dt.datetime(2025, 3, 3)
@@ -23,20 +25,20 @@ def _km(qlon, qlat, lon, lat):
     return 110.25 * math.sqrt(dlat * dlat + dlon * dlon)
 
 
-def _data(spark, seed):
+def _data(spark, seed, n=400, span=600):
     rnd = random.Random(seed)
     spots = [(-73.9857, 40.7484), (-73.9776, 40.7614), (-73.78, 40.64), (0.0, 0.0)]
     rides, ends = [], []
-    for i in range(400):
+    for i in range(n):
         lon, lat = rnd.choice(spots) if rnd.random() < 0.3 else (rnd.uniform(-74.05, -73.7), rnd.uniform(40.5, 41.0))
-        t = T0 + dt.timedelta(minutes=rnd.randint(0, 600))
+        t = T0 + dt.timedelta(seconds=rnd.randint(0, span * 60))
         taxi = rnd.randint(1, 20)
         rides.append((i, False, t - dt.timedelta(minutes=10), t, -73.9, 40.7, lon, lat, 1, taxi, taxi, t))
         ends.append((i, taxi, t, lon, lat))
     reqs = []
     for q in range(40):
         lon, lat = (0.0, 40.7) if q % 10 == 0 else (rnd.uniform(-74.1, -73.6), rnd.uniform(40.4, 41.1))
-        reqs.append((q, T0 + dt.timedelta(minutes=rnd.randint(0, 620)), "nearest", lon, lat, None, None))
+        reqs.append((q, T0 + dt.timedelta(seconds=rnd.randint(0, (span + 20) * 60)), "nearest", lon, lat, None, None))
     return spark.createDataFrame(rides, RIDE_SCHEMA), spark.createDataFrame(reqs, REQ_SCHEMA), ends, reqs
 
 
@@ -53,8 +55,9 @@ def test_nearest_matches_brute_force(spark):
         assert got == want
 
 
-def test_updates_match_brute_force(spark):
-    rides, reqs, ends, req_rows = _data(spark, 3)
+@pytest.mark.parametrize("n,span", [(400, 600), (3000, 30)])
+def test_updates_match_brute_force(spark, n, span):
+    rides, reqs, ends, req_rows = _data(spark, 3, n, span)
     got = sorted((r.query_id, r.seq, r.ride_id) for r in nearest_taxi_updates(rides, reqs).collect())
     want = []
     for q, at, _, qlon, qlat, _, _ in req_rows:
