@@ -270,3 +270,43 @@ def fleet_monitor(spark: SparkSession, rides: DataFrame, fares: DataFrame, reque
     drain(fl.passenger_load(stored("start_time")), paths["passenger_load"], os.path.join(ck, "passenger_load"))
     drain(req.driver_status_queries(stored("event_time"), requests), paths["status"], os.path.join(ck, "status"))
     return paths
+
+
+# Late events with an exact high-water mark across micro-batches ----------------------------------
+
+def flag_late_batches(out: str, state: str, delay: str = "60 seconds"):
+    """A ``foreachBatch`` function flagging each ride event at or behind the watermark.
+
+    The high-water mark (largest event time seen) of earlier batches is kept in a small table
+    versioned by batch id; within a batch the mark before each row comes from the bounded
+    running maximum over earlier arrivals. With batches in arrival order this equals the
+    per-row watermark of the batch form. Flagged rows and the new mark are written with
+    overwrite under the batch id, so a replayed batch gives the same output.
+    """
+    from fleetstream.operators.ordered import max_before_arrival
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        ev = batch.withColumn("event_time", ride_event_time()).persist()
+        earlier = [v for v in _versions(spark, state) if v < batch_id]
+        prev = spark.read.parquet(f"{state}/version={earlier[-1]}").first()[0] if earlier else None
+        seen = max_before_arrival(ev, "arrival_time", F.col("event_time"), "_seen")
+        mark = F.greatest(F.col("_seen"), F.lit(prev).cast("timestamp")) if prev is not None else F.col("_seen")
+        flagged = seen.withColumn("is_late", F.coalesce(F.col("event_time") <= mark - F.expr(f"INTERVAL {delay}"), F.lit(False)))
+        flagged.select("ride_id", "is_start", "event_time", "arrival_time", "is_late").write.mode("overwrite").parquet(
+            f"{out}/batch={batch_id}")
+        top = ev.agg(F.max("event_time").alias("m")).first()[0]
+        new = max([t for t in (prev, top) if t is not None], default=None)
+        spark.createDataFrame([(new,)], "hwm timestamp").write.mode("overwrite").parquet(f"{state}/version={batch_id}")
+        ev.unpersist()
+
+    return apply
+
+
+def late_events_stream(rides: DataFrame, out: str, state: str, checkpoint: str, delay: str = "60 seconds") -> None:
+    """Flag late ride events on a stream read in arrival order; drains what is there and stops."""
+    q = (rides.writeStream.foreachBatch(flag_late_batches(out, state, delay)).option("checkpointLocation", checkpoint)
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    if q.exception() is not None:
+        raise q.exception()

@@ -165,3 +165,19 @@ def test_stream_cleansing_equals_batch(spark):
     want = ride_ops.cleanse_rides(spark.read.parquet(f"{base}/taxi_rides.parquet"))
     cols = want.columns
     assert spark_rows(got, cols) == spark_rows(want, cols)
+
+
+def test_late_flags_across_batches_equal_batch(spark):
+    from fleetstream.plans import rides as ride_jobs
+
+    base = data_dir()
+    rides = spark.read.parquet(f"{base}/taxi_rides.parquet")
+    src, run = tempfile.mkdtemp(prefix="late-src-"), tempfile.mkdtemp(prefix="late-run-")
+    staged = rides.withColumn("_a", F.unix_micros("arrival_time").cast("double"))
+    _split_by_time(staged, "_a", 4, src)
+    stream = spark.readStream.schema(staged.schema).option("maxFilesPerTrigger", 1).parquet(os.path.join(src, "*")).drop("_a")
+    out, state, ckpt = (os.path.join(run, n) for n in ("out", "state", "ckpt"))
+    jobs.late_events_stream(stream, out, state, ckpt)
+    cols = ["ride_id", "is_start", "event_time", "arrival_time", "is_late"]
+    got = spark_rows(spark.read.parquet(out), cols)
+    assert got == spark_rows(ride_jobs.late_events(spark, base), cols)
