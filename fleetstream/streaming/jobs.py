@@ -80,7 +80,9 @@ def _versions(spark: SparkSession, table: str) -> list[int]:
     out = []
     for st in fs.listStatus(path):
         name = st.getPath().getName()
-        if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+        done = jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
+        nested = jvm.org.apache.hadoop.fs.Path(st.getPath(), "_done/_SUCCESS")
+        if name.startswith("version=") and (fs.exists(done) or fs.exists(nested)):
             out.append(int(name.split("=", 1)[1]))
     return sorted(out)
 
@@ -310,3 +312,59 @@ def late_events_stream(rides: DataFrame, out: str, state: str, checkpoint: str,
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
+
+
+# Hot spots with exact late handling across micro-batches --------------------------------------------
+
+PLACE_COUNTS = "window_start timestamp, window_end timestamp, cell int, is_start boolean, cnt long"
+
+
+def count_places_batches(out: str, state: str, delay: str = "60 seconds", threshold: int = 20):
+    """A ``foreachBatch`` function for hot spots: rows behind the carried watermark are dropped,
+    counts of open windows are kept in a versioned table, and windows are emitted once the
+    watermark passes their end. Replayed batches rewrite the same versions."""
+    from fleetstream.functions import geo as g
+    from fleetstream.operators.ordered import max_before_arrival
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        ev = batch.withColumn("event_time", ride_event_time()).persist()
+        earlier = [v for v in _versions(spark, state) if v < batch_id]
+        if earlier:
+            prev_hwm = spark.read.parquet(f"{state}/version={earlier[-1]}/mark").first()[0]
+            open_counts = spark.read.schema(PLACE_COUNTS).parquet(f"{state}/version={earlier[-1]}/counts")
+        else:
+            prev_hwm, open_counts = None, spark.createDataFrame([], PLACE_COUNTS)
+        seen = max_before_arrival(ev, "arrival_time", F.col("event_time"), "_seen")
+        mark = F.greatest(F.col("_seen"), F.lit(prev_hwm).cast("timestamp")) if prev_hwm is not None else F.col("_seen")
+        kept = seen.filter(F.coalesce(F.col("event_time") >= mark - F.expr(f"INTERVAL {delay}"), F.lit(True)))
+        kept = kept.filter(g.trip_in_box()).withColumn("cell", g.cell_id(g.event_lon(), g.event_lat()))
+        counts = kept.groupBy(F.window("event_time", "15 minutes", "5 minutes").alias("w"), "cell", "is_start").agg(
+            F.count(F.lit(1)).alias("cnt")).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                                                   "cell", "is_start", "cnt")
+        merged = open_counts.unionByName(counts).groupBy("window_start", "window_end", "cell", "is_start").agg(
+            F.sum("cnt").alias("cnt")).persist()
+        top = ev.agg(F.max("event_time")).first()[0]
+        hwm = max([t for t in (prev_hwm, top) if t is not None], default=None)
+        closed = F.lit(False) if hwm is None else F.col("window_end") <= F.lit(hwm).cast("timestamp") - F.expr(f"INTERVAL {delay}")
+        done = merged.filter(closed & (F.col("cnt") >= threshold))
+        done.select(g.cell_centre_lon("cell").alias("lon"), g.cell_centre_lat("cell").alias("lat"), "window_end", "is_start", "cnt",
+                    ).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        merged.filter(~closed).write.mode("overwrite").parquet(f"{state}/version={batch_id}/counts")
+        spark.createDataFrame([(hwm,)], "hwm timestamp").write.mode("overwrite").parquet(f"{state}/version={batch_id}/mark")
+        # The version is complete once both parts are written.
+        spark.createDataFrame([], "x int").write.mode("overwrite").parquet(f"{state}/version={batch_id}/_done")
+        merged.unpersist()
+        ev.unpersist()
+
+    return apply
+
+
+def popular_places_exact_stream(rides: DataFrame, out: str, state: str, checkpoint: str, delay: str = "60 seconds",
+                                threshold: int = 20) -> None:
+    """Hot spots on a ride stream read in arrival order, dropping exactly the rows the batch form drops."""
+    q = (rides.writeStream.foreachBatch(count_places_batches(out, state, delay, threshold))
+         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    q.awaitTermination()
+    if q.exception() is not None:
+        raise q.exception()

@@ -181,3 +181,23 @@ def test_late_flags_across_batches_equal_batch(spark):
     cols = ["ride_id", "is_start", "event_time", "arrival_time", "is_late"]
     got = spark_rows(spark.read.parquet(out), cols)
     assert got == spark_rows(ride_jobs.late_events(spark, base), cols)
+
+
+def test_exact_hot_spots_across_batches_equal_batch(spark):
+    from fleetstream.plans import rides as ride_jobs
+
+    base = data_dir()
+    rides = spark.read.parquet(f"{base}/taxi_rides.parquet")
+    src, run = tempfile.mkdtemp(prefix="places-src-"), tempfile.mkdtemp(prefix="places-run-")
+    staged = rides.withColumn("_a", F.unix_micros("arrival_time").cast("double"))
+    _split_by_time(staged, "_a", 3, src)
+    far = dt.datetime(2030, 1, 1)
+    flush = spark.createDataFrame([(10**9, True, far, dt.datetime(1970, 1, 1), -73.99, 40.75, -73.99, 40.75, 1, 1, 1, far, 0.0)],
+                                  staged.schema)
+    flush.write.parquet(os.path.join(src, "part-9"))
+    stream = spark.readStream.schema(staged.schema).option("maxFilesPerTrigger", 1).parquet(os.path.join(src, "*")).drop("_a")
+    out, state, ckpt = (os.path.join(run, n) for n in ("out", "state", "ckpt"))
+    jobs.popular_places_exact_stream(stream, out, state, ckpt, threshold=3)
+    cols = ["lon", "lat", "window_end", "is_start", "cnt"]
+    got = spark_rows(spark.read.parquet(out), cols)
+    assert got == spark_rows(ride_jobs.popular_places(spark, base, threshold=3), cols)
