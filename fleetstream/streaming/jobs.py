@@ -368,3 +368,57 @@ def popular_places_exact_stream(rides: DataFrame, out: str, state: str, checkpoi
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
+
+
+# Top driver per hour with exact late handling across micro-batches ------------------------------------
+
+TIP_SUMS = "window_start timestamp, window_end timestamp, driver_id long, tips_c long"
+
+
+def top_driver_batches(out: str, state: str, delay: str = "60 seconds", size: str = "1 hour"):
+    """A ``foreachBatch`` function for the top-tipped driver per hour: fares behind the carried
+    watermark are dropped, per-driver sums of open hours are kept in a versioned table, and an
+    hour's top driver is emitted once the watermark passes the hour's end."""
+    from fleetstream.operators.money import cents
+    from fleetstream.operators.ordered import max_before_arrival
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        ev = batch.persist()
+        earlier = [v for v in _versions(spark, state) if v < batch_id]
+        if earlier:
+            prev_hwm = spark.read.parquet(f"{state}/version={earlier[-1]}/mark").first()[0]
+            open_sums = spark.read.schema(TIP_SUMS).parquet(f"{state}/version={earlier[-1]}/sums")
+        else:
+            prev_hwm, open_sums = None, spark.createDataFrame([], TIP_SUMS)
+        seen = max_before_arrival(ev, "arrival_time", F.col("start_time"), "_seen")
+        mark = F.greatest(F.col("_seen"), F.lit(prev_hwm).cast("timestamp")) if prev_hwm is not None else F.col("_seen")
+        kept = seen.filter(F.coalesce(F.col("start_time") >= mark - F.expr(f"INTERVAL {delay}"), F.lit(True)))
+        sums = kept.groupBy(F.window("start_time", size).alias("w"), "driver_id").agg(F.sum(cents("tip")).alias("tips_c")).select(
+            F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "driver_id", "tips_c")
+        merged = open_sums.unionByName(sums).groupBy("window_start", "window_end", "driver_id").agg(
+            F.sum("tips_c").alias("tips_c")).persist()
+        top = ev.agg(F.max("start_time")).first()[0]
+        hwm = max([t for t in (prev_hwm, top) if t is not None], default=None)
+        closed = F.lit(False) if hwm is None else F.col("window_end") <= F.lit(hwm).cast("timestamp") - F.expr(f"INTERVAL {delay}")
+        best = merged.filter(closed).groupBy("window_end").agg(
+            F.max_by(F.struct("driver_id", "tips_c"), F.struct(F.col("tips_c"), -F.col("driver_id"))).alias("b"))
+        best.select("window_end", F.col("b.driver_id").alias("driver_id"), (F.col("b.tips_c") / 100.0).alias("tips")).write.mode(
+            "overwrite").parquet(f"{out}/batch={batch_id}")
+        merged.filter(~closed).write.mode("overwrite").parquet(f"{state}/version={batch_id}/sums")
+        spark.createDataFrame([(hwm,)], "hwm timestamp").write.mode("overwrite").parquet(f"{state}/version={batch_id}/mark")
+        spark.createDataFrame([], "x int").write.mode("overwrite").parquet(f"{state}/version={batch_id}/_done")
+        merged.unpersist()
+        ev.unpersist()
+
+    return apply
+
+
+def hourly_top_driver_exact_stream(fares: DataFrame, out: str, state: str, checkpoint: str, delay: str = "60 seconds") -> None:
+    """The top driver per hour on a fare stream read in arrival order, dropping exactly the
+    fares the batch form drops; each hour is emitted once, when it closes."""
+    q = (fares.writeStream.foreachBatch(top_driver_batches(out, state, delay)).option("checkpointLocation", checkpoint)
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    if q.exception() is not None:
+        raise q.exception()

@@ -201,3 +201,20 @@ def test_exact_hot_spots_across_batches_equal_batch(spark):
     cols = ["lon", "lat", "window_end", "is_start", "cnt"]
     got = spark_rows(spark.read.parquet(out), cols)
     assert got == spark_rows(ride_jobs.popular_places(spark, base, threshold=3), cols)
+
+
+def test_exact_top_driver_across_batches_equal_batch(spark):
+    from fleetstream.plans import tips
+
+    base = data_dir()
+    fares = spark.read.parquet(f"{base}/taxi_fares.parquet")
+    src, run = tempfile.mkdtemp(prefix="tips-src-"), tempfile.mkdtemp(prefix="tips-run-")
+    staged = fares.withColumn("_a", F.unix_micros("arrival_time").cast("double"))
+    _split_by_time(staged, "_a", 3, src)
+    far = dt.datetime(2030, 1, 1)
+    spark.createDataFrame([(10**9, 1, 1, far, "CARD", 0.0, 0.0, 0.0, far, 0.0)], staged.schema).write.parquet(os.path.join(src, "part-9"))
+    stream = spark.readStream.schema(staged.schema).option("maxFilesPerTrigger", 1).parquet(os.path.join(src, "*")).drop("_a")
+    out, state, ckpt = (os.path.join(run, n) for n in ("out", "state", "ckpt"))
+    jobs.hourly_top_driver_exact_stream(stream, out, state, ckpt)
+    cols = ["window_end", "driver_id", "tips"]
+    assert spark_rows(spark.read.parquet(out), cols) == spark_rows(tips.hourly_top_driver(spark, base), cols)
