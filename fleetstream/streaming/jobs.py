@@ -274,6 +274,49 @@ def fleet_monitor(spark: SparkSession, rides: DataFrame, fares: DataFrame, reque
     return paths
 
 
+# Carrying the high-water mark across micro-batches ------------------------------------------------
+
+def _carried(spark: SparkSession, state: str, batch_id: int, open_schema: str | None = None):
+    """The high-water mark and open rows left by the newest committed batch before ``batch_id``."""
+    earlier = [v for v in _versions(spark, state) if v < batch_id]
+    if not earlier:
+        return None, (spark.createDataFrame([], open_schema) if open_schema else None)
+    base = f"{state}/version={earlier[-1]}"
+    hwm = spark.read.parquet(f"{base}/mark").first()[0]
+    return hwm, (spark.read.schema(open_schema).parquet(f"{base}/open") if open_schema else None)
+
+
+def _commit(spark: SparkSession, state: str, batch_id: int, hwm, open_rows: DataFrame | None = None) -> None:
+    """Write this batch's state version: open rows, the mark, then the completion marker."""
+    base = f"{state}/version={batch_id}"
+    if open_rows is not None:
+        open_rows.write.mode("overwrite").parquet(f"{base}/open")
+    spark.createDataFrame([(hwm,)], "hwm timestamp").write.mode("overwrite").parquet(f"{base}/mark")
+    spark.createDataFrame([], "x int").write.mode("overwrite").parquet(f"{base}/_done")
+
+
+def _with_mark(ev: DataFrame, time_col: str, hwm) -> DataFrame:
+    """Add ``_mark``: the largest event time seen before each row, this batch and earlier ones."""
+    from fleetstream.operators.ordered import max_before_arrival
+
+    seen = max_before_arrival(ev, "arrival_time", F.col(time_col), "_mark")
+    if hwm is not None:
+        seen = seen.withColumn("_mark", F.greatest(F.col("_mark"), F.lit(hwm).cast("timestamp")))
+    return seen
+
+
+def _new_mark(ev: DataFrame, time_col: str, hwm):
+    top = ev.agg(F.max(time_col)).first()[0]
+    return max([t for t in (hwm, top) if t is not None], default=None)
+
+
+def _closed(hwm, delay: str):
+    """Windows whose end the watermark has reached."""
+    if hwm is None:
+        return F.lit(False)
+    return F.col("window_end") <= F.lit(hwm).cast("timestamp") - F.expr(f"INTERVAL {delay}")
+
+
 # Late events with an exact high-water mark across micro-batches ----------------------------------
 
 def flag_late_batches(out: str, state: str, delay: str = "60 seconds"):
@@ -285,21 +328,16 @@ def flag_late_batches(out: str, state: str, delay: str = "60 seconds"):
     per-row watermark of the batch form. Flagged rows and the new mark are written with
     overwrite under the batch id, so a replayed batch gives the same output.
     """
-    from fleetstream.operators.ordered import max_before_arrival
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         ev = batch.withColumn("event_time", ride_event_time()).persist()
-        earlier = [v for v in _versions(spark, state) if v < batch_id]
-        prev = spark.read.parquet(f"{state}/version={earlier[-1]}").first()[0] if earlier else None
-        seen = max_before_arrival(ev, "arrival_time", F.col("event_time"), "_seen")
-        mark = F.greatest(F.col("_seen"), F.lit(prev).cast("timestamp")) if prev is not None else F.col("_seen")
-        flagged = seen.withColumn("is_late", F.coalesce(F.col("event_time") <= mark - F.expr(f"INTERVAL {delay}"), F.lit(False)))
+        hwm, _ = _carried(spark, state, batch_id)
+        flagged = _with_mark(ev, "event_time", hwm).withColumn(
+            "is_late", F.coalesce(F.col("event_time") <= F.col("_mark") - F.expr(f"INTERVAL {delay}"), F.lit(False)))
         flagged.select("ride_id", "is_start", "event_time", "arrival_time", "is_late").write.mode("overwrite").parquet(
             f"{out}/batch={batch_id}")
-        top = ev.agg(F.max("event_time").alias("m")).first()[0]
-        new = max([t for t in (prev, top) if t is not None], default=None)
-        spark.createDataFrame([(new,)], "hwm timestamp").write.mode("overwrite").parquet(f"{state}/version={batch_id}")
+        _commit(spark, state, batch_id, _new_mark(ev, "event_time", hwm))
         ev.unpersist()
 
     return apply
@@ -324,36 +362,25 @@ def count_places_batches(out: str, state: str, delay: str = "60 seconds", thresh
     counts of open windows are kept in a versioned table, and windows are emitted once the
     watermark passes their end. Replayed batches rewrite the same versions."""
     from fleetstream.functions import geo as g
-    from fleetstream.operators.ordered import max_before_arrival
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         ev = batch.withColumn("event_time", ride_event_time()).persist()
-        earlier = [v for v in _versions(spark, state) if v < batch_id]
-        if earlier:
-            prev_hwm = spark.read.parquet(f"{state}/version={earlier[-1]}/mark").first()[0]
-            open_counts = spark.read.schema(PLACE_COUNTS).parquet(f"{state}/version={earlier[-1]}/counts")
-        else:
-            prev_hwm, open_counts = None, spark.createDataFrame([], PLACE_COUNTS)
-        seen = max_before_arrival(ev, "arrival_time", F.col("event_time"), "_seen")
-        mark = F.greatest(F.col("_seen"), F.lit(prev_hwm).cast("timestamp")) if prev_hwm is not None else F.col("_seen")
-        kept = seen.filter(F.coalesce(F.col("event_time") >= mark - F.expr(f"INTERVAL {delay}"), F.lit(True)))
+        hwm, open_counts = _carried(spark, state, batch_id, PLACE_COUNTS)
+        kept = _with_mark(ev, "event_time", hwm).filter(
+            F.coalesce(F.col("event_time") >= F.col("_mark") - F.expr(f"INTERVAL {delay}"), F.lit(True)))
         kept = kept.filter(g.trip_in_box()).withColumn("cell", g.cell_id(g.event_lon(), g.event_lat()))
         counts = kept.groupBy(F.window("event_time", "15 minutes", "5 minutes").alias("w"), "cell", "is_start").agg(
             F.count(F.lit(1)).alias("cnt")).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                                                    "cell", "is_start", "cnt")
         merged = open_counts.unionByName(counts).groupBy("window_start", "window_end", "cell", "is_start").agg(
             F.sum("cnt").alias("cnt")).persist()
-        top = ev.agg(F.max("event_time")).first()[0]
-        hwm = max([t for t in (prev_hwm, top) if t is not None], default=None)
-        closed = F.lit(False) if hwm is None else F.col("window_end") <= F.lit(hwm).cast("timestamp") - F.expr(f"INTERVAL {delay}")
-        done = merged.filter(closed & (F.col("cnt") >= threshold))
-        done.select(g.cell_centre_lon("cell").alias("lon"), g.cell_centre_lat("cell").alias("lat"), "window_end", "is_start", "cnt",
-                    ).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
-        merged.filter(~closed).write.mode("overwrite").parquet(f"{state}/version={batch_id}/counts")
-        spark.createDataFrame([(hwm,)], "hwm timestamp").write.mode("overwrite").parquet(f"{state}/version={batch_id}/mark")
-        # The version is complete once both parts are written.
-        spark.createDataFrame([], "x int").write.mode("overwrite").parquet(f"{state}/version={batch_id}/_done")
+        hwm = _new_mark(ev, "event_time", hwm)
+        closed = _closed(hwm, delay)
+        merged.filter(closed & (F.col("cnt") >= threshold)).select(
+            g.cell_centre_lon("cell").alias("lon"), g.cell_centre_lat("cell").alias("lat"), "window_end", "is_start", "cnt",
+        ).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        _commit(spark, state, batch_id, hwm, merged.filter(~closed))
         merged.unpersist()
         ev.unpersist()
 
@@ -380,34 +407,24 @@ def top_driver_batches(out: str, state: str, delay: str = "60 seconds", size: st
     watermark are dropped, per-driver sums of open hours are kept in a versioned table, and an
     hour's top driver is emitted once the watermark passes the hour's end."""
     from fleetstream.operators.money import cents
-    from fleetstream.operators.ordered import max_before_arrival
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         ev = batch.persist()
-        earlier = [v for v in _versions(spark, state) if v < batch_id]
-        if earlier:
-            prev_hwm = spark.read.parquet(f"{state}/version={earlier[-1]}/mark").first()[0]
-            open_sums = spark.read.schema(TIP_SUMS).parquet(f"{state}/version={earlier[-1]}/sums")
-        else:
-            prev_hwm, open_sums = None, spark.createDataFrame([], TIP_SUMS)
-        seen = max_before_arrival(ev, "arrival_time", F.col("start_time"), "_seen")
-        mark = F.greatest(F.col("_seen"), F.lit(prev_hwm).cast("timestamp")) if prev_hwm is not None else F.col("_seen")
-        kept = seen.filter(F.coalesce(F.col("start_time") >= mark - F.expr(f"INTERVAL {delay}"), F.lit(True)))
+        hwm, open_sums = _carried(spark, state, batch_id, TIP_SUMS)
+        kept = _with_mark(ev, "start_time", hwm).filter(
+            F.coalesce(F.col("start_time") >= F.col("_mark") - F.expr(f"INTERVAL {delay}"), F.lit(True)))
         sums = kept.groupBy(F.window("start_time", size).alias("w"), "driver_id").agg(F.sum(cents("tip")).alias("tips_c")).select(
             F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "driver_id", "tips_c")
         merged = open_sums.unionByName(sums).groupBy("window_start", "window_end", "driver_id").agg(
             F.sum("tips_c").alias("tips_c")).persist()
-        top = ev.agg(F.max("start_time")).first()[0]
-        hwm = max([t for t in (prev_hwm, top) if t is not None], default=None)
-        closed = F.lit(False) if hwm is None else F.col("window_end") <= F.lit(hwm).cast("timestamp") - F.expr(f"INTERVAL {delay}")
+        hwm = _new_mark(ev, "start_time", hwm)
+        closed = _closed(hwm, delay)
         best = merged.filter(closed).groupBy("window_end").agg(
             F.max_by(F.struct("driver_id", "tips_c"), F.struct(F.col("tips_c"), -F.col("driver_id"))).alias("b"))
         best.select("window_end", F.col("b.driver_id").alias("driver_id"), (F.col("b.tips_c") / 100.0).alias("tips")).write.mode(
             "overwrite").parquet(f"{out}/batch={batch_id}")
-        merged.filter(~closed).write.mode("overwrite").parquet(f"{state}/version={batch_id}/sums")
-        spark.createDataFrame([(hwm,)], "hwm timestamp").write.mode("overwrite").parquet(f"{state}/version={batch_id}/mark")
-        spark.createDataFrame([], "x int").write.mode("overwrite").parquet(f"{state}/version={batch_id}/_done")
+        _commit(spark, state, batch_id, hwm, merged.filter(~closed))
         merged.unpersist()
         ev.unpersist()
 
