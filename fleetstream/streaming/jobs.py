@@ -439,3 +439,40 @@ def hourly_top_driver_exact_stream(fares: DataFrame, out: str, state: str, check
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
+
+
+# Per-car window counts with exact late handling ----------------------------------------------------------
+
+CAR_COUNTS = "window_end timestamp, car_id string, n long"
+
+
+def car_window_count_batches(out: str, state: str, size: str = "1 second"):
+    """A ``foreachBatch`` function counting each car's readings per tumbling window, leaving out
+    readings whose window had closed when they arrived (the carried mark reached its end)."""
+    from fleetstream.functions.timecols import tumbling_end
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        ev = batch.persist()
+        hwm, open_counts = _carried(spark, state, batch_id, CAR_COUNTS)
+        marked = _with_mark(ev, "event_time", hwm).withColumn("window_end", tumbling_end(F.col("event_time"), size))
+        kept = marked.filter(F.col("_mark").isNull() | (F.col("_mark") < F.col("window_end")))
+        counts = kept.groupBy("window_end", "car_id").agg(F.count(F.lit(1)).alias("n"))
+        merged = open_counts.unionByName(counts).groupBy("window_end", "car_id").agg(F.sum("n").alias("n")).persist()
+        hwm = _new_mark(ev, "event_time", hwm)
+        closed = _closed(hwm, "0 seconds")
+        merged.filter(closed).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        _commit(spark, state, batch_id, hwm, merged.filter(~closed))
+        merged.unpersist()
+        ev.unpersist()
+
+    return apply
+
+
+def car_window_counts_exact_stream(cars: DataFrame, out: str, state: str, checkpoint: str, size: str = "1 second") -> None:
+    """Per-car window counts on a telemetry stream read in arrival order, exactly as the batch form counts."""
+    q = (cars.writeStream.foreachBatch(car_window_count_batches(out, state, size)).option("checkpointLocation", checkpoint)
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    if q.exception() is not None:
+        raise q.exception()

@@ -218,3 +218,21 @@ def test_exact_top_driver_across_batches_equal_batch(spark):
     jobs.hourly_top_driver_exact_stream(stream, out, state, ckpt)
     cols = ["window_end", "driver_id", "tips"]
     assert spark_rows(spark.read.parquet(out), cols) == spark_rows(tips.hourly_top_driver(spark, base), cols)
+
+
+def test_exact_car_window_counts_across_batches_equal_batch(spark):
+    from fleetstream.plans import cars as car_jobs
+
+    base = data_dir()
+    cars = spark.read.parquet(f"{base}/car_events.parquet")
+    src, run = tempfile.mkdtemp(prefix="carw-src-"), tempfile.mkdtemp(prefix="carw-run-")
+    staged = cars.withColumn("_a", F.unix_micros("arrival_time").cast("double"))
+    _split_by_time(staged, "_a", 3, src)
+    far = dt.datetime(2030, 1, 1)
+    spark.createDataFrame([("flush", "flush", far, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, far, 0.0)], staged.schema).write.parquet(
+        os.path.join(src, "part-9"))
+    stream = spark.readStream.schema(staged.schema).option("maxFilesPerTrigger", 1).parquet(os.path.join(src, "*")).drop("_a")
+    out, state, ckpt = (os.path.join(run, n) for n in ("out", "state", "ckpt"))
+    jobs.car_window_counts_exact_stream(stream, out, state, ckpt)
+    cols = ["window_end", "car_id", "n"]
+    assert spark_rows(spark.read.parquet(out), cols) == spark_rows(car_jobs.car_window_counts(spark, base), cols)
