@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-import os
+import atexit
+import contextlib
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -35,34 +37,71 @@ def use_utc(spark: SparkSession) -> None:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    The cluster names it in ``spark.checkpoint.dir``. Only when that is unset (local runs and
-    tests) a fresh folder is made under the system temporary directory and recorded in the
-    session, so later calls reuse it.
+    The cluster names it in ``spark.checkpoint.dir``. Only a local session may leave it unset:
+    its one machine then uses a fresh temporary folder, the same one for the whole session.
     """
-    path = spark.conf.get(_CHECKPOINT_KEY, None)
+    context = spark.sparkContext
+    path = context.getConf().get(_CHECKPOINT_KEY) or spark.conf.get(_CHECKPOINT_KEY, None)
+    if not path and context.getCheckpointDir():
+        path = context.getCheckpointDir()
     if not path:
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise ValueError(f"set {_CHECKPOINT_KEY} to a folder that the driver and all executors share")
         path = tempfile.mkdtemp(prefix="fleetstream-")
-        spark.conf.set(_CHECKPOINT_KEY, path)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(os.path.join(path, "rdd"))
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(path)
     return path
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused location under the checkpoint folder for one run of a job."""
-    base = checkpoint_dir(spark)
-    if base.startswith("file:") or "://" not in base:
-        local = base[5:] if base.startswith("file:") else base
-        os.makedirs(local, exist_ok=True)
-        return tempfile.mkdtemp(prefix=f"{name}-", dir=local)
-    import uuid
-
-    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
 def scratch_table(spark: SparkSession, name: str) -> str:
-    """A location for one intermediate table of one run (not yet existing)."""
-    return os.path.join(scratch_path(spark, name), "table")
+    """A location for one intermediate table of one run (not yet existing).
+
+    What is written there is deleted when this Python process ends.
+    """
+    path = scratch_path(spark, name)
+    _tables.append((spark, path))
+    return f"{path}/table"
+
+
+_tables: list[tuple[SparkSession, str]] = []
+
+
+def delete_tree(spark: SparkSession, path: str) -> None:
+    """Delete a folder through Spark's own file systems, wherever it is stored."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+
+
+@atexit.register
+def _delete_scratch_tables() -> None:
+    while _tables:
+        spark, path = _tables.pop()
+        with contextlib.suppress(Exception):  # the session may have been stopped already
+            delete_tree(spark, path)
+
+
+class Scratch:
+    """The intermediate tables of one job: each is written once, read back, and can be dropped early.
+
+    A written table cuts the lineage, and a lost executor takes nothing of it along.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.base = scratch_table(spark, name)
+
+    def store(self, df: DataFrame, table: str) -> DataFrame:
+        df.write.parquet(f"{self.base}/{table}")
+        return self.spark.read.schema(df.schema).parquet(f"{self.base}/{table}")
+
+    def drop(self, *tables: str) -> None:
+        for table in tables:
+            delete_tree(self.spark, f"{self.base}/{table}")
 
 
 def ship_by_value(module_name: str) -> None:
