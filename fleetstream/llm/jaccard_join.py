@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,9 @@ from fleetstream.llm.shingles import shingle_sets
 from fleetstream.session import Scratch
 
 
+# Pivots that a region gets in each round; the last number holds for all later rounds.
+PIVOTS = (1, 100, 1000)
+
 
 def _lower_part(n: float) -> int:
     """Up to which hash a text of ``n`` shingles is looked at first: less for longer texts."""
@@ -72,7 +76,7 @@ def _sets(width: int):
             yield pa.RecordBatch.from_arrays(
                 [pa.array([_digest(s) for s in sets], pa.binary()), pa.array([len(s) for s in sets], pa.int64()),
                  pa.array([s.tobytes() for s in sets], pa.binary())],
-                ["node", "n", "shingles"],
+                ["set_id", "n", "shingles"],
             )
 
     return run
@@ -120,10 +124,11 @@ def near_duplicate_classes(
     nodes = scratch.store(sets.groupBy("set_id").agg(F.min("id").alias("low")), "nodes")
     active = scratch.store(_with_possible_partner(sets, percent), "active")
     own = texts.join(nodes.join(active, "set_id", "left_semi").select(F.col("low").alias("id")).distinct(), "id", "left_semi")
-    own = own.select("text").mapInArrow(_sets(width), "node binary, n long, shingles binary")
-    own = own.join(active.withColumnRenamed("set_id", "node"), "node", "left_semi").dropDuplicates(["node"])
-    roots = _classes(scratch.store(own, "sets"), scratch, percent)
-    linked = nodes.join(roots.withColumnRenamed("node", "set_id"), "set_id")
+    own = own.select("text").mapInArrow(_sets(width), "set_id binary, n long, shingles binary")
+    own = own.join(active, "set_id", "left_semi").dropDuplicates(["set_id"]).withColumn("node", F.monotonically_increasing_id())
+    own = scratch.store(own.select("node", "n", "shingles", "set_id"), "sets")
+    roots = _classes(own, scratch, percent).join(own.select("node", "set_id"), "node").select("set_id", "root")
+    linked = nodes.join(roots, "set_id")
     lowest = linked.groupBy("root").agg(F.min("low").alias("root_low"))
     linked = linked.join(lowest, "root").select("set_id", "root_low")
     classes = nodes.join(linked, "set_id", "left").select("set_id", F.coalesce("root_low", "low").alias("component_id"))
@@ -142,7 +147,7 @@ def _allowed_missing(n: Column, percent: int) -> Column:
 def _with_possible_partner(sets: DataFrame, percent: int) -> DataFrame:
     """The sets that can be linked with another, judged by the shingles looked at first."""
     shown = sets.select("id", "mark", "tested", F.posexplode("probe").alias("place", "key"))
-    shared = shown.groupBy("key").agg(F.min("mark").alias("low"), F.max("mark").alias("high")).filter("low != high").select("key")
+    shared = shown.groupBy("key").agg(F.min("mark").alias("low"), F.max("mark").alias("high")).filter("low != high").select("key").hint("shuffle_hash")
     met = shown.filter("place < tested").select("id", "key").join(shared, "key").groupBy("id").agg(F.count("*").alias("met"))
     judged = sets.select("id", "set_id", "n_shingles", "tested").join(met, "id", "left")
     missing = F.col("tested") - F.coalesce("met", F.lit(0))
@@ -151,8 +156,8 @@ def _with_possible_partner(sets: DataFrame, percent: int) -> DataFrame:
 
 def _regions(sets: DataFrame, scratch: Scratch, percent: int) -> DataFrame:
     """Rows (region, node, n, common): linked sets share a region; ``common`` is the mean frequency of a set's shingles."""
-    postings = scratch.store(sets.mapInArrow(_postings, "node binary, n long, key long"), "postings")
-    frequency = postings.groupBy("key").agg(F.count("*").alias("df")).filter("df > 1")
+    postings = scratch.store(sets.select("node", "n", "shingles").mapInArrow(_postings, "node long, n long, key long"), "postings")
+    frequency = postings.groupBy("key").agg(F.count("*").alias("df")).filter("df > 1").hint("shuffle_hash")
     ranked = (
         postings.join(frequency, "key").groupBy("node", "n")
         .agg(F.sort_array(F.collect_list(F.struct("df", "key"))).alias("keys"), F.avg("df").alias("common"))
@@ -175,21 +180,20 @@ def _regions(sets: DataFrame, scratch: Scratch, percent: int) -> DataFrame:
 
 
 def _classes(sets: DataFrame, scratch: Scratch, percent: int) -> DataFrame:
-    """The class (``node``, ``root``) of every set that has a link."""
+    """The class (``node``, ``root``) of every set that shares a region with another."""
     gap = 1 - percent / 100 + 1e-9
     regions = scratch.store(
         _regions(sets, scratch, percent).withColumns({"class": F.col("node"), "far": F.lit(None).cast("double")}), "regions-0"
     )
-    links = scratch.store(regions.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0), "links-0")
-    classes, step, pivots = connected_components(links, scratch, "classes-0"), 0, 1
-    while not regions.isEmpty():
-        step += 1
+    classes = scratch.store(regions.select("node", F.col("node").alias("root")).distinct(), "roots-0")
+    for step, pivots in enumerate(chain(PIVOTS, repeat(PIVOTS[-1])), start=1):
+        if regions.isEmpty():
+            return classes
         # The limit of a rank is applied before the shuffle, so a large region sends few rows.
         order = Window.partitionBy("region").orderBy(F.col("common").desc(), "node")
         heads = scratch.store(
             regions.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= pivots)
-            .select("region", F.col("node").alias("pivot"), F.col("n").alias("pivot_n"),
-                    F.col("class").alias("pivot_class"), F.col("far").alias("pivot_far"), "rank"),
+            .select("region", *(F.col(c).alias(f"pivot_{c}") for c in ("node", "n", "common", "class", "far"))),
             f"pivots-{step}",
         )
         room = (
@@ -199,25 +203,37 @@ def _classes(sets: DataFrame, scratch: Scratch, percent: int) -> DataFrame:
         )
         pairs = (
             regions.join(heads, "region").filter(room)
-            .select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b"), (F.col("n") + F.col("pivot_n")).alias("both"))
-            .distinct()
+            .groupBy(F.least("node", "pivot_node").alias("a"), F.greatest("node", "pivot_node").alias("b"))
+            .agg(F.first(F.col("n") + F.col("pivot_n")).alias("both"))
         )
         left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("shingles_a"))
         right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("shingles_b"))
         met = pairs.join(left, "a").join(right, "b").select("a", "b", "both", "shingles_a", "shingles_b")
-        found = scratch.store(met.mapInArrow(_intersections, "a binary, b binary, both long, common long"), f"found-{step}")
+        found = scratch.store(met.mapInArrow(_intersections, "a long, b long, both long, common long"), f"found-{step}")
         near = found.filter(F.col("common") * 100 >= (F.col("both") - F.col("common")) * percent).select("a", "b")
-        links = scratch.store(links.union(near), f"links-{step}")
-        classes = connected_components(links, scratch, f"classes-{step}")
-        rest = regions.join(heads.select("region", F.col("pivot").alias("node")), ["region", "node"], "left_anti")
+        classes = _merged(classes, near, scratch, step)
         if step == 1:
-            rest = _measured(rest, heads, found)
-        rest = rest.join(classes, "node", "left").withColumn("class", F.coalesce("root", "node")).drop("root")
-        split = rest.groupBy("region").agg(F.min("class").alias("low"), F.max("class").alias("high")).filter("low != high")
+            regions = _measured(regions, heads, found)
         # A pivot's own links are all found, so it leaves; a region of one class has nothing left to find.
-        regions = scratch.store(rest.join(split.select("region"), "region", "left_semi"), f"regions-{step}")
-        pivots = min(1000, max(32, pivots * 2))
-    return classes
+        last = heads.groupBy("region").agg(F.max(F.struct((-F.col("pivot_common")).alias("less"), F.col("pivot_node").alias("node"))).alias("last"))
+        rest = (
+            regions.drop("class").join(classes.withColumnRenamed("root", "class"), "node").join(last, "region")
+            .filter(F.struct((-F.col("common")).alias("less"), "node") > F.col("last")).drop("last")
+        )
+        met_classes = regions.select("region", "node").join(classes, "node").groupBy("region").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+        open_ = met_classes.filter("low != high").select("region")
+        regions = scratch.store(rest.join(open_, "region", "left_semi"), f"regions-{step}")
+
+
+def _merged(classes: DataFrame, near: DataFrame, scratch: Scratch, step: int) -> DataFrame:
+    """``classes`` after joining those that the links ``near`` connect."""
+    root_of = {end: classes.select(F.col("node").alias(end), F.col("root").alias(f"root_{end}")) for end in "ab"}
+    links = near.join(root_of["a"], "a").join(root_of["b"], "b").filter("root_a != root_b")
+    links = scratch.store(links.select(F.col("root_a").alias("a"), F.col("root_b").alias("b")).distinct(), f"links-{step}")
+    if links.isEmpty():
+        return classes
+    moved = connected_components(links, scratch, f"classes-{step}").select(F.col("node").alias("root"), F.col("root").alias("new"))
+    return scratch.store(classes.join(moved, "root", "left").select("node", F.coalesce("new", "root").alias("root")), f"roots-{step}")
 
 
 def _measured(regions: DataFrame, heads: DataFrame, found: DataFrame) -> DataFrame:
@@ -225,8 +241,8 @@ def _measured(regions: DataFrame, heads: DataFrame, found: DataFrame) -> DataFra
     distance = 1 - F.col("common") / (F.col("both") - F.col("common"))
     measured = found.select("a", "b", distance.alias("distance"))
     return (
-        regions.join(heads.select("region", "pivot"), "region")
-        .withColumns({"a": F.least("node", "pivot"), "b": F.greatest("node", "pivot")})
+        regions.join(heads.select("region", "pivot_node"), "region")
+        .withColumns({"a": F.least("node", "pivot_node"), "b": F.greatest("node", "pivot_node")})
         .join(measured, ["a", "b"], "left")
         .select("region", "node", "n", "common", "class", F.col("distance").alias("far"))
     )

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetstream.llm import digest_index, jaccard_join, language_id, sharding
+from fleetstream.llm import digest_index, jaccard_join, language_id, packing, repeated_spans, sharding
 from fleetstream.session import Scratch, scratch_table
 from fleetstream.sources.tables import read_table
 
@@ -39,3 +41,18 @@ def document_shards(spark: SparkSession, base: str) -> DataFrame:
     return dealt.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """What is left of each document without the 400-byte strings that occur more than once."""
+    cut = repeated_spans.remove_repeated_spans(read_table(spark, base, "documents"), Scratch(spark, "repeated-spans"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+    return cut.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
+def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
+    """The documents' tokens packed into sequences of 2048; the tokenizer comes from the folder ``TOKENIZER_DIR``."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.pack_documents(read_table(spark, base, "documents"), tokenizer, Scratch(spark, "packing"))

@@ -35,7 +35,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def _tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+def power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse modulo 2**64, at least ``n`` of each."""
     global _powers, _inverses
     if len(_powers) < n:
@@ -80,7 +80,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     counts = np.zeros(len(offsets), dtype=np.int64)
     if not len(text):
         return np.zeros(0, dtype=np.uint64), counts
-    powers, inverses = _tables(len(text) + 1)
+    powers, inverses = power_tables(len(text) + 1)
     sums = np.zeros(len(text) + 1, dtype=np.uint64)
     np.cumsum(_BYTE_VALUES[text] * powers[: len(text)], out=sums[1:])
     inside = ~_SPACE[text]
