@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetstream.llm import digest_index, jaccard_join, language_id, packing, repeated_spans, sharding
+from fleetstream.llm import decontamination, digest_index, jaccard_join, language_id, line_templates, packing, repeated_spans, sharding
 from fleetstream.session import Scratch, scratch_table
 from fleetstream.sources.tables import read_table
 
@@ -56,3 +56,15 @@ def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
     """The documents' tokens packed into sequences of 2048; the tokenizer comes from the folder ``TOKENIZER_DIR``."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return packing.pack_documents(read_table(spark, base, "documents"), tokenizer, Scratch(spark, "packing"))
+
+
+def boilerplate_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's text without the lines whose template recurs across documents."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text")
+    return line_templates.drop_recurring_lines(docs, Scratch(spark, "line-templates"))
+
+
+def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
+    """The documents that hold a benchmark item, one row per document and item."""
+    docs, benchmark = read_table(spark, base, "documents"), read_table(spark, base, "benchmark")
+    return decontamination.find_benchmark_items(docs, benchmark, Scratch(spark, "decontamination"))
