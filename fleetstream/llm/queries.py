@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetstream.llm import decontamination, digest_index, jaccard_join, language_id, line_templates, packing, repeated_spans, sharding
+from fleetstream.llm import decontamination, digest_index, jaccard_join, language_id, line_templates, packing, quality, repeated_spans, sharding
 from fleetstream.session import Scratch, scratch_table
 from fleetstream.sources.tables import read_table
 
@@ -68,3 +68,10 @@ def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
     """The documents that hold a benchmark item, one row per document and item."""
     docs, benchmark = read_table(spark, base, "documents"), read_table(spark, base, "benchmark")
     return decontamination.find_benchmark_items(docs, benchmark, Scratch(spark, "decontamination"))
+
+
+def document_quality(spark: SparkSession, base: str) -> DataFrame:
+    """A score for every document and whether it stays: good ones are labelled of high quality and not toxic."""
+    docs, labels = read_table(spark, base, "documents"), read_table(spark, base, "labels")
+    good = labels.select("doc_id", ((F.col("quality") == 1) & (F.col("toxic") == 0)).cast("int").alias("label"))
+    return quality.score_documents(docs, quality.train(docs, good))
