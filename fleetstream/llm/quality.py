@@ -28,6 +28,7 @@ ROUNDS = 3
 # In each round a view labels this part of the unlabelled sample for the other, if it is so sure.
 SHARE = 0.1
 CONFIDENT = 0.95
+MIN_CHI_SQUARE = 15.0
 FEATURES = "words array<int>, meta array<int>"
 
 # Letters only, so that punctuation does not make other words.
@@ -82,9 +83,16 @@ class _Side:
     def margins(self) -> np.ndarray:
         return np.bincount(self.row, self.weights[self.feature], minlength=self.n) + self.bias
 
-    def fit(self, label: np.ndarray, weight: np.ndarray, steps: int = 150, ridge: float = 1e-4) -> None:
-        """Minimise the weighted logistic loss with an adaptive step per feature."""
-        used = weight[self.row] > 0
+    def fit(self, label: np.ndarray, weight: np.ndarray, steps: int = 200, ridge: float = 1e-5) -> None:
+        """Minimise the weighted logistic loss with an adaptive step per feature.
+
+        Only features whose share of good documents differs from the average beyond chance take part.
+        """
+        average = np.clip((weight * label).sum() / weight.sum(), 1e-6, 1 - 1e-6)
+        total = np.bincount(self.feature, weight[self.row], minlength=self.size)
+        good = np.bincount(self.feature, (weight * label)[self.row], minlength=self.size)
+        telling = (good - total * average) ** 2 > MIN_CHI_SQUARE * total * average * (1 - average)
+        used = (weight[self.row] > 0) & telling[self.feature]
         row, feature = self.row[used], self.feature[used]
         self.weights, self.bias = np.zeros(self.size), 0.0
         mean, square = np.zeros(self.size + 1), np.zeros(self.size + 1)
