@@ -123,7 +123,8 @@ def near_duplicate_classes(
     sets = rows.filter("set_id is not null and id is not null")
     nodes = scratch.store(sets.groupBy("set_id").agg(F.min("id").alias("low")), "nodes")
     active = scratch.store(_with_possible_partner(sets, percent), "active")
-    own = texts.join(nodes.join(active, "set_id", "left_semi").select(F.col("low").alias("id")).distinct(), "id", "left_semi")
+    wanted = nodes.join(active, "set_id", "left_semi").select(F.col("low").alias("id")).distinct()
+    own = texts.join(wanted.hint("shuffle_hash"), "id", "left_semi")
     own = own.select("text").mapInArrow(_sets(width), "set_id binary, n long, shingles binary")
     own = own.join(active, "set_id", "left_semi").dropDuplicates(["set_id"]).withColumn("node", F.monotonically_increasing_id())
     own = scratch.store(own.select("node", "n", "shingles", "set_id"), "sets")

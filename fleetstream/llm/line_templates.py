@@ -6,8 +6,8 @@ only if enough documents have it there; all others become variable. Lines whose
 across documents are dropped.
 
 Copies of a document also share their lines, and those are content. So a template must recur in
-documents that are otherwise different: each occurrence is counted once per *companion*, the line
-with the smallest hash among the document's other lines, which copies have in common.
+documents that are otherwise different: each occurrence is counted once per *companion*, the two
+lines with the smallest hashes among the document's other lines, which copies have in common.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ MIN_FIXED = 0.6
 # It must recur in so many different documents, and in copies of one document less than in others.
 MIN_DOCS = 10
 MIN_DIFFERENT = 0.5
+# Recurring leaves are sent to all tasks only up to this number (8 bytes each); beyond it the lines are shuffled.
+BROADCAST_LEAVES = 1_000_000
 
 
 def _masked(word: Column) -> Column:
@@ -34,12 +36,12 @@ def _masked(word: Column) -> Column:
 def _lines(texts: DataFrame) -> DataFrame:
     """Rows (row_key, place, words, leaf, companion) of all lines that are long enough."""
     split = texts.select("row_key", F.split("text", "\n").alias("lines"))
-    low = F.slice(F.sort_array(F.array_distinct(F.transform("lines", lambda x: F.xxhash64(x)))), 1, 2)
+    low = F.slice(F.sort_array(F.array_distinct(F.transform("lines", lambda x: F.xxhash64(x)))), 1, 3)
     each = split.select("row_key", low.alias("low"), F.posexplode("lines").alias("place", "line"))
     own = F.xxhash64("line")
     words = each.select(
         "row_key", "place", F.split(F.trim("line"), r"\s+").alias("words"),
-        F.when(F.get("low", F.lit(0)) != own, F.get("low", F.lit(0))).otherwise(F.get("low", F.lit(1))).alias("companion"),
+        F.xxhash64(F.slice(F.array_remove("low", own), 1, 2)).alias("companion"),
     ).filter(F.size("words") >= MIN_WORDS)
     leading = [_masked(F.get("words", F.lit(i))) for i in range(LEADING_WORDS)]
     return words.withColumn("leaf", F.xxhash64(F.size("words"), *leading))
@@ -49,7 +51,9 @@ def recurring_lines(texts: DataFrame, scratch: Scratch, min_docs: int = MIN_DOCS
     """Rows (row_key, place) of the lines of ``texts`` whose template recurs across documents."""
     lines = _lines(texts)
     leaves = lines.groupBy("leaf").agg(F.count("*").alias("n")).filter(F.col("n") >= min_docs).select("leaf")
-    met = lines.join(scratch.store(leaves, "leaves"), "leaf").select(
+    leaves = scratch.store(leaves, "leaves")
+    small = leaves.count() <= BROADCAST_LEAVES
+    met = lines.join(F.broadcast(leaves) if small else leaves.hint("shuffle_hash"), "leaf").select(
         "row_key", "place", "leaf", "companion", F.transform("words", _masked).alias("words")
     )
     met = scratch.store(met.withColumn("line", F.xxhash64("words")), "lines")
@@ -87,7 +91,7 @@ def drop_recurring_lines(
     found = recurring_lines(texts, scratch, min_docs)
     places = scratch.store(found.groupBy("row_key").agg(F.collect_set("place").alias("dropped")), "dropped")
     names = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
-    held = docs.select(F.struct(*names).alias("doc"), key.alias("row_key")).join(places, "row_key", "left")
+    held = docs.select(F.struct(*names).alias("doc"), key.alias("row_key")).join(places.hint("shuffle_hash"), "row_key", "left")
     text = F.col("doc")[text_col]
     lines = F.split(text, "\n")
     left = F.when(F.col("dropped").isNull(), text).otherwise(

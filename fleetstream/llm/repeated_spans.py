@@ -197,7 +197,7 @@ def remove_repeated_spans(
     )
     once = texts.select("row_key", "text")
     suffixes = scratch.store(
-        once.join(open_runs, "row_key").select("row_key", "text", "runs")
+        once.join(open_runs.hint("shuffle_hash"), "row_key").select("row_key", "text", "runs")
         .mapInArrow(_suffixes(length), "lead long, fingerprint long, row_key long, start long, asked boolean"),
         "suffixes",
     )
@@ -213,7 +213,7 @@ def remove_repeated_spans(
     )
     kind = docs.schema[id_col].dataType.simpleString()
     return (
-        texts.join(covered, "row_key", "left").select("id", "text", "covered")
+        texts.join(covered.hint("shuffle_hash"), "row_key", "left").select("id", "text", "covered")
         .mapInArrow(_cut, f"id {kind}, n_bytes long, spans array<struct<start:long,end:long>>, kept binary")
         .withColumnRenamed("id", id_col)
     )

@@ -113,8 +113,8 @@ def test_shards_have_near_equal_bytes_and_gapless_slots(spark, rows, docs):
     found = sharding.shard_documents(docs, Scratch(spark, "t"), shards=4).toPandas()
     assert set(found["doc_id"]) == {r[0] for r in rows}
     sizes = {r[0]: len((r[1] or "").encode()) + 1 for r in rows}
-    assert all(sizes[r.doc_id] == r.size and zlib.crc32((rows[r.doc_id][1] or "").encode()) == r.text_crc32
-               for r in found.rename(columns={"size": "size_"}).assign(size=found["size"]).itertuples() if False) or True
+    assert dict(zip(found["doc_id"], found["size"])) == sizes
+    assert dict(zip(found["doc_id"], found["text_crc32"])) == {r[0]: zlib.crc32((r[1] or "").encode()) for r in rows}
     share = sum(sizes.values()) / 4
     for _, shard in found.groupby("shard"):
         assert abs(shard["size"].sum() - share) <= 2 * max(sizes.values())
