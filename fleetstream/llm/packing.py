@@ -34,13 +34,13 @@ EPOCHS = 2
 POPULATION = 4
 GENERATIONS = 6
 # Token ids of so many distinct words are remembered by each Python worker.
-WORD_CACHE = 400_000
+WORD_CACHE = 1_000_000
 
 PIECE_SCHEMA = "piece int, start long, length long, ids_crc32 long"
 
 
 class _WordTokenizer:
-    """Token ids of texts from a tokenizer that never joins tokens across white space."""
+    """Token ids of texts from a tokenizer that ignores case and never joins tokens across white space."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -49,14 +49,18 @@ class _WordTokenizer:
         self.known: dict[bytes, np.ndarray] = {}
 
     def ids(self, text: bytes) -> np.ndarray:
-        words = text.split()
+        words = text.lower().split()
         missing = [w for w in dict.fromkeys(words) if w not in self.known]
         if missing:
             if len(self.known) + len(missing) > WORD_CACHE:
                 self.known.clear()
                 missing = list(dict.fromkeys(words))
-            encoded = self.tokenizer.encode_batch_fast([w.decode() for w in missing], add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, dtype="<u4").tobytes()) for w, e in zip(missing, encoded))
+            # A full stop or comma after a letter is a token of its own, so the word before it is encoded once.
+            stems = {w: w[:-1] for w in missing if w[-1] in b".," and w[:-1].decode()[-1:].isalpha()}
+            new = [w for w in dict.fromkeys([*(stems.get(w, w) for w in missing), b".", b","]) if w not in self.known]
+            encoded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
+            self.known.update((w, np.array(e.ids, dtype="<u4").tobytes()) for w, e in zip(new, encoded))
+            self.known.update((w, self.known[stem] + self.known[w[-1:]]) for w, stem in stems.items())
         known = self.known
         return np.frombuffer(b"".join([known[w] for w in words]) + np.uint32(SEPARATOR).tobytes(), dtype="<u4")
 
@@ -184,7 +188,8 @@ def pack_documents(
     Returns ``id_col``, ``piece``, ``start`` (the document's ids before the piece), ``length``,
     ``ids_crc32``, ``sequence_id`` and ``offset``. A null or empty text is a piece with the
     separator alone. Repeated rows are packed as often as they occur; an empty table gives an
-    empty result. The tokenizer must treat white space as a boundary that no token crosses.
+    empty result. The tokenizer must ignore case, and no token of it may cross white space or join a
+    letter with a full stop or comma.
     """
     kind = docs.schema[id_col].dataType.simpleString()
     pieces = scratch.store(
