@@ -7,8 +7,9 @@ suffixes that can matter, without losing a match:
    of a short gram, so equal windows have equal anchors. An anchor whose surroundings (all windows
    that chose it) occur again whole is settled at once; one whose gram occurs nowhere else is
    unique. Both are found by counting, one row per anchor.
-2. The windows of the remaining anchors, at the edges of repeated passages, are the suffixes to
-   sort. Each is keyed by its leading bytes and a fingerprint of the whole window. Sampled splitters
+2. The windows of the remaining anchors are judged the same way in blocks of neighbours: by the
+   string that all of a block share and by the one that they cover together.
+3. The windows of the remaining blocks, at the edges of repeated passages, are the suffixes to sort. Each is keyed by its leading bytes and a fingerprint of the whole window. Sampled splitters
    range-partition them by those keys, and every bucket is sorted and compared with its
    neighbours. Equal keys never straddle a splitter. Each task first reduces its suffixes to one
    row per key, so a passage that is everywhere does not fill a bucket.
@@ -28,6 +29,11 @@ from fleetstream.session import Scratch
 
 LENGTH = 400
 GRAM = 24
+# Windows looked at together before they are looked at one by one.
+BLOCK = 16
+RUN_COLUMNS = ["row_key", "first", "last", "anchor", "gram", "run"]
+RUN_SCHEMA = "row_key long, first long, last long, anchor long, gram long, run long"
+_ODD = 0xC2B2AE3D27D4EB4F
 # An anchor is compared by the upper bits of its gram's hash; the lower ones hold its position.
 _PLACE_BITS = 24
 _BYTES = np.random.default_rng(23).integers(1 << 63, size=256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -65,7 +71,7 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _anchor_runs(text: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Runs of windows with one anchor: first and last window start, gram hash, hash of the whole run."""
+    """Runs of windows with one anchor: first and last window start, anchor, gram hash, hash of the whole run."""
     own = _Text(text)
     places = np.arange(len(text) - GRAM + 1)
     grams = own.hashes(places, places + GRAM)
@@ -75,10 +81,7 @@ def _anchor_runs(text: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     last = np.concatenate((first[1:] - 1, [len(smallest) - 1]))
     offset = ((smallest[first] & mask).astype(np.int64) - first) & int(mask)
     whole = own.hashes(first, last + length)
-    return first, last, grams[first + offset], mix(whole + offset.astype(np.uint64) * np.uint64(_ODD))
-
-
-_ODD = 0xC2B2AE3D27D4EB4F
+    return first, last, first + offset, grams[first + offset], mix(whole + offset.astype(np.uint64) * np.uint64(_ODD))
 
 
 def _anchors(length: int):
@@ -92,18 +95,50 @@ def _anchors(length: int):
                         parts.append(_anchor_runs(data[offsets[row] : offsets[row + 1]], length))
                         rows.append(np.full(len(parts[-1][0]), row))
                 if parts:
-                    first, last, gram, run_ = (np.concatenate(c) for c in zip(*parts))
+                    first, last, anchor, gram, run_ = (np.concatenate(c) for c in zip(*parts))
                     yield pa.RecordBatch.from_arrays(
-                        [batch.column(0).take(pa.array(np.concatenate(rows))), pa.array(first), pa.array(last),
+                        [batch.column(0).take(pa.array(np.concatenate(rows))), pa.array(first), pa.array(last), pa.array(anchor),
                          pa.array(gram.view(np.int64)), pa.array(run_.view(np.int64))],
-                        ["row_key", "first", "last", "gram", "run"],
+                        RUN_COLUMNS,
                     )
 
     return run
 
 
+def _blocks(length: int):
+    """The open runs of each text in blocks of windows, aligned to the anchor.
+
+    A block's ``gram`` is the string that all its windows share, its ``run`` the one that they cover.
+    Where the text ends inside a block, it is given a run of its own.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = text_bytes(batch.column(1))
+            for row, runs in enumerate(batch.column(2).to_pylist()):
+                own = _Text(data[offsets[row] : offsets[row + 1]])
+                first, last, anchor = (np.array([r[c] for r in runs]) for c in ("first", "last", "anchor"))
+                low = (first - anchor) // BLOCK
+                n = (last - anchor) // BLOCK - low + 1
+                block = np.repeat(low - np.concatenate(([0], np.cumsum(n)[:-1])), n) + np.arange(n.sum())
+                first, last, anchor = (np.repeat(c, n) for c in (first, last, anchor))
+                start = anchor + block * BLOCK
+                place = block.astype(np.uint64) * np.uint64(_ODD)
+                shared = mix(own.hashes(start + BLOCK - 1, start + length) + place)
+                inside = (start >= 0) & (start + BLOCK - 1 + length <= len(own.text))
+                whole = mix((start.astype(np.uint64) + place) ^ np.uint64(batch.column(0)[row].as_py() % (1 << 64)))
+                whole[inside] = mix(own.hashes(start[inside], start[inside] + BLOCK - 1 + length) + place[inside])
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(np.full(len(start), row))), pa.array(np.maximum(first, start)),
+                     pa.array(np.minimum(last, start + BLOCK - 1)), pa.array(anchor), pa.array(shared.view(np.int64)), pa.array(whole.view(np.int64))],
+                    RUN_COLUMNS,
+                )
+
+    return run
+
+
 def _suffixes(length: int):
-    """The windows of each text's open runs: leading bytes, fingerprint, row and start."""
+    """The windows of each text's open blocks: leading bytes, fingerprint, row and start."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -111,11 +146,10 @@ def _suffixes(length: int):
             for row, runs in enumerate(batch.column(2).to_pylist()):
                 own = _Text(data[offsets[row] : offsets[row + 1]])
                 starts = np.concatenate([np.arange(r["first"], r["last"] + 1) for r in runs])
-                asked = np.concatenate([np.full(r["last"] + 1 - r["first"], r["asked"]) for r in runs])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(own.leads(starts)), pa.array(own.hashes(starts, starts + length).view(np.int64)),
-                     batch.column(0).take(pa.array(np.full(len(starts), row))), pa.array(starts), pa.array(asked)],
-                    ["lead", "fingerprint", "row_key", "start", "asked"],
+                     batch.column(0).take(pa.array(np.full(len(starts), row))), pa.array(starts)],
+                    ["lead", "fingerprint", "row_key", "start"],
                 )
 
     return run
@@ -179,37 +213,22 @@ def remove_repeated_spans(
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     texts = docs.select(F.xxhash64(F.col(id_col), text).alias("row_key"), text.alias("text"), F.col(id_col).alias("id"))
-    runs = scratch.store(
-        texts.select("row_key", "text").mapInArrow(_anchors(length), "row_key long, first long, last long, gram long, run long"), "runs"
-    )
-    kinds = runs.groupBy("gram", "run").agg(F.count("*").alias("copies"), F.min("row_key").alias("low"))
-    variants = kinds.groupBy("gram").agg(F.count("*").alias("variants")).filter("variants > 1")
-    kinds = scratch.store(
-        kinds.join(variants, "gram", "left").filter("copies > 1 or variants > 1")
-        .select("gram", "run", F.col("copies") > 1, "low", F.col("variants").isNotNull()).toDF("gram", "run", "settled", "low", "open"),
-        "kinds",
-    )
-    met = scratch.store(runs.join(kinds, ["gram", "run"]).select("row_key", "first", "last", "settled", "low", "open"), "met")
-    # Unsettled runs ask whether their windows occur elsewhere; of equal settled ones, one answers.
-    open_runs = (
-        met.filter("open and (not settled or row_key = low)").groupBy("row_key")
-        .agg(F.collect_list(F.struct("first", "last", (~F.col("settled")).alias("asked"))).alias("runs"))
-    )
-    once = texts.select("row_key", "text")
+    rows = texts.select("row_key", "text")
+    runs = scratch.store(rows.mapInArrow(_anchors(length), RUN_SCHEMA), "runs")
+    settled_runs, open_runs = _judged(runs, scratch, "met-runs", length)
+    blocks = scratch.store(_with_runs(rows, open_runs).mapInArrow(_blocks(length), RUN_SCHEMA), "blocks")
+    settled_blocks, open_blocks = _judged(blocks, scratch, "met-blocks", length)
     suffixes = scratch.store(
-        once.join(open_runs.hint("shuffle_hash"), "row_key").select("row_key", "text", "runs")
-        .mapInArrow(_suffixes(length), "lead long, fingerprint long, row_key long, start long, asked boolean"),
-        "suffixes",
+        _with_runs(rows, open_blocks).mapInArrow(_suffixes(length), "lead long, fingerprint long, row_key long, start long"), "suffixes"
     )
     keys = suffixes.select("lead", "fingerprint").mapInArrow(_reduced, "lead long, fingerprint long, n long")
     repeated = (
         keys.repartitionByRange("lead", "fingerprint").sortWithinPartitions("lead", "fingerprint")
         .mapInArrow(_repeated_neighbours, "lead long, fingerprint long")
     )
-    windows = suffixes.filter("asked").join(repeated, ["lead", "fingerprint"]).select("row_key", F.col("start"), (F.col("start") + length).alias("end"))
-    whole = met.filter("settled").select("row_key", F.col("first").alias("start"), (F.col("last") + length).alias("end"))
+    windows = suffixes.join(repeated, ["lead", "fingerprint"]).select("row_key", "start", (F.col("start") + length).alias("end"))
     covered = scratch.store(
-        windows.union(whole).groupBy("row_key").agg(F.collect_set(F.struct("start", "end")).alias("covered")), "covered"
+        windows.union(settled_runs).union(settled_blocks).groupBy("row_key").agg(F.collect_set(F.struct("start", "end")).alias("covered")), "covered"
     )
     kind = docs.schema[id_col].dataType.simpleString()
     return (
@@ -217,3 +236,23 @@ def remove_repeated_spans(
         .mapInArrow(_cut, f"id {kind}, n_bytes long, spans array<struct<start:long,end:long>>, kept binary")
         .withColumnRenamed("id", id_col)
     )
+
+
+def _judged(runs: DataFrame, scratch: Scratch, name: str, length: int) -> tuple[DataFrame, DataFrame]:
+    """The spans that whole repeated runs cover, and the runs whose windows must be looked at closer.
+
+    Those are the runs that differ from others with the same gram. Of equal ones, which are settled
+    already, one takes part, so that the others' windows find it.
+    """
+    kinds = runs.groupBy("gram", "run").agg(F.count("*").alias("copies"), F.min("row_key").alias("low"))
+    variants = kinds.groupBy("gram").agg((F.count("*") > 1).alias("open"))
+    kinds = kinds.join(variants, "gram").filter("copies > 1 or open").select("gram", "run", (F.col("copies") > 1).alias("settled"), "low", "open")
+    met = scratch.store(runs.join(kinds, ["gram", "run"]).select("row_key", "first", "last", "anchor", "settled", "low", "open"), name)
+    spans = met.filter("settled").select("row_key", F.col("first").alias("start"), (F.col("last") + length).alias("end"))
+    return spans, met.filter("open and (not settled or row_key = low)")
+
+
+def _with_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:
+    """The texts that have any of ``runs``, each with a list of its own."""
+    own = runs.groupBy("row_key").agg(F.collect_set(F.struct("first", "last", "anchor")).alias("runs"))
+    return rows.join(own.hint("shuffle_hash"), "row_key").select("row_key", "text", "runs")
