@@ -1,7 +1,8 @@
 """Validation and conversion of text fields in the raw feeds.
 
 Every check is a regular expression plus a ``try_`` conversion, so a bad field becomes a
-null and a reason rather than a failed task.
+null and a reason rather than a failed task. Patterns end in ``\\z``: ``$`` would also match
+before a final line break.
 """
 
 from __future__ import annotations
@@ -11,17 +12,17 @@ from pyspark.sql import functions as F
 
 BOM = "\ufeff"
 # ASCII decimal literal: optional sign, digits with an optional fraction, optional exponent.
-DECIMAL_LITERAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-INTEGER_LITERAL = r"^[+-]?[0-9]+$"
-RIDE_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-CAR_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}[+-][0-9]{4}$"
+DECIMAL_LITERAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+INTEGER_LITERAL = r"^[+-]?[0-9]+\z"
+RIDE_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+CAR_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}[+-][0-9]{4}\z"
 
 
 def clean_line(line) -> Column:
     """Drop one leading byte-order mark and one trailing carriage return."""
     line = F.col(line) if isinstance(line, str) else line
     no_bom = F.when(line.startswith(BOM), F.substring(line, 2, 1 << 30)).otherwise(line)
-    return F.regexp_replace(no_bom, "\r$", "")
+    return F.regexp_replace(no_bom, r"\r\z", "")
 
 
 def parse_long(tok: Column) -> Column:

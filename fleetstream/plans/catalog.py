@@ -12,6 +12,7 @@ from fleetstream.session import stored
 from fleetstream.sources import feeds, tables
 
 RIDES_VIEW, FARES_VIEW = "TaxiRides", "TaxiFares"
+ON_TIME_RIDES_VIEW = "TaxiRidesOnTime"
 
 FUNCTIONS = {
     "is_in_nyc": f"(lon FLOAT, lat FLOAT) RETURNS BOOLEAN RETURN {g.in_box('lon', 'lat')}",
@@ -101,8 +102,9 @@ def popular_places_sql(spark: SparkSession, base: str, threshold: int = 20, dela
     """
     rides = tables.rides(spark, base)
     kept = drop_late(rides, "arrival_time", ride_event_time(), delay)
-    sql_tables(spark, kept, tables.fares(spark, base))
-    return spark.sql(POPULAR_PLACES_QUERY.format(view=RIDES_VIEW, threshold=threshold))
+    sql_tables(spark, rides, tables.fares(spark, base))
+    ride_table(kept).createOrReplaceTempView(ON_TIME_RIDES_VIEW)
+    return spark.sql(POPULAR_PLACES_QUERY.format(view=ON_TIME_RIDES_VIEW, threshold=threshold))
 
 
 def popular_places_from_topic(spark: SparkSession, base: str, threshold: int = 20, delay: str = "60 seconds") -> DataFrame:
@@ -131,7 +133,10 @@ def read_topic(spark: SparkSession, bootstrap_servers: str, topic: str = "cleans
         spark.readStream.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", topic).option("startingOffsets", "earliest").load()
     )
-    return raw.select(F.col("offset").alias("line_id"), F.col("value").cast("string").alias("line"))
+    # Offsets repeat across partitions. The time a message was appended orders them all; where several
+    # share a millisecond, the offset's last digits keep the order within a partition.
+    order = F.unix_millis("timestamp") * 100_000 + F.col("offset") % 100_000
+    return raw.select(order.alias("line_id"), F.col("value").cast("string").alias("line"))
 
 
 def _from_topic_sql() -> str:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import time
 
+from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,17 +18,23 @@ from fleetstream.functions.timecols import ride_event_time
 from fleetstream.operators import telemetry as tel
 from fleetstream.operators.predict import minutes_y, with_model_key
 from fleetstream.operators.rides import cleanse_rides
+from fleetstream.session import delete_tree
 from fleetstream.sources import feeds
 from fleetstream.streaming.runner import drain
 
 
-def run_with_restarts(start, attempts: int = 60, delay_s: float = 10.0):
-    """Run ``start()`` (which runs a query to completion) again after a failure, up to ``attempts`` times."""
-    for i in range(attempts):
+def run_with_restarts(start, restarts: int = 60, delay_s: float = 10.0):
+    """Run ``start()`` (which runs a query to completion) and restart it after a failure, up to ``restarts`` times.
+
+    A query that cannot be analysed fails at once: it would fail the same way every time.
+    """
+    for i in range(restarts + 1):
         try:
             return start()
+        except (AnalysisException, ParseException):
+            raise
         except Exception:
-            if i == attempts - 1:
+            if i == restarts:
                 raise
             time.sleep(delay_s)
 
@@ -87,6 +94,12 @@ def _versions(spark: SparkSession, table: str) -> list[int]:
     return sorted(out)
 
 
+def _drop_old_versions(spark: SparkSession, table: str, earlier: list[int]) -> None:
+    """Delete the versions of a state table that neither a replay nor a reader needs: all but the last below this batch."""
+    for version in earlier[:-1]:
+        delete_tree(spark, f"{table}/version={version}")
+
+
 def upsert_latest(table: str):
     """A ``foreachBatch`` function keeping, per taxi, the newest event seen so far.
 
@@ -103,6 +116,7 @@ def upsert_latest(table: str):
             prev = spark.read.parquet(f"{table}/version={earlier[-1]}")
             merged = merged.unionByName(prev)
         _latest(merged).write.mode("overwrite").parquet(f"{table}/version={batch_id}")
+        _drop_old_versions(spark, table, earlier)
 
     return apply
 
@@ -128,11 +142,11 @@ def long_ride_alerts_stream(rides: DataFrame, timeout: str = "2 hours", delay: s
     """STARTs without an END by start + ``timeout``, emitted once the watermark passes that time.
 
     A watermarked left outer join of STARTs with ENDs; state for a ride is dropped once the
-    watermark passes start + ``timeout``. ENDs up to ``clock_error`` before their START count.
+    watermark passes start + ``timeout``. A START that is sent again counts once. ENDs up to ``clock_error`` before their START count.
     """
     s = rides.filter(F.col("is_start")).select(
         "ride_id", "start_time", "start_lon", "start_lat", "end_lon", "end_lat", "passenger_cnt", "taxi_id", "driver_id",
-    ).withWatermark("start_time", delay)
+    ).withWatermark("start_time", delay).dropDuplicates(["ride_id", "start_time"])
     e = rides.filter(~F.col("is_start")).select(F.col("ride_id").alias("e_ride"), F.col("end_time").alias("e_end")).withWatermark("e_end", delay)
     cond = F.expr(f"ride_id = e_ride AND e_end <= start_time + INTERVAL {timeout} AND e_end >= start_time - INTERVAL {clock_error}")
     j = s.join(e, cond, "leftOuter")
@@ -155,13 +169,22 @@ def predict_batches(out: str, state: str):
     Within the batch a key's events are applied in (event time, START first, ride id) order
     with bounded running sums; batch ``n`` reads the newest state below ``n`` and writes its
     predictions and state version ``n`` with overwrite, so a replayed batch gives the same rows.
+    Each batch also stores which events it brought, so an event sent again is left out however
+    late it comes, and no late event is lost: it is predicted from the model as it is by then.
     """
     from fleetstream.operators.ordered import running_before, time_buckets
     from fleetstream.operators.predict import predict_value
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        ev = batch.persist()
+        event = ["ride_id", "is_start"]
+        first = F.min_by(F.struct(*[c for c in batch.columns if c not in event]), "arrival")
+        fresh = batch.groupBy(*event).agg(first.alias("_e")).select(*event, "_e.*")
+        known = [v for v in _versions(spark, f"{state}-events") if v < batch_id]
+        if known:
+            fresh = fresh.join(spark.read.parquet(*[f"{state}-events/version={v}" for v in known]), event, "left_anti")
+        fresh.select(*event).write.mode("overwrite").parquet(f"{state}-events/version={batch_id}")
+        ev = fresh.persist()
         earlier = [v for v in _versions(spark, state) if v < batch_id]
         prev = (spark.read.parquet(f"{state}/version={earlier[-1]}") if earlier
                 else spark.createDataFrame([], MODEL_STATE))
@@ -188,15 +211,17 @@ def predict_batches(out: str, state: str):
         )
         merged.write.mode("overwrite").parquet(f"{state}/version={batch_id}")
         ev.unpersist()
+        _drop_old_versions(spark, state, earlier)
 
     return apply
 
 
-def prediction_events(rides: DataFrame, delay: str = "1 hour") -> DataFrame:
-    """Cleansed, de-duplicated ride events with their model key, distance and minutes."""
+def prediction_events(rides: DataFrame) -> DataFrame:
+    """Cleansed ride events with their model key, distance and minutes, and when they arrived."""
     ev = cleanse_rides(rides).withColumn("event_time", ride_event_time())
-    ev = ev.withWatermark("event_time", delay).dropDuplicatesWithinWatermark(["ride_id", "is_start"])
-    return with_model_key(ev).withColumn("y", minutes_y()).select("cell", "sector", "ride_id", "is_start", "event_time", "x", "y")
+    arrival = F.col("arrival_time") if "arrival_time" in rides.columns else F.col("event_time")
+    ev = with_model_key(ev).withColumns({"y": minutes_y(), "arrival": arrival})
+    return ev.select("cell", "sector", "ride_id", "is_start", "event_time", "x", "y", "arrival")
 
 
 def run_prediction(rides: DataFrame, out: str, state: str, checkpoint: str, trigger_seconds: int | None = None) -> None:

@@ -37,6 +37,16 @@ def test_ride_lines(spark):
     assert sorted(bad) == [3, 4, 5, 6, 7, 8, 9, 10]
 
 
+def test_line_breaks_inside_a_line_are_not_trimmed(spark):
+    # Made-up lines: one carriage return at the end belongs to the file, anything more is an error.
+    good = "7,START,2025-03-03 02:00:00,1970-01-01 00:00:00,-73.9,40.7,-73.9,40.7,2,7,8"
+    lines = [good, good + "\r", good + "\r\r", good + "\n", good.replace("7,START", "7\n,START"), good.replace(",2,7,8", ",2\r,7,8"), good.replace("02:00:00", "02:00:00\n")]
+    assert [r.line_id for r in feeds.valid(feeds.parse_rides(_lines(spark, lines)), feeds.RIDE_OUT).orderBy("line_id").collect()] == [1, 2]
+    fare = "1,2,3,2025-03-03 01:00:00,CARD,1.25,0,{}"
+    fares = [fare.format(x) for x in ("5", "5\r", "5\r\r", "5\n")]
+    assert [r.line_id for r in feeds.valid(feeds.parse_fares(_lines(spark, fares)), feeds.FARE_OUT).orderBy("line_id").collect()] == [1, 2]
+
+
 def test_fail_on_invalid_stops_the_job(spark):
     parsed = feeds.fail_on_invalid(feeds.parse_rides(_lines(spark, RIDE_LINES)))
     try:
