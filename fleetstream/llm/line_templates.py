@@ -82,7 +82,7 @@ def drop_recurring_lines(
 ) -> DataFrame:
     """``docs`` with boilerplate lines taken out of ``text_col``, plus ``n_lines`` and ``n_dropped``.
 
-    Every row stays, even if all its lines go (its text is then empty). Null texts stay null, with no
+    Every row stays. A document of nothing but such lines keeps them: they are its content. Null texts stay null, with no
     lines; an empty line is never dropped. Repeated rows count as copies. Columns of ``docs`` named
     ``n_lines`` or ``n_dropped`` are replaced. An empty table gives an empty result.
     """
@@ -94,11 +94,11 @@ def drop_recurring_lines(
     held = docs.select(F.struct(*names).alias("doc"), key.alias("row_key")).join(places.hint("shuffle_hash"), "row_key", "left")
     text = F.col("doc")[text_col]
     lines = F.split(text, "\n")
-    left = F.when(F.col("dropped").isNull(), text).otherwise(
-        F.array_join(F.filter(lines, lambda line, place: ~F.array_contains("dropped", place)), "\n")
-    )
+    rest = F.array_join(F.filter(lines, lambda line, place: ~F.array_contains("dropped", place)), "\n")
+    cleaned = F.col("dropped").isNotNull() & rest.rlike(r"\S")
+    left = F.when(cleaned, rest).otherwise(text)
     columns = [left.alias(c) if c == text_col else F.col("doc")[c].alias(c) for c in names]
     return held.select(
         *columns, F.when(text.isNull(), 0).otherwise(F.size(lines)).alias("n_lines"),
-        F.coalesce(F.size("dropped"), F.lit(0)).alias("n_dropped"),
+        F.when(cleaned, F.size("dropped")).otherwise(0).alias("n_dropped"),
     )
