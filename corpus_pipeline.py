@@ -23,10 +23,9 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take recurring lines out of the texts. Documents stay, unless nothing but such lines was in them."""
+    """Take recurring lines out of the texts; every document stays."""
     cleaned = line_templates.drop_recurring_lines(docs, Scratch(spark, "pipeline-lines"))
-    kept = cleaned.filter((F.col("n_dropped") == 0) | (F.trim("text") != ""))
-    return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
