@@ -181,12 +181,12 @@ def _regions(sets: DataFrame, scratch: Scratch, percent: int) -> DataFrame:
 
 
 def _classes(sets: DataFrame, scratch: Scratch, percent: int) -> DataFrame:
-    """The class (``node``, ``root``) of every set that shares a region with another."""
+    """The class (``node``, ``root``) of every set."""
     gap = 1 - percent / 100 + 1e-9
     regions = scratch.store(
         _regions(sets, scratch, percent).withColumns({"class": F.col("node"), "far": F.lit(None).cast("double")}), "regions-0"
     )
-    classes = scratch.store(regions.select("node", F.col("node").alias("root")).distinct(), "roots-0")
+    classes = sets.select("node", F.col("node").alias("root"))
     for step, pivots in enumerate(chain(PIVOTS, repeat(PIVOTS[-1])), start=1):
         if regions.isEmpty():
             return classes
