@@ -271,12 +271,14 @@ __all__ = [
 # The whole fleet job ------------------------------------------------------------------------------
 
 def fleet_monitor(spark: SparkSession, rides: DataFrame, fares: DataFrame, requests: DataFrame, out: str,
-                  delay: str = "60 seconds", max_files_per_trigger: int | None = None) -> dict[str, str]:
+                  delay: str = "60 seconds", max_files_per_trigger: int | None = None, max_ride: str = "6 hours") -> dict[str, str]:
     """Run the fleet job on streams: enrich rides with fares once into a Parquet table, then
     feed hourly and three-hourly income, passenger load and standing status requests from it.
 
     Each output is its own query with its own checkpoint under ``out``; the enriched table is
-    written once and read back as a stream by the three consumers. Returns the output folders.
+    written once and read back as a stream by the three consumers. Enriched events come in the
+    order of their fares, so they can be up to ``max_ride`` apart from event-time order, and the
+    windows stay open that much longer. Returns the output folders.
     """
     from fleetstream.operators import fleet as fl
     from fleetstream.operators import requests as req
@@ -284,13 +286,13 @@ def fleet_monitor(spark: SparkSession, rides: DataFrame, fares: DataFrame, reque
 
     paths = {n: os.path.join(out, n) for n in ("enriched", "driver_income", "fleet_income", "passenger_load", "status")}
     ck = os.path.join(out, "_checkpoints")
-    enriched = enrich_stream(rides, fares, delay=delay)
+    enriched = enrich_stream(rides, fares, max_ride, delay)
     drain(enriched, paths["enriched"], os.path.join(ck, "enriched"))
     def stored(time_col: str) -> DataFrame:
         reader = spark.readStream.schema(enriched.schema)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        return reader.parquet(paths["enriched"]).withWatermark(time_col, delay)
+        return reader.parquet(paths["enriched"]).withWatermark(time_col, f"{max_ride} {delay}")
 
     drain(fl.driver_income(stored("end_time")), paths["driver_income"], os.path.join(ck, "driver_income"))
     drain(fl.fleet_income(fl.hourly_income_cents(stored("end_time"))), paths["fleet_income"], os.path.join(ck, "fleet_income"))

@@ -127,17 +127,21 @@ def popular_places_stream(rides: DataFrame, delay: str = "60 seconds", threshold
 
 
 def enrich_stream(rides: DataFrame, fares: DataFrame, max_ride: str = "6 hours", delay: str = "60 seconds") -> DataFrame:
-    """Ride events joined to fares of the same driver and ride on streams.
+    """Ride events joined to the latest fare of the same driver and ride on streams.
 
     The join is bounded by ``max_ride`` (an event joins a fare within that time after it), so
-    Spark drops join state once the watermark passes it.
+    Spark drops join state once the watermark passes it. A fare is joined once the watermark
+    reaches it; corrections that arrived by then replace it, later ones are left out.
     """
     from fleetstream.operators.joins import ENRICHED_COLUMNS
 
     ev = (rides.withColumn("event_time", ride_event_time()).withWatermark("event_time", delay)
           .dropDuplicatesWithinWatermark(["ride_id", "is_start"]))
-    f = fares.select(F.col("driver_id").alias("f_driver"), F.col("ride_id").alias("f_ride"), F.col("start_time").alias("f_time"),
-                     "payment_type", "tip", "tolls", "total_fare").withWatermark("f_time", delay)
+    # A corrected fare keeps the start time of the one it replaces.
+    latest = F.max_by(F.struct("payment_type", "tip", "tolls", "total_fare"), "arrival_time")
+    f = (fares.withWatermark("start_time", delay)
+         .groupBy(F.col("driver_id").alias("f_driver"), F.col("ride_id").alias("f_ride"), F.col("start_time").alias("f_time"))
+         .agg(latest.alias("_f")).select("f_driver", "f_ride", "f_time", "_f.*"))
     cond = F.expr(f"driver_id = f_driver AND ride_id = f_ride AND event_time >= f_time AND event_time <= f_time + INTERVAL {max_ride}")
     return ev.join(f, cond).select(*ENRICHED_COLUMNS)
 

@@ -116,14 +116,27 @@ def test_popular_places_stream_equals_batch_without_late_rows(spark):
     assert spark_rows(got.filter(F.col("window_end") < T0 + dt.timedelta(days=5)), cols) == spark_rows(want, cols)
 
 
-def test_enrich_stream_equals_batch_on_single_fares(spark):
+def _with_far_future(spark, rides, fares):
+    """The tables, then far-future rides with fares that move the watermarks past all before them."""
+    batches = [(rides, fares)]
+    for k, year in enumerate((2030, 2031, 2032)):
+        far, rid = T0.replace(year=year), 10**9 + k
+        batches.append((
+            spark.createDataFrame([(rid, True, far, dt.datetime(1970, 1, 1), -73.99, 40.75, -73.99, 40.75, 1, 1, rid, far),
+                                   (rid, False, far, far, -73.99, 40.75, -73.99, 40.75, 1, 1, rid, far)], rides.schema),
+            spark.createDataFrame([(rid, 1, rid, far, "CARD", 0.0, 0.0, 0.0, far)], fares.schema)))
+    return batches
+
+
+def test_enrich_stream_equals_batch_with_corrected_fares(spark):
     base = data_dir()
     rides = spark.read.parquet(f"{base}/taxi_rides.parquet")
-    fares = spark.read.parquet(f"{base}/taxi_fares.parquet").dropDuplicates(["ride_id"])
-    got = _run(spark, stateful.enrich_stream(_stream_of(spark, [rides], rides.schema), _stream_of(spark, [fares], fares.schema)))
+    fares = spark.read.parquet(f"{base}/taxi_fares.parquet")
+    r_batches, f_batches = zip(*_with_far_future(spark, rides, fares))
+    got = _run(spark, stateful.enrich_stream(_stream_of(spark, r_batches, rides.schema), _stream_of(spark, f_batches, fares.schema)))
     want = joins.enrich_driver_rides(rides, fares)
     cols = ["driver_id", "ride_id", "is_start", "event_time", "total_fare"]
-    assert spark_rows(got, cols) == spark_rows(want, cols)
+    assert spark_rows(got.filter(F.col("event_time") < T0.replace(year=2029)), cols) == spark_rows(want, cols)
 
 
 def test_car_sort_stream_orders_and_routes_late_rows(spark):
@@ -181,25 +194,18 @@ def test_latest_responses_stream_equals_batch(spark):
 
 
 def test_fleet_monitor_stream(spark):
-    """Three runs on a growing input, as a continuous job would see it: the tables, then two
-    far-future rides that move the watermarks so the last windows close."""
+    """Four runs on a growing input, as a continuous job would see it: the tables, then
+    far-future rides that move the watermarks so the last windows close: one run later than the fares come out."""
     from fleetstream.operators import fleet as fl
     from fleetstream.operators import requests as req
     from fleetstream.streaming.jobs import fleet_monitor
 
     base = data_dir()
     rides = spark.read.parquet(f"{base}/taxi_rides.parquet")
-    fares = spark.read.parquet(f"{base}/taxi_fares.parquet").dropDuplicates(["ride_id"])
+    fares = spark.read.parquet(f"{base}/taxi_fares.parquet")
     requests = spark.read.parquet(f"{base}/dispatch_requests.parquet")
     r_src, f_src, out = tempfile.mkdtemp(prefix="r-"), tempfile.mkdtemp(prefix="f-"), tempfile.mkdtemp(prefix="fleet-")
-    batches = [(rides, fares)]
-    for k, year in enumerate((2030, 2031)):
-        far, rid = T0.replace(year=year), 10**9 + k
-        batches.append((
-            spark.createDataFrame([(rid, True, far, dt.datetime(1970, 1, 1), -73.99, 40.75, -73.99, 40.75, 1, 1, rid, far),
-                                   (rid, False, far, far, -73.99, 40.75, -73.99, 40.75, 1, 1, rid, far)], rides.schema),
-            spark.createDataFrame([(rid, 1, rid, far, "CARD", 0.0, 0.0, 0.0, far)], fares.schema)))
-    for i, (r, f) in enumerate(batches):
+    for i, (r, f) in enumerate(_with_far_future(spark, rides, fares)):
         r.write.parquet(os.path.join(r_src, f"p{i}"))
         f.write.parquet(os.path.join(f_src, f"p{i}"))
         rs = spark.readStream.schema(rides.schema).parquet(os.path.join(r_src, "*"))
