@@ -33,7 +33,7 @@ def test_functions_registered(spark):
     assert abs(r.p.lon - (-73.9779)) < 1e-4 and abs(r.p.lat - 40.761875) < 1e-6
 
 
-def test_popular_places_from_topic_runs(spark):
+def test_popular_places_from_topic_with_a_low_threshold(spark):
     base = data_dir()
-    df = catalog.popular_places_from_topic(spark, base, threshold=2)
-    assert df.count() >= 0
+    sql = catalog.POPULAR_PLACES_FROM_TOPIC_SQL.replace("cnt >= 20", "cnt >= 2")
+    assert_same(catalog.popular_places_from_topic(spark, base, threshold=2), base, sql)
