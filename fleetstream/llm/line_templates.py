@@ -6,8 +6,10 @@ only if enough documents have it there; all others become variable. Lines whose
 across documents are dropped.
 
 Copies of a document also share their lines, and those are content. So a template must recur in
-documents that are otherwise different: each occurrence is counted once per *companion*, the two
-lines with the smallest hashes among the document's other lines, which copies have in common.
+documents that are otherwise different, and a group of copies counts as one document: each member
+counts as one over the number of copies. That number is read off the document's rarest lines, since
+lines of its own are as frequent as its copies, however many shared lines stand beside them. Copies
+may be edited, so a line is as frequent as the most frequent of a few runs of its words.
 """
 
 from __future__ import annotations
@@ -22,9 +24,14 @@ VARIABLE = "<*>"
 # A line must have so many words, and so large a part of them fixed, to be boilerplate.
 MIN_WORDS = 4
 MIN_FIXED = 0.6
-# It must recur in so many different documents, and in copies of one document less than in others.
+# It must recur in so many different documents.
 MIN_DOCS = 10
-MIN_DIFFERENT = 0.5
+# A document's rarest lines, up to this part of its words, tell how many copies it has.
+OWN_PART = 0.1
+# Words in each of the runs by which an edited line is known again.
+RUN = 5
+# Parts of documents are added up as doubles.
+ROUNDING = 1e-6
 # Recurring leaves are sent to all tasks only up to this number (8 bytes each); beyond it the lines are shuffled.
 BROADCAST_LEAVES = 1_000_000
 
@@ -34,47 +41,64 @@ def _masked(word: Column) -> Column:
 
 
 def _lines(texts: DataFrame) -> DataFrame:
-    """Rows (row_key, place, words, leaf, companion) of all lines that are long enough."""
-    split = texts.select("row_key", F.split("text", "\n").alias("lines"))
-    low = F.slice(F.sort_array(F.array_distinct(F.transform("lines", lambda x: F.xxhash64(x)))), 1, 3)
-    each = split.select("row_key", low.alias("low"), F.posexplode("lines").alias("place", "line"))
-    own = F.xxhash64("line")
-    words = each.select(
-        "row_key", "place", F.split(F.trim("line"), r"\s+").alias("words"),
-        F.xxhash64(F.slice(F.array_remove("low", own), 1, 2)).alias("companion"),
-    ).filter(F.size("words") >= MIN_WORDS)
+    """Rows (row_key, place, n_words, line, leaf, runs) of all lines; ``line`` and ``leaf`` are null for short ones."""
+    each = texts.select("row_key", F.posexplode(F.split("text", "\n")).alias("place", "line")).filter(F.col("line") != "")
+    words = each.select("row_key", "place", F.trim("line").alias("line"), F.split(F.trim("line"), r"\s+").alias("words"))
+    size = F.size("words")
     leading = [_masked(F.get("words", F.lit(i))) for i in range(LEADING_WORDS)]
-    return words.withColumn("leaf", F.xxhash64(F.size("words"), *leading))
+    # Two runs from either end: a word put in or left out moves only those behind it.
+    starts = [F.lit(1), F.lit(1 + RUN), size - RUN + 1, size - 2 * RUN + 1]
+    last = F.greatest(F.lit(1), size - RUN + 1)
+    runs = [F.xxhash64(F.slice("words", F.greatest(F.lit(1), F.least(start, last)), RUN)) for start in starts]
+    long = size >= MIN_WORDS
+    return words.select(
+        "row_key", "place", size.alias("n_words"), F.when(long, F.col("line")).alias("line"),
+        F.when(long, F.xxhash64(size, *leading)).alias("leaf"), F.array_distinct(F.array(*runs)).alias("runs"),
+    )
+
+
+def _copies(lines: DataFrame) -> DataFrame:
+    """Rows (row_key, copies): how many documents, itself included, are copies of each document."""
+    runs = lines.select("row_key", "place", "n_words", F.explode("runs").alias("run"))
+    shared = runs.groupBy("run").agg(F.count_distinct("row_key").alias("docs")).filter("docs > 1")
+    met = runs.join(shared.hint("shuffle_hash"), "run", "left").select("row_key", "place", "n_words", F.coalesce("docs", F.lit(1)).alias("docs"))
+    each = met.groupBy("row_key", "place").agg(F.max("docs").alias("docs"), F.first("n_words").alias("n_words"))
+    held = each.groupBy("row_key").agg(
+        F.sum("n_words").alias("total"), F.sort_array(F.collect_list(F.struct("docs", "n_words"))).alias("lines")
+    )
+    start = F.struct(F.lit(0).cast("long").alias("words"), F.lit(1).cast("long").alias("copies"))
+    enough = lambda seen: seen["words"] >= OWN_PART * F.col("total")
+    rarest = F.aggregate("lines", start, lambda seen, line: F.when(enough(seen), seen).otherwise(
+        F.struct((seen["words"] + line["n_words"]).alias("words"), line["docs"].alias("copies"))
+    ))
+    return held.select("row_key", rarest["copies"].alias("copies"))
 
 
 def recurring_lines(texts: DataFrame, scratch: Scratch, min_docs: int = MIN_DOCS) -> DataFrame:
     """Rows (row_key, place) of the lines of ``texts`` whose template recurs across documents."""
-    lines = _lines(texts)
-    leaves = lines.groupBy("leaf").agg(F.count("*").alias("n")).filter(F.col("n") >= min_docs).select("leaf")
+    lines = scratch.store(_lines(texts), "all-lines")
+    leaves = lines.filter("leaf is not null").groupBy("leaf").agg(F.count("*").alias("n")).filter(F.col("n") >= min_docs).select("leaf")
     leaves = scratch.store(leaves, "leaves")
     small = leaves.count() <= BROADCAST_LEAVES
     met = lines.join(F.broadcast(leaves) if small else leaves.hint("shuffle_hash"), "leaf").select(
-        "row_key", "place", "leaf", "companion", F.transform("words", _masked).alias("words")
-    )
-    met = scratch.store(met.withColumn("line", F.xxhash64("words")), "lines")
-    # One row per distinct line: how many documents have it, and how many different companions.
-    by_companion = met.groupBy("leaf", "line", "companion").agg(F.count("*").alias("docs"), F.first("words").alias("words"))
-    distinct = scratch.store(
-        by_companion.groupBy("leaf", "line").agg(F.sum("docs").alias("docs"), F.count("*").alias("different"), F.first("words").alias("words")),
-        "distinct",
+        "row_key", "place", "leaf", F.transform(F.split("line", r"\s+"), _masked).alias("words")
     )
+    met = met.withColumn("line", F.xxhash64("words")).join(_copies(lines).hint("shuffle_hash"), "row_key")
+    met = scratch.store(met.withColumn("part", 1 / F.col("copies")).drop("copies"), "lines")
+    # One row per distinct line, with the number of different documents that have it.
+    distinct = scratch.store(met.groupBy("leaf", "line").agg(F.sum("part").alias("different"), F.first("words").alias("words")), "distinct")
+    enough = F.col("different") >= min_docs - ROUNDING
     words = distinct.select("leaf", "line", "different", F.posexplode("words").alias("at", "word"))
-    fixed = words.groupBy("leaf", "at", "word").agg(F.sum("different").alias("n")).filter(F.col("n") >= min_docs).drop("n")
+    fixed = words.groupBy("leaf", "at", "word").agg(F.sum("different").alias("different")).filter(enough).drop("different")
     kept = words.join(fixed.filter(F.col("word") != VARIABLE), ["leaf", "at", "word"])
     templates = kept.groupBy("leaf", "line").agg(F.sort_array(F.collect_list(F.struct("at", "word"))).alias("fixed"))
     known = distinct.join(templates, ["leaf", "line"]).filter(F.size("fixed") >= MIN_FIXED * F.size("words"))
-    template = known.withColumn("template", F.xxhash64("leaf", "fixed")).select("line", "leaf", "docs", "different", "template")
-    recurring = (
-        template.groupBy("template").agg(F.sum("docs").alias("docs"), F.sum("different").alias("different"))
-        .filter((F.col("different") >= min_docs) & (F.col("different") >= MIN_DIFFERENT * F.col("docs")))
-    )
-    dropped = template.join(recurring.select("template"), "template").select("leaf", "line")
-    return met.select("leaf", "line", "row_key", "place").join(dropped, ["leaf", "line"]).select("row_key", "place")
+    template = known.select("leaf", "line", F.xxhash64("leaf", "fixed").alias("template"))
+    found = scratch.store(met.select("leaf", "line", "row_key", "place", "part").join(template, ["leaf", "line"]).drop("leaf", "line"), "found")
+    # A document with many lines of one template still is one document.
+    once = found.groupBy("template", "row_key").agg(F.first("part").alias("part"))
+    recurring = once.groupBy("template").agg(F.sum("part").alias("different")).filter(enough).select("template")
+    return found.join(recurring, "template").select("row_key", "place")
 
 
 def drop_recurring_lines(

@@ -157,6 +157,32 @@ def test_boilerplate_goes_and_content_of_copies_stays(spark):
     assert line_templates.drop_recurring_lines(empty(spark), Scratch(spark, "t")).count() == 0
 
 
+def texts_without_boilerplate(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = line_templates.drop_recurring_lines(docs, Scratch(spark, "t")).collect()
+    return [r["text"] for r in sorted(found, key=lambda r: r["doc_id"])]
+
+
+def test_boilerplate_goes_from_a_much_copied_document_and_all_others(spark):
+    rng = random.Random(10)
+    shared = "all rights to this page are reserved"
+    own = [f"{prose(rng, 12)}\n{prose(rng, 12)}" for _ in range(15)]
+    own += [own[0]] * 60
+    assert texts_without_boilerplate(spark, [f"{text}\n{shared}" for text in own]) == own
+
+
+def test_lines_of_edited_copies_are_content(spark):
+    rng = random.Random(11)
+    lines = [prose(rng, 30).split() for _ in range(8)]
+    texts = []
+    for _ in range(60):
+        copy = [list(line) for line in lines]
+        for line in rng.sample(copy, 5):
+            line[rng.randrange(30)] = "changed"
+        texts.append("\n".join(" ".join(line) for line in copy))
+    assert texts_without_boilerplate(spark, texts) == texts
+
+
 def test_benchmark_items_are_found_in_place(spark):
     rng = random.Random(4)
     items = [(i, prose(rng, 30)) for i in range(6)] + [(8, "too short"), (9, None)]
