@@ -183,6 +183,13 @@ def test_lines_of_edited_copies_are_content(spark):
     assert texts_without_boilerplate(spark, texts) == texts
 
 
+def test_pages_of_mostly_boilerplate_lose_it(spark):
+    rng = random.Random(12)
+    shared = [prose(rng, 8) for _ in range(20)]
+    own = ["\n".join(prose(rng, 8) for _ in range(5)) for _ in range(15)]
+    assert texts_without_boilerplate(spark, ["\n".join([*shared[:10], text, *shared[10:]]) for text in own]) == own
+
+
 def test_benchmark_items_are_found_in_place(spark):
     rng = random.Random(4)
     items = [(i, prose(rng, 30)) for i in range(6)] + [(8, "too short"), (9, None)]
