@@ -51,9 +51,15 @@ def _block(fingerprint: Column, block: Column) -> Column:
     return F.call_function("shiftright", fingerprint, block * BLOCK_BITS).bitwiseAND(F.lit((1 << BLOCK_BITS) - 1).cast("long"))
 
 
-def _items(benchmark: DataFrame, item_col: str, text_col: str) -> DataFrame:
-    words = benchmark.filter(F.col(text_col).isNotNull()).select(F.col(item_col).alias("item"), _words(F.col(text_col)).alias("words"))
-    return words.select("item", F.size("words").alias("n_words"), _shingles(F.col("words")).alias("shingles")).filter(F.size("shingles") > 0)
+def _texts(benchmark: DataFrame, item_col: str, text_col: str) -> DataFrame:
+    """Rows (item, item_id, words): ``item`` is a key of the text, the same for all rows that have it."""
+    words = benchmark.filter(F.col(text_col).isNotNull()).select(F.col(item_col).alias("item_id"), _words(F.col(text_col)).alias("words"))
+    return words.select(F.xxhash64("words").alias("item"), "item_id", "words")
+
+
+def _items(texts: DataFrame) -> DataFrame:
+    each = texts.dropDuplicates(["item"])
+    return each.select("item", F.size("words").alias("n_words"), _shingles(F.col("words")).alias("shingles")).filter(F.size("shingles") > 0)
 
 
 def find_benchmark_items(
@@ -62,12 +68,15 @@ def find_benchmark_items(
 ) -> DataFrame:
     """One row per document and item found in it: ``id_col``, ``item_col``, ``place`` and ``similarity``.
 
-    ``place`` is the word (from 0) where the most similar window starts. A shingle that several items
-    share weighs less, one over their number. Null texts and documents of fewer than five words hold
+    ``place`` is the word (from 0) where the most similar window starts. ``similarity`` is the larger of
+    two: the Jaccard similarity of the shingles, which other items cannot lower, and the same with
+    weights, where a shingle that several item texts share weighs one over their number and a shingle
+    foreign to the item as much as the item's mean. Null texts and documents of fewer than five words hold
     no item; items of fewer than five words are not searched for. Repeated rows of a document give
     one row, and rows without an id are reported under a null id.
     """
-    items = scratch.store(_items(benchmark, item_col, item_text_col), "items")
+    texts = scratch.store(_texts(benchmark, item_col, item_text_col), "item-texts")
+    items = scratch.store(_items(texts), "items")
     weights = items.select(F.explode(F.array_distinct("shingles")).alias("shingle")).groupBy("shingle").agg((1 / F.count("*")).alias("weight"))
     known = scratch.store(
         items.select("item", "n_words", F.posexplode("shingles").alias("offset", "shingle")).join(weights, "shingle"), "item-shingles"
@@ -92,11 +101,14 @@ def find_benchmark_items(
     shared = F.filter("weighted", lambda s: F.array_contains("shingles", s["shingle"]))
     total = lambda s: F.aggregate(s, F.lit(0.0), lambda n, x: n + x["weight"])
     foreign = F.size(F.array_distinct("shingles")) - F.size(shared)
-    measured = pairs.join(held, "item").withColumn("similarity", total(shared) / (total(F.col("weighted")) + foreign))
-    best = measured.filter(F.col("similarity") >= similarity).groupBy("id", "item").agg(
+    whole = total(F.col("weighted"))
+    plain = F.size(shared) / (F.size("weighted") + foreign)
+    weighted = total(shared) / (whole + foreign * whole / F.size("weighted"))
+    measured = pairs.join(held, "item").withColumn("similarity", F.greatest(plain, weighted)).filter(F.col("similarity") >= similarity)
+    best = measured.join(texts.select("item", "item_id").distinct(), "item").groupBy("id", "item_id").agg(
         F.max(F.struct("similarity", (-F.col("place")).alias("less"))).alias("best")
     )
-    return best.select(F.col("id").alias(id_col), F.col("item").alias(item_col), (-F.col("best.less")).alias("place"), "best.similarity")
+    return best.select(F.col("id").alias(id_col), F.col("item_id").alias(item_col), (-F.col("best.less")).alias("place"), "best.similarity")
 
 
 def _within_radius(windows: DataFrame, items: DataFrame) -> DataFrame:

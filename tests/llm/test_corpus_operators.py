@@ -209,6 +209,21 @@ def test_benchmark_items_are_found_in_place(spark):
     assert {(r["doc_id"], r["item_id"]) for r in looser} == {(0, 0), (1, 1), (2, 2)}
 
 
+def test_other_benchmark_rows_do_not_hide_a_near_copy(spark):
+    rng = random.Random(14)
+    item = prose(rng, 60).split()
+    near, other = list(item), list(item)
+    near[2], other[57] = "changed", "different"
+    docs = spark.createDataFrame([(1, " ".join(near)), (2, prose(rng, 60))], "doc_id long, text string")
+    once = [(0, " ".join(item))]
+    for rows in (once, once * 4, [(i, once[0][1]) for i in range(4)], once + [(9, " ".join(other[10:] + [str(i)])) for i in range(5)]):
+        bench = spark.createDataFrame(rows, "item_id long, text string")
+        found = decontamination.find_benchmark_items(docs, bench, Scratch(spark, "t")).collect()
+        # The changed word touches 3 of 56 shingles.
+        assert {r["item_id"]: r["similarity"] >= 53 / 59 - 1e-9 for r in found if r["item_id"] != 9} == {i: True for i, _ in rows if i != 9}
+        assert {r["doc_id"] for r in found} == {1}
+
+
 def test_chat_log_is_folded_and_read_back(spark):
     tricky = "<|role:user|>&lt;|<|end|>|>&amp;"
     events = [
