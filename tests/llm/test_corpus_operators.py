@@ -224,6 +224,15 @@ def test_other_benchmark_rows_do_not_hide_a_near_copy(spark):
         assert {r["doc_id"] for r in found} == {1}
 
 
+def test_benchmark_texts_that_share_an_id_or_have_none_are_found(spark):
+    rng = random.Random(15)
+    items = [(1, prose(rng, 30)), (1, prose(rng, 30)), (None, prose(rng, 30))]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(items)], "doc_id long, text string")
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    found = decontamination.find_benchmark_items(docs, bench, Scratch(spark, "t")).collect()
+    assert {(r["doc_id"], r["item_id"], r["similarity"]) for r in found} == {(0, 1, 1.0), (1, 1, 1.0), (2, None, 1.0)}
+
+
 def test_chat_log_is_folded_and_read_back(spark):
     tricky = "<|role:user|>&lt;|<|end|>|>&amp;"
     events = [
