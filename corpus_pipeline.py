@@ -29,10 +29,13 @@ def without_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, that with the smallest id, of each class of near-duplicates."""
-    classes = jaccard_join.near_duplicate_classes(docs)
-    others = classes.filter("doc_id != component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row, that with the smallest id, of each class of near-duplicates; ids may be repeated or null."""
+    # Stored, since the row numbers would differ if they were made again.
+    rows = Scratch(spark, "pipeline-rows").store(docs.withColumn("row_number", F.monotonically_increasing_id()), "rows")
+    classes = jaccard_join.near_duplicate_classes(rows, id_col="row_number").select("row_number", "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_number")).alias("first")
+    kept = rows.select("row_number", "doc_id").join(classes, "row_number").groupBy("component_id").agg(first)
+    return rows.join(kept.select("first.row_number"), "row_number", "left_semi").select(*docs.columns)
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

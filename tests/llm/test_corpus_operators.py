@@ -13,6 +13,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from fleetstream.llm import (
     chat, decontamination, jaccard_join, language_id, line_templates, packing, quality, repeated_spans, sharding,
 )
@@ -76,6 +77,13 @@ def test_near_duplicates_of_empty_table_and_null_ids(spark):
     assert sorted(map(str, jaccard_join.near_duplicate_classes(twice).select("component_id").toPandas()["component_id"])) == ["7.0", "7.0", "nan", "nan"]
 
 
+def test_one_row_of_each_class_stays_in_the_corpus(spark):
+    rows = [(3, "one two"), (3, "one two"), (5, "one two"), (None, "one two"), (None, "three"), (None, "three"), (3, "four"), (6, None), (7, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.without_near_duplicates(spark, docs, "").collect()
+    assert Counter(map(tuple, left)) == Counter([(3, "one two"), (None, "three"), (3, "four"), (6, None), (7, None)])
+
+
 def test_repeated_spans_match_all_windows(spark, rows, docs):
     texts = {r[0]: (r[1] or "").encode() for r in rows}
     windows = Counter(t[i : i + 400] for t in texts.values() for i in range(len(t) - 399))
