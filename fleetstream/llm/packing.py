@@ -13,10 +13,8 @@ from __future__ import annotations
 
 import os
 import zlib
-from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -26,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetstream.llm.shingles import blocks, text_bytes
+from fleetstream.llm.tokens import word_tokenizer
 from fleetstream.session import Scratch
 
 LENGTH = 2048
@@ -36,58 +35,21 @@ ISLANDS = 2
 EPOCHS = 2
 POPULATION = 4
 GENERATIONS = 6
-# Token ids of so many distinct words are remembered by each Python worker.
-WORD_CACHE = 1_000_000
 
 PIECE_SCHEMA = "piece int, start long, length long, ids_crc32 long"
 
 
-class _WordTokenizer:
-    """Token ids of texts from a tokenizer that ignores case and never joins tokens across white space."""
-
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[bytes, np.ndarray] = {}
-
-    def encode(self, texts: list[bytes]) -> Iterator[np.ndarray]:
-        """The ids of each text and the separator; words not met before are encoded together."""
-        split = [text.lower().split() for text in texts]
-        words = set().union(*split)
-        missing = words.difference(self.known)
-        if missing:
-            if len(self.known) + len(missing) > WORD_CACHE:
-                self.known.clear()
-                missing = words
-            # A full stop or comma after a letter is a token of its own, so the word before it is encoded once.
-            stems = {w: w[:-1] for w in missing if w[-1] in b".," and w[:-1].decode()[-1:].isalpha()}
-            new = [w for w in {b".", b",", *(stems.get(w, w) for w in missing)} if w not in self.known]
-            encoded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            self.known.update((w, array("I", e.ids).tobytes()) for w, e in zip(new, encoded))
-            self.known.update((w, self.known[stem] + self.known[w[-1:]]) for w, stem in stems.items())
-        end = np.uint32(SEPARATOR).tobytes()
-        for own in split:
-            yield np.frombuffer(b"".join(map(self.known.__getitem__, own)) + end, dtype=np.uint32)
-
-
-@lru_cache(maxsize=1)
-def _word_tokenizer(path: str) -> _WordTokenizer:
-    """One for each Python worker, so a task finds the words that earlier tasks encoded."""
-    return _WordTokenizer(path)
-
-
 def _cut(tokenizer_path: str, length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = _word_tokenizer(tokenizer_path)
+        tokenizer = word_tokenizer(tokenizer_path)
         for batch in batches:
             data, offsets = text_bytes(batch.column(1))
             rows, pieces, starts, lengths, sums = [], [], [], [], []
             texts = (
                 [data[offsets[row] : offsets[row + 1]].tobytes() for row in range(low, high)] for low, high in blocks(offsets)
             )
-            for row, ids in enumerate(chain.from_iterable(map(tokenizer.encode, texts))):
+            for row, ids in enumerate(chain.from_iterable(tokenizer.encode(block, SEPARATOR) for block in texts)):
                 for piece, start in enumerate(range(0, len(ids), length)):
                     part = ids[start : start + length]
                     rows.append(row)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetstream.llm import decontamination, digest_index, jaccard_join, language_id, line_templates, packing, quality, repeated_spans, sharding
+from fleetstream.llm import decontamination, digest_index, jaccard_join, language_id, line_templates, mixture, packing, quality, repeated_spans, sharding
 from fleetstream.session import Scratch, scratch_table
 from fleetstream.sources.tables import read_table
 
@@ -58,6 +58,13 @@ def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
     return packing.pack_documents(read_table(spark, base, "documents"), tokenizer, Scratch(spark, "packing"))
 
 
+def mixed_sequences(spark: SparkSession, base: str) -> DataFrame:
+    """The documents' tokens packed into sequences of 4096 that hold every source in its share of the corpus."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    packed = mixture.mix_documents(read_table(spark, base, "documents"), tokenizer, Scratch(spark, "mixture"))
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
 def boilerplate_lines(spark: SparkSession, base: str) -> DataFrame:
     """Every document's text without the lines whose template recurs across documents."""
     docs = read_table(spark, base, "documents").select("doc_id", "text")
