@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator, Mapping
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,16 +43,34 @@ def _encode(tokenizer_path: str, separator: int):
             data, offsets = text_bytes(batch.column(2))
             for low, high in blocks(offsets):
                 texts = [data[offsets[row] : offsets[row + 1]].tobytes() for row in range(low, high)]
-                ids = [own.tobytes() for own in tokenizer.encode(texts, separator)]
+                found = list(tokenizer.encode(texts, separator))
+                # Ids below 65,536 are stored in two bytes each, which halves what is written and shuffled.
+                ids = [(own if own.max() >> 16 else own.astype(np.uint16)).tobytes() for own in found]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(low, high - low), batch.column(1).slice(low, high - low),
-                     pa.array([len(own) // 4 for own in ids], pa.int64()), pa.array(ids, pa.binary())],
+                     pa.array([len(own) for own in found], pa.int64()), pa.array(ids, pa.binary())],
                     ["id", "source", "n", "ids"],
                 )
 
     return run
 
 
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Deal each document's ids to its pieces, which follow each other from its first id to its last."""
+    for batch in batches:
+        counts, ids, pieces = (batch.column(k) for k in (2, 3, 4))
+        wide = [np.frombuffer(own, dtype=f"<u{len(own) // n}").astype("<u4") for n, own in zip(counts.to_pylist(), ids.to_pylist())]
+        own = pa.array(np.repeat(np.arange(batch.num_rows), pieces.value_lengths().to_numpy()))
+        start, length, sequence, offset = pieces.flatten().flatten()
+        ends = np.concatenate(([0], np.cumsum(length.to_numpy()) * 4))
+        data = pa.py_buffer(np.concatenate(wide) if wide else b"")
+        cut = pa.Array.from_buffers(pa.large_binary(), len(length), [None, pa.py_buffer(ends.astype(np.int64)), data]).cast(pa.binary())
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0).take(own), batch.column(1).take(own), start, length, cut, counts.take(own), sequence, offset],
+            ["id", "source", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"],
+        )
+
+
 def _queues(lengths: DataFrame, length: int, shares: Mapping[str, float]) -> DataFrame:
     """The queue of every source and what it earns in a round. Sources that do not fill one sequence share a queue."""
     sources = lengths.groupBy("source").agg(F.sum("n").alias("n"))
@@ -120,7 +139,8 @@ def mix_documents(
     )
     lengths = tokens.select("row", "n", F.coalesce(F.col("source").cast("string"), F.lit("")).alias("source"))
     total = lengths.agg(F.sum("n").alias("tokens"), F.count("*").alias("rows")).first()
-    served = _serve(lengths.join(_queues(lengths, length, shares or {}), "source"), total["rows"], grain)
+    queued = lengths.join(_queues(lengths, length, shares or {}), "source").select("row", "n", "queue", "earned")
+    served = scratch.store(_serve(queued, total["rows"], grain), "served")
     order = [F.col("round"), F.col("queue"), F.col("before")]
     placed = running_before(
         served, [], order, F.shiftright("round", 6), F.shiftright("round", 18), {"at": ("sum", F.col("end") - F.col("start"))}
@@ -140,12 +160,7 @@ def mix_documents(
     joined = cut.groupBy("row", "sequence_id", (F.col("offset") - F.col("start")).alias("shift")).agg(F.min("start").alias("start"), F.sum("length").alias("length"))
     piece = F.struct("start", "length", "sequence_id", (F.col("start") + F.col("shift")).alias("offset"))
     pieces = joined.groupBy("row").agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
-    ids = F.transform("pieces", lambda p: F.struct(
-        p["start"].alias("start"), p["length"].alias("length"),
-        F.substring(F.col("ids"), (p["start"] * 4 + 1).cast("int"), (p["length"] * 4).cast("int")).alias("ids"),
-        p["sequence_id"].alias("sequence_id"), p["offset"].alias("offset"),
-    ))
-    found = tokens.join(pieces, "row").select("id", "source", F.col("n").alias("doc_tokens"), F.explode(ids).alias("p"))
-    return found.select(
-        F.col("id").alias(id_col), F.col("source").alias(source_col), "p.start", "p.length", "p.ids", "doc_tokens", "p.sequence_id", "p.offset"
+    found = tokens.join(pieces, "row").select("id", "source", "n", "ids", "pieces").mapInArrow(
+        _cut, f"id {kinds[id_col]}, source {kinds[source_col]}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
     )
+    return found.withColumnsRenamed({"id": id_col, "source": source_col})
