@@ -70,3 +70,19 @@ def travel_time_prediction(rides: DataFrame) -> DataFrame:
     )
     starts = ev.filter(F.col("is_start"))
     return starts.select("ride_id", predict_value(F.col("x"), F.col("sxy"), F.col("sxx"), F.col("n")).alias("minutes"))
+
+
+def travel_time_accuracy(rides: DataFrame) -> DataFrame:
+    """Per day of pickup: how many rides were predicted, and how far predictions were from the real minutes.
+
+    Rides without an END or without a prediction count in ``rides`` only. A positive ``mean_error``
+    means that predictions were too long.
+    """
+    events = ["ride_id", "is_start", "start_time", "end_time"]
+    starts = dedupe_ride_events(rides.filter(F.col("is_start") & geo.trip_in_box()), events).select("ride_id", F.to_date("start_time").alias("day"))
+    ends = dedupe_ride_events(rides.filter(~F.col("is_start")), events).select("ride_id", minutes_y().alias("actual"))
+    both = travel_time_prediction(rides).join(starts, "ride_id").join(ends, "ride_id", "left")
+    error = F.when(F.col("minutes") != -1, F.col("minutes") - F.col("actual"))
+    return both.withColumn("error", error).groupBy("day").agg(
+        F.count("*").alias("rides"), F.count("error").alias("scored"), F.avg("error").alias("mean_error"), F.avg(F.abs("error")).alias("mean_abs_error")
+    )

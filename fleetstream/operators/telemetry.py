@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetstream.functions.timecols import duration_us
 from fleetstream.operators.late import drop_late, flag_late, late_for_window
 from fleetstream.operators.ordered import COARSE_TIME_SHIFT, FINE_TIME_SHIFT, number_rows, running_before, time_buckets
 
@@ -70,20 +71,21 @@ def driving_sessions(cars: DataFrame, gap: str = "15 seconds") -> DataFrame:
     """
     if cars.isStreaming:
         return summarise(cars, ["car_id", F.session_window("event_time", gap)])
-    from fleetstream.functions.timecols import duration_us
-
-    ticks = cars.select("car_id", "event_time").distinct()
-    fine, coarse = time_buckets(F.col("event_time"))
-    order = [F.col("event_time")]
-    ticks = running_before(ticks, ["car_id"], order, fine, coarse, {"_prev": ("max", F.col("event_time"))})
-    opens = F.col("_prev").isNull() | (F.unix_micros("event_time") - F.unix_micros("_prev") > F.lit(duration_us(gap)))
-    ticks = ticks.withColumn("_open", F.when(opens, F.col("event_time")))
-    fine, coarse = time_buckets(F.col("event_time"))
-    ticks = running_before(ticks, ["car_id"], order, fine, coarse, {"_session": ("max", F.col("_open"))}, inclusive=True)
+    ticks = mark_sessions(cars.select("car_id", "event_time").distinct().withColumn("_end", F.col("event_time")), "event_time", "_end", gap)
     rows = cars.join(ticks.select("car_id", "event_time", "_session"), ["car_id", "event_time"])
     return summarise(rows, ["car_id", "_session"])
 
 
+def mark_sessions(spans: DataFrame, start: str, end: str, gap: str) -> DataFrame:
+    """Add ``_session``, the start of the first of a car's spans that follow each other within ``gap``. No car has two spans with one start."""
+    fine, coarse = time_buckets(F.col(start))
+    order = [F.col(start)]
+    spans = running_before(spans, ["car_id"], order, fine, coarse, {"_prev": ("max", F.col(end))})
+    opens = F.col("_prev").isNull() | (F.unix_micros(start) - F.unix_micros("_prev") > F.lit(duration_us(gap)))
+    spans = spans.withColumn("_open", F.when(opens, F.col(start)))
+    return running_before(spans, ["car_id"], order, fine, coarse, {"_session": ("max", F.col("_open"))}, inclusive=True).drop("_prev", "_open")
+
+
 def on_time_cars(cars: DataFrame, arrival: str = "arrival_time", delay: str = "30 seconds") -> DataFrame:
     """Readings not below the watermark (largest time seen before arrival minus ``delay``)."""
     return drop_late(cars, arrival, F.col("event_time"), delay, inclusive=False)

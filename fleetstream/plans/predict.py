@@ -44,3 +44,16 @@ def travel_time_model(spark: SparkSession, base: str) -> DataFrame:
 
 def travel_time_prediction(spark: SparkSession, base: str) -> DataFrame:
     return predict.travel_time_prediction(tables.rides(spark, base))
+
+
+def travel_time_accuracy(spark: SparkSession, base: str) -> DataFrame:
+    return predict.travel_time_accuracy(tables.rides(spark, base))
+
+
+TRAVEL_TIME_ACCURACY_SQL = f"""
+WITH p AS ({TRAVEL_TIME_PREDICTION_SQL}),
+s AS (SELECT DISTINCT ON (ride_id) ride_id, start_time FROM taxi_rides WHERE is_start AND {g.trip_in_box()} ORDER BY ride_id, arrival_time),
+e AS (SELECT DISTINCT ON (ride_id) ride_id, (epoch_ms(end_time) - epoch_ms(start_time)) / 60000.0 AS actual FROM taxi_rides WHERE NOT is_start ORDER BY ride_id, arrival_time),
+d AS (SELECT CAST(start_time AS DATE) AS day, CASE WHEN minutes <> -1 THEN minutes - actual END AS error FROM p JOIN s USING (ride_id) LEFT JOIN e USING (ride_id))
+SELECT day, count(*) AS rides, count(error) AS scored, avg(error) AS mean_error, avg(abs(error)) AS mean_abs_error FROM d GROUP BY day
+"""

@@ -7,11 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetstream.operators.patterns import long_ride_alerts
 from fleetstream.session import scratch_path
 from fleetstream.sources import tables
-from fleetstream.streaming import jobs
-from fleetstream.streaming.runner import drain, stream_parquet
+from fleetstream.streaming import jobs, live
+from fleetstream.streaming.runner import stream_parquet
 
 
 def land_ride_feed(spark: SparkSession, base: str) -> DataFrame:
@@ -32,14 +31,41 @@ def latest_ride_table(spark: SparkSession, base: str) -> DataFrame:
     return jobs.latest_table(spark, table)
 
 
-def resumable_long_ride_alerts(spark: SparkSession, base: str, timeout: str = "2 hours") -> DataFrame:
-    """Cleansed rides land exactly once from a checkpointed file stream; alerts are computed
-    over everything landed, so any number of restarts gives the output of one run."""
+def resumable_long_ride_alerts(spark: SparkSession, base: str, out: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Alerts on rides with no END within two hours, written exactly once from a checkpointed file stream.
+
+    Called again with the same ``out`` and ``checkpoint``, it goes on where it stopped, whatever stopped it.
+    """
     run = scratch_path(spark, "long_ride_alerts")
+    out, checkpoint = out or os.path.join(run, "out"), checkpoint or os.path.join(run, "checkpoint")
+    rides = stream_parquet(spark, tables.table_path(base, "taxi_rides"))
+    jobs.run_with_restarts(lambda: live.follow_long_rides(rides, out, checkpoint))
+    return live.long_ride_alerts(spark, out, ended=True)
+
+
+def driving_sessions_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Each car's driving sessions from its telemetry as a stream, those still open at its end included."""
+    run = scratch_path(spark, "driving_sessions")
+    cars = stream_parquet(spark, tables.table_path(base, "car_events"))
+    live.follow_driving_sessions(cars, os.path.join(run, "out"), os.path.join(run, "checkpoint"))
+    return live.driving_sessions(spark, os.path.join(run, "out"), ended=True)
+
+
+def late_event_counts_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Late readings per second of arrival from the telemetry stream."""
+    run = scratch_path(spark, "late_event_counts")
+    cars = stream_parquet(spark, tables.table_path(base, "car_events"))
+    live.follow_late_events(cars, os.path.join(run, "out"), os.path.join(run, "checkpoint"))
+    return live.late_event_counts(spark, os.path.join(run, "out"), ended=True)
+
+
+def nearest_taxi_updates_stream(spark: SparkSession, base: str) -> DataFrame:
+    """The answers to all location requests after the whole ride stream."""
+    run = scratch_path(spark, "nearest_taxis")
     rides = stream_parquet(spark, tables.table_path(base, "taxi_rides"))
-    landed = os.path.join(run, "cleansed")
-    jobs.run_with_restarts(lambda: drain(jobs.cleanse_stream(rides), landed, os.path.join(run, "checkpoint")))
-    return long_ride_alerts(spark.read.schema(rides.schema).parquet(landed), timeout)
+    requests = tables.read_table(spark, base, "dispatch_requests")
+    live.follow_nearest_taxis(rides, requests, os.path.join(run, "out"), os.path.join(run, "checkpoint"))
+    return live.nearest_taxis(spark, os.path.join(run, "out"))
 
 
 def resumable_travel_time_prediction(spark: SparkSession, base: str) -> DataFrame:

@@ -135,24 +135,6 @@ def maintain_latest_rides(rides: DataFrame, table: str, checkpoint: str) -> None
     q.awaitTermination()
 
 
-# Long-ride alerts in streaming form -------------------------------------------------------------------
-
-def long_ride_alerts_stream(rides: DataFrame, timeout: str = "2 hours", delay: str = "60 seconds",
-                            clock_error: str = "1 day") -> DataFrame:
-    """STARTs without an END by start + ``timeout``, emitted once the watermark passes that time.
-
-    A watermarked left outer join of STARTs with ENDs; state for a ride is dropped once the
-    watermark passes start + ``timeout``. A START that is sent again counts once. ENDs up to ``clock_error`` before their START count.
-    """
-    s = rides.filter(F.col("is_start")).select(
-        "ride_id", "start_time", "start_lon", "start_lat", "end_lon", "end_lat", "passenger_cnt", "taxi_id", "driver_id",
-    ).withWatermark("start_time", delay).dropDuplicates(["ride_id", "start_time"])
-    e = rides.filter(~F.col("is_start")).select(F.col("ride_id").alias("e_ride"), F.col("end_time").alias("e_end")).withWatermark("e_end", delay)
-    cond = F.expr(f"ride_id = e_ride AND e_end <= start_time + INTERVAL {timeout} AND e_end >= start_time - INTERVAL {clock_error}")
-    j = s.join(e, cond, "leftOuter")
-    return j.filter(F.col("e_ride").isNull()).drop("e_ride", "e_end")
-
-
 # Online travel-time prediction ---------------------------------------------------------------------
 
 MODEL_STATE = "cell int, sector int, sxy double, sxx double, n long"
@@ -264,7 +246,7 @@ def hourly_top_driver_stream(fares: DataFrame, delay: str = "60 seconds") -> Dat
 
 __all__ = [
     "run_with_restarts", "cleanse_stream", "land_ride_feed", "upsert_latest", "latest_table", "maintain_latest_rides",
-    "long_ride_alerts_stream", "run_prediction", "predictions", "car_sessions_stream", "hourly_top_driver_stream", "fleet_monitor",
+    "run_prediction", "predictions", "car_sessions_stream", "hourly_top_driver_stream", "fleet_monitor",
 ]
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -27,6 +28,8 @@ def duck(base: str, sql: str) -> pd.DataFrame:
 def _norm(v):
     if v is None or v is pd.NaT or v is pd.NA:
         return None
+    if type(v) is dt.date:
+        return dt.datetime.combine(v, dt.time())
     if isinstance(v, (pd.Timestamp, float)) and pd.isna(v):
         return None
     if isinstance(v, float):
@@ -40,8 +43,6 @@ def _norm(v):
     if hasattr(v, "item"):
         return _norm(v.item())
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
-        import datetime as dt
-
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     return v
 

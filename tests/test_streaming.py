@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetstream.operators import patterns, predict, rides as ride_ops
 from fleetstream.sources import feeds
-from fleetstream.streaming import jobs
+from fleetstream.streaming import jobs, live
 from fleetstream.streaming.runner import drain, stream_parquet
 from tests.conftest import data_dir
 from tests.oracle import spark_rows
@@ -100,20 +100,15 @@ def _ride(rid, is_start, start_min, end_min):
 
 
 def _alerts_via_stream(spark, rows):
-    """Run the streaming alert job over ``rows``, then two far-future rides in later batches:
-    the first moves both watermarks past every timeout, the second lets the join emit."""
+    """Run the alert job over ``rows`` in one batch each, then over a ride far in the future, which makes all alerts due."""
     src, run = tempfile.mkdtemp(prefix="alert-src-"), tempfile.mkdtemp(prefix="alert-run-")
-    far, farther = 60 * 24 * 30, 60 * 24 * 60
-    files = [rows, [_ride(998, True, far, None), _ride(998, False, far, far + 1)],
-             [_ride(999, True, farther, None), _ride(999, False, farther, farther + 1)]]
-    for i, part in enumerate(files):
-        spark.createDataFrame(part, RIDE_SCHEMA).coalesce(1).write.parquet(os.path.join(src, f"p{i}"))
-    schema = spark.createDataFrame([], RIDE_SCHEMA).schema
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(os.path.join(src, "*"))
-    out = os.path.join(run, "out")
-    drain(jobs.long_ride_alerts_stream(stream), out, os.path.join(run, "ckpt"))
-    got = spark.read.schema(schema).parquet(out).collect() if os.path.exists(out) else []
-    return sorted(r.ride_id for r in got if r.ride_id < 998)
+    schema = f"{RIDE_SCHEMA}, arrival_time timestamp"
+    for i, row in enumerate([*rows, _ride(999, False, 60 * 24 * 30, 60 * 24 * 30)]):
+        spark.createDataFrame([(*row, T0 + dt.timedelta(hours=i))], schema).coalesce(1).write.parquet(os.path.join(src, f"p{i}"))
+    for _ in range(2):
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(os.path.join(src, "*"))
+        live.follow_long_rides(stream, os.path.join(run, "out"), os.path.join(run, "ckpt"))
+    return sorted(r.ride_id for r in live.long_ride_alerts(spark, os.path.join(run, "out")).collect())
 
 
 def test_long_ride_cases_stream_and_batch(spark):
@@ -123,6 +118,7 @@ def test_long_ride_cases_stream_and_batch(spark):
         ([_ride(1, False, 0, 1)], []),
         ([_ride(1, True, 0, None)], [1]),
         ([_ride(1, True, 0, None), _ride(1, False, 0, 180)], [1]),
+        ([_ride(1, False, 0, -36 * 60), _ride(1, True, 0, None)], []),
     ]
     for rows, want in cases:
         batch = patterns.long_ride_alerts(spark.createDataFrame(rows, RIDE_SCHEMA))
