@@ -62,6 +62,17 @@ def car_lines(cars: DataFrame) -> DataFrame:
     return cars.select(F.concat_ws(",", *fields).alias("line"))
 
 
+def write_lines(lines: DataFrame, path: str, compression: str = "gzip") -> None:
+    """Write a ``line`` column as text files."""
+    lines.select("line").write.text(path, compression=compression, lineSep="\n")
+
+
+def show_lines(lines: DataFrame, checkpoint: str) -> None:
+    """Print a stream of lines to standard output, batch by batch, until its present input ends."""
+    query = lines.select("line").writeStream.format("console").option("truncate", "false").option("checkpointLocation", checkpoint)
+    query.trigger(availableNow=True).start().awaitTermination()
+
+
 def ride_messages(rides: DataFrame) -> DataFrame:
     """Unkeyed topic messages: one ride line per event in column ``value``."""
     return ride_lines(rides).select(F.col("line").alias("value"))

@@ -152,3 +152,25 @@ def test_ingest_matches_sql(spark, name, folder):
 def test_export_text_matches_sql(spark, name, folder):
     base = data_dir(folder)
     assert_same(getattr(jobs, name)(spark, base), base, getattr(jobs, name.upper() + "_SQL"))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_every_raw_line_has_one_place(spark, folder, tmp_path):
+    base, out = data_dir(folder), str(tmp_path / "out")
+    rejects = jobs.raw_feed_rejects(spark, base, out)
+    assert_same(rejects, base, jobs.RAW_FEED_REJECTS_SQL, ["line_id", "feed", "file_name", "line_no", "line"])
+    assert rejects.filter("reason is null").count() == 0
+    rides, fares = (spark.read.parquet(f"{out}/{name}") for name in ("rides", "fares"))
+    assert spark_rows(rides, rides.columns) == spark_rows(jobs.trips_to_events(spark, base), rides.columns)
+    assert spark_rows(fares, fares.columns) == spark_rows(jobs.normalize_fares(spark, base), fares.columns)
+
+
+def test_packed_text_files_read_back_as_the_same_rides(spark, tmp_path):
+    rides = spark.read.parquet(f"{data_dir('odd')}/taxi_rides.parquet").filter("not isnan(start_lon) and not isnan(end_lon) and passenger_cnt is not null")
+    sinks.write_lines(sinks.ride_lines(rides), str(tmp_path / "lines"))
+    assert all(name.suffix == ".gz" for name in (tmp_path / "lines").glob("part-*"))
+    lines = feeds.read_lines(spark, str(tmp_path / "lines"))
+    assert lines.select("line_id").distinct().count() == rides.count()
+    back = feeds.valid(feeds.parse_rides(lines), feeds.RIDE_OUT)
+    keys = ["ride_id", "is_start", "taxi_id", "driver_id", "passenger_cnt"]
+    assert spark_rows(back, keys) == spark_rows(rides, keys)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fleetstream.plans import cars, requests, streams
 from fleetstream.streaming import live
 from tests.conftest import data_dir
-from tests.oracle import assert_same, spark_rows
+from tests.oracle import assert_same
 
 
 def follow_in_parts(spark, base, table, parts, follow):
@@ -54,4 +54,11 @@ def test_nearest_taxis(spark, parts):
     # Nothing is forgotten for a year, as in the batch form.
     follow = lambda rides, out, checkpoint: live.follow_nearest_taxis(rides, asked, out, checkpoint, memory="365 days")
     found = live.nearest_taxis(spark, follow_in_parts(spark, base, "taxi_rides", parts, follow))
-    assert spark_rows(found, found.columns) == spark_rows(requests.nearest_taxi_updates(spark, base), found.columns)
+    assert_same(found, base, requests.NEAREST_TAXI_UPDATES_SQL)
+
+
+def test_forgotten_requests_get_no_answers(spark):
+    base = data_dir("sf0.01")
+    asked = spark.read.parquet(f"{base}/dispatch_requests.parquet")
+    follow = lambda rides, out, checkpoint: live.follow_nearest_taxis(rides, asked, out, checkpoint)
+    assert_same(live.nearest_taxis(spark, follow_in_parts(spark, base, "taxi_rides", 4, follow)), base, requests.NEAREST_TAXI_UPDATES_STREAM_SQL)
