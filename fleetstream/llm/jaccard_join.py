@@ -123,17 +123,23 @@ def near_duplicate_classes(
     sets = rows.filter("set_id is not null and id is not null")
     nodes = scratch.store(sets.groupBy("set_id").agg(F.min("id").alias("low")), "nodes")
     active = scratch.store(_with_possible_partner(sets, percent), "active")
+    # The shingles looked at first take most of the room and have served their purpose.
+    slim = scratch.store(rows.select("id", "n_shingles", "set_id"), "classed-rows")
+    scratch.drop("rows")
     wanted = nodes.join(active, "set_id", "left_semi").select(F.col("low").alias("id")).distinct()
     own = texts.join(wanted.hint("shuffle_hash"), "id", "left_semi")
     own = own.select("text").mapInArrow(_sets(width), "set_id binary, n long, shingles binary")
     own = own.join(active, "set_id", "left_semi").dropDuplicates(["set_id"]).withColumn("node", F.monotonically_increasing_id())
     own = scratch.store(own.select("node", "n", "shingles", "set_id"), "sets")
+    scratch.drop("active")
     roots = _classes(own, scratch, percent).join(own.select("node", "set_id"), "node").select("set_id", "root")
     linked = nodes.join(roots, "set_id")
     lowest = linked.groupBy("root").agg(F.min("low").alias("root_low"))
     linked = linked.join(lowest, "root").select("set_id", "root_low")
     classes = nodes.join(linked, "set_id", "left").select("set_id", F.coalesce("root_low", "low").alias("component_id"))
-    out = rows.select("id", "n_shingles", "set_id").join(classes, "set_id", "left")
+    classes = scratch.store(classes, "classes")
+    scratch.drop("sets", "nodes")
+    out = slim.join(classes, "set_id", "left")
     return out.select(
         F.col("id").alias(id_col), "n_shingles",
         F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id")).alias("component_id"),
@@ -171,6 +177,7 @@ def _regions(sets: DataFrame, scratch: Scratch, percent: int) -> DataFrame:
         .select(F.col("k.key").alias("region"), "node", "n", "common"),
         "entered",
     )
+    scratch.drop("postings")
     # Many rare shingles belong to exactly the same texts; one region of each such kind is enough.
     member = F.xxhash64("node")
     kinds = entered.groupBy("region").agg(
@@ -186,6 +193,7 @@ def _classes(sets: DataFrame, scratch: Scratch, percent: int) -> DataFrame:
     regions = scratch.store(
         _regions(sets, scratch, percent).withColumns({"class": F.col("node"), "far": F.lit(None).cast("double")}), "regions-0"
     )
+    scratch.drop("entered")
     classes = sets.select("node", F.col("node").alias("root"))
     for step, pivots in enumerate(chain(PIVOTS, repeat(PIVOTS[-1])), start=1):
         if regions.isEmpty():
@@ -224,6 +232,7 @@ def _classes(sets: DataFrame, scratch: Scratch, percent: int) -> DataFrame:
         met_classes = regions.select("region", "node").join(classes, "node").groupBy("region").agg(F.min("root").alias("low"), F.max("root").alias("high"))
         open_ = met_classes.filter("low != high").select("region")
         regions = scratch.store(rest.join(open_, "region", "left_semi"), f"regions-{step}")
+        scratch.drop(f"regions-{step - 1}", f"pivots-{step}", f"found-{step}", f"links-{step}")
 
 
 def _merged(classes: DataFrame, near: DataFrame, scratch: Scratch, step: int) -> DataFrame:

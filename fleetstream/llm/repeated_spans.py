@@ -216,8 +216,10 @@ def remove_repeated_spans(
     rows = texts.select("row_key", "text")
     runs = scratch.store(rows.mapInArrow(_anchors(length), RUN_SCHEMA), "runs")
     settled_runs, open_runs = _judged(runs, scratch, "met-runs", length)
+    scratch.drop("runs")
     blocks = scratch.store(_with_runs(rows, open_runs).mapInArrow(_blocks(length), RUN_SCHEMA), "blocks")
     settled_blocks, open_blocks = _judged(blocks, scratch, "met-blocks", length)
+    scratch.drop("blocks")
     suffixes = scratch.store(
         _with_runs(rows, open_blocks).mapInArrow(_suffixes(length), "lead long, fingerprint long, row_key long, start long"), "suffixes"
     )
@@ -230,6 +232,7 @@ def remove_repeated_spans(
     covered = scratch.store(
         windows.union(settled_runs).union(settled_blocks).groupBy("row_key").agg(F.collect_set(F.struct("start", "end")).alias("covered")), "covered"
     )
+    scratch.drop("met-runs", "met-blocks", "suffixes")
     kind = docs.schema[id_col].dataType.simpleString()
     return (
         texts.join(covered.hint("shuffle_hash"), "row_key", "left").select("id", "text", "covered")
