@@ -117,12 +117,13 @@ def popular_places_from_topic(spark: SparkSession, base: str, threshold: int = 2
 
 
 def places_from_messages(messages: DataFrame, threshold: int = 20, delay: str = "60 seconds") -> DataFrame:
-    """Decode ride messages (``line_id`` for order, ``line`` text) and count hot spots."""
+    """Decode stored ride messages (``line_id`` for order, ``line`` text) and count hot spots.
+
+    ``streaming.live.follow_places`` does the same for messages as they come, such as those of ``read_topic``.
+    """
     from fleetstream.operators.windows import popular_places
 
-    rides = feeds.valid(feeds.parse_rides(messages), feeds.RIDE_OUT)
-    if not rides.isStreaming:
-        rides = stored(rides, "ride_messages")
+    rides = stored(feeds.valid(feeds.parse_rides(messages), feeds.RIDE_OUT), "ride_messages")
     kept = drop_late(rides, "line_id", ride_event_time(), delay)
     return popular_places(kept, threshold=threshold, geofence=False)
 

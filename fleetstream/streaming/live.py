@@ -16,12 +16,14 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetstream.functions import geo
 from fleetstream.functions.timecols import ride_event_time, tumbling_end
 from fleetstream.operators import nearest, telemetry
 from fleetstream.operators.ordered import max_before_arrival
 from fleetstream.operators.patterns import START_COLUMNS
 from fleetstream.operators.rides import cleanse_rides
 from fleetstream.session import Scratch, delete_tree
+from fleetstream.sources import feeds
 
 
 @dataclass
@@ -210,6 +212,49 @@ def late_event_counts(spark: SparkSession, path: str, ended: bool = False) -> Da
     return done.unionByName(table.state("open", LATE_COUNTS)) if ended else done
 
 
+# Hot spots from ride messages ------------------------------------------------------------------
+
+PLACES = "lon float, lat float, window_end timestamp, is_start boolean, cnt long"
+_COUNTS = "window_end timestamp, cell int, is_start boolean, cnt long"
+
+
+def _centred(counts: DataFrame, threshold: int) -> DataFrame:
+    place = (geo.cell_centre_lon("cell").alias("lon"), geo.cell_centre_lat("cell").alias("lat"))
+    return counts.filter(F.col("cnt") >= threshold).select(*place, "window_end", "is_start", "cnt")
+
+
+def follow_places(messages: DataFrame, path: str, checkpoint: str, threshold: int = 20, delay: str = "60 seconds") -> None:
+    """Count starts and ends per grid cell in 15-minute windows every 5 minutes, from a topic's ride messages.
+
+    ``messages`` has ``line_id``, which orders them, and ``line``. Those that are no ride events are skipped, as are
+    events more than ``delay`` behind the latest one before them. A window goes out once it can no longer grow.
+    """
+    table, time = LiveTable(messages.sparkSession, path), ride_event_time()
+    # The place in the topic stands for the time of arrival.
+    rides = feeds.valid(feeds.parse_rides(messages), feeds.RIDE_OUT).withColumn("arrival_time", F.timestamp_micros("line_id"))
+
+    def apply(batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
+        progress = table.progress(batch_id)
+        late = F.coalesce(time < F.col("seen") - F.expr(f"INTERVAL {delay}"), F.lit(False))
+        kept = progress.mark(batch, time).filter(~late).withColumn("cell", geo.cell_id(geo.event_lon(), geo.event_lat())).filter("cell is not null")
+        counts = kept.groupBy(F.window(time, "15 minutes", "5 minutes").alias("w"), "cell", "is_start").agg(F.count("*").alias("cnt"))
+        counts = table.state("open", _COUNTS, batch_id).unionByName(counts.select(F.col("w.end").alias("window_end"), "cell", "is_start", "cnt"))
+        merged = scratch.store(counts.groupBy("window_end", "cell", "is_start").agg(F.sum("cnt").alias("cnt")), "counts")
+        progress = progress.after(batch, time)
+        closed = _behind(F.col("window_end"), progress, delay)
+        table.emit("places", _centred(merged.filter(closed), threshold), batch_id)
+        table.commit(batch_id, progress, open=merged.filter(~closed))
+
+    table.follow(rides, apply, checkpoint)
+
+
+def popular_places(spark: SparkSession, path: str, threshold: int = 20, ended: bool = False) -> DataFrame:
+    """The places put out so far; with ``ended``, the topic is read to its end and open windows count too."""
+    table = LiveTable(spark, path)
+    done = table.emitted("places", PLACES)
+    return done.unionByName(_centred(table.state("open", _COUNTS), threshold)) if ended else done
+
+
 # Alerts on long rides -------------------------------------------------------------------------------
 
 _START_TYPES = "ride_id long, start_time timestamp, start_lon float, start_lat float, end_lon float, end_lat float, passenger_cnt short, taxi_id long, driver_id long"

@@ -6,17 +6,17 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from fleetstream.plans import cars, requests, streams
+from fleetstream.plans import cars, catalog, requests, streams
 from fleetstream.streaming import live
 from tests.conftest import data_dir
 from tests.oracle import assert_same
 
 
-def follow_in_parts(spark, base, table, parts, follow):
-    """Deal a table into files by arrival, and follow all but the last before a restart. Returns the job's folder."""
+def follow_in_parts(spark, base, table, parts, follow, order="arrival_time"):
+    """Deal a table into files by ``order``, and follow all but the last before a restart. Returns the job's folder."""
     run = tempfile.mkdtemp(prefix="live-")
     rows = spark.read.parquet(f"{base}/{table}.parquet")
-    ordered = rows.orderBy("arrival_time").withColumn("part", F.monotonically_increasing_id())
+    ordered = rows.orderBy(order).withColumn("part", F.monotonically_increasing_id())
     ordered.write.parquet(os.path.join(run, "ordered"))
     ordered = spark.read.parquet(os.path.join(run, "ordered"))
     edges = ordered.approxQuantile("part", [k / parts for k in range(parts + 1)], 0.0)
@@ -62,3 +62,11 @@ def test_forgotten_requests_get_no_answers(spark):
     asked = spark.read.parquet(f"{base}/dispatch_requests.parquet")
     follow = lambda rides, out, checkpoint: live.follow_nearest_taxis(rides, asked, out, checkpoint)
     assert_same(live.nearest_taxis(spark, follow_in_parts(spark, base, "taxi_rides", 4, follow)), base, requests.NEAREST_TAXI_UPDATES_STREAM_SQL)
+
+
+@pytest.mark.parametrize("folder, parts", [("sf0.01", 4), ("odd", 2)])
+def test_places_from_messages(spark, folder, parts):
+    follow = lambda lines, out, checkpoint: live.follow_places(lines.filter("feed = 'rides'").select("line_id", "line"), out, checkpoint, threshold=2)
+    out = follow_in_parts(spark, data_dir(folder), "feed_lines", parts, follow, "line_id")
+    sql = catalog.POPULAR_PLACES_FROM_TOPIC_SQL.replace("cnt >= 20", "cnt >= 2")
+    assert_same(live.popular_places(spark, out, threshold=2, ended=True), data_dir(folder), sql)
