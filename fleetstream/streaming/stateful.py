@@ -146,121 +146,7 @@ def enrich_stream(rides: DataFrame, fares: DataFrame, max_ride: str = "6 hours",
     return ev.join(f, cond).select(*ENRICHED_COLUMNS)
 
 
-# Ordered release by watermark ------------------------------------------------------------------
-
-SORTED_OUT = ("id string, car_id string, event_time timestamp, lon float, lat float, consumption float, speed float, "
-              "throttle float, engine_load float, seq long, status string")
-# Per car: the readings waiting for the watermark (JSON) and the next sequence number.
-SORT_STATE = "waiting string, next_seq long"
-_CAR_COLS = ["id", "car_id", "event_time", "lon", "lat", "consumption", "speed", "throttle", "engine_load"]
-
-
-def _release_sorted(key, frames, state):
-    import json
-
-    wm = state.getCurrentWatermarkMs()
-    waiting, next_seq = (state.get if state.exists else ("[]", 1))
-    waiting = json.loads(waiting)
-    late = []
-    if not state.hasTimedOut:
-        for pdf in frames:
-            pdf = pdf.assign(_ms=pdf["event_time"].astype("int64") // 1_000_000)
-            is_late = pdf["_ms"] <= wm if wm > 0 else pdf["_ms"] < -(1 << 62)
-            late.append(pdf[is_late])
-            for rec in pdf[~is_late].drop(columns=["event_time"]).to_dict("records"):
-                waiting.append(rec)
-    ready = sorted((r for r in waiting if wm > 0 and r["_ms"] <= wm), key=lambda r: (r["_ms"], r["id"]))
-    rest = [r for r in waiting if not (wm > 0 and r["_ms"] <= wm)]
-    rows = []
-    for r in ready:
-        rows.append({**{c: r[c] for c in _CAR_COLS if c != "event_time"}, "event_time": r["_ms"], "seq": next_seq, "status": "sorted"})
-        next_seq += 1
-    for pdf in late:
-        for r in pdf.to_dict("records"):
-            rows.append({**{c: r[c] for c in _CAR_COLS if c != "event_time"}, "event_time": r["_ms"], "seq": None, "status": "late"})
-    state.update((json.dumps(rest), next_seq))
-    if rest:
-        state.setTimeoutTimestamp(min(r["_ms"] for r in rest))
-    if rows:
-        out = pd.DataFrame(rows)
-        out["event_time"] = pd.to_datetime(out["event_time"], unit="ms")
-        out["seq"] = out["seq"].astype("Int64")
-        yield out[[c.split()[0] for c in SORTED_OUT.split(", ")]]
-
-
-def car_event_sort_stream(cars: DataFrame, delay: str = "30 seconds") -> DataFrame:
-    """Each car's readings released in event-time order as the watermark passes them.
-
-    Readings at or behind the watermark when they arrive come out with status ``late`` and no
-    sequence number (the side output); the rest get ``sorted`` and a per-car sequence number.
-    """
-    ev = cars.select(*_CAR_COLS).withWatermark("event_time", delay)
-    return ev.groupBy("car_id").applyInPandasWithState(
-        _release_sorted, SORTED_OUT, SORT_STATE, "append", GroupStateTimeout.EventTimeTimeout
-    )
-
-
-ASOF_OUT = ("trade_id long, event_time timestamp, customer_id long, trade_info string, version_id long, "
-            "version_time timestamp, customer_info string")
-# Per customer: trades waiting for the watermark and the versions that may still apply (JSON).
-ASOF_STATE = "trades string, versions string"
-
-
-def _asof_release(key, frames, state):
-    import json
-
-    wm = state.getCurrentWatermarkMs()
-    trades, versions = (state.get if state.exists else ("[]", "[]"))
-    trades, versions = json.loads(trades), json.loads(versions)
-    for pdf in frames:
-        pdf = pdf.assign(_ms=pdf["event_time"].astype("int64") // 1_000)
-        for r in pdf.drop(columns=["event_time"]).to_dict("records"):
-            (trades if r["_is_trade"] else versions).append(r)
-    seen = set()
-    trades = [t for t in trades if not (t["_id"] in seen or seen.add(t["_id"]))]
-    vseen = set()
-    versions = [v for v in versions if not (v["_id"] in vseen or vseen.add(v["_id"]))]
-    versions.sort(key=lambda v: (v["_ms"], v["_id"]))
-    ready = [t for t in trades if wm > 0 and t["_ms"] <= wm * 1000]
-    rows = []
-    for t in ready:
-        cur = None
-        for v in versions:
-            if v["_ms"] <= t["_ms"]:
-                cur = v
-            else:
-                break
-        rows.append({"trade_id": t["_id"], "event_time": t["_ms"], "customer_id": key[0], "trade_info": t["_text"],
-                     "version_id": cur["_id"] if cur else None, "version_time": cur["_ms"] if cur else None,
-                     "customer_info": cur["_text"] if cur else None})
-    trades = [t for t in trades if not (wm > 0 and t["_ms"] <= wm * 1000)]
-    # Keep the latest version at or before the watermark and every later one.
-    if wm > 0:
-        older = [v for v in versions if v["_ms"] <= wm * 1000]
-        versions = older[-1:] + [v for v in versions if v["_ms"] > wm * 1000]
-    state.update((json.dumps(trades), json.dumps(versions)))
-    if trades:
-        state.setTimeoutTimestamp(min(t["_ms"] for t in trades) // 1000)
-    if rows:
-        out = pd.DataFrame(rows)
-        out["event_time"] = pd.to_datetime(out["event_time"], unit="us")
-        out["version_time"] = pd.to_datetime(out["version_time"], unit="us")
-        out["version_id"] = out["version_id"].astype("Int64")
-        yield out[[c.split()[0] for c in ASOF_OUT.split(", ")]]
-
-
-def asof_join_stream(trades: DataFrame, versions: DataFrame, delay: str = "1 second") -> DataFrame:
-    """Each trade with the customer version current at its time, emitted once the watermark of
-    both inputs reaches the trade; per customer only versions that can still apply are kept."""
-    t = trades.select("customer_id", "event_time", F.lit(True).alias("_is_trade"), F.col("trade_id").alias("_id"),
-                      F.col("trade_info").alias("_text"))
-    v = versions.select("customer_id", "event_time", F.lit(False).alias("_is_trade"), F.col("version_id").alias("_id"),
-                        F.col("customer_info").alias("_text"))
-    both = t.withWatermark("event_time", delay).unionByName(v.withWatermark("event_time", delay))
-    return both.groupBy("customer_id").applyInPandasWithState(
-        _asof_release, ASOF_OUT, ASOF_STATE, "append", GroupStateTimeout.EventTimeTimeout
-    )
-
+# Newer responses ---------------------------------------------------------------------------------
 
 RESPONSE_OUT = "query_id long, as_of timestamp, ride_id long, is_start boolean, kind string, km double, response string"
 RESPONSE_STATE = "last_ms long"

@@ -6,8 +6,8 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from fleetstream.plans import cars, catalog, requests, streams
-from fleetstream.streaming import live
+from fleetstream.plans import cars, catalog, requests, streams, trades
+from fleetstream.streaming import live, released
 from tests.conftest import data_dir
 from tests.oracle import assert_same
 
@@ -70,3 +70,29 @@ def test_places_from_messages(spark, folder, parts):
     out = follow_in_parts(spark, data_dir(folder), "feed_lines", parts, follow, "line_id")
     sql = catalog.POPULAR_PLACES_FROM_TOPIC_SQL.replace("cnt >= 20", "cnt >= 2")
     assert_same(live.popular_places(spark, out, threshold=2, ended=True), data_dir(folder), sql)
+
+
+@pytest.mark.parametrize("folder, parts", [("sf0.01", 4), ("odd", 2)])
+def test_sorted_car_events(spark, folder, parts):
+    out = follow_in_parts(spark, data_dir(folder), "car_events", parts, released.follow_car_events)
+    # Rows that are the same reading may be numbered either way.
+    columns = ["car_id", "seq", "event_time", "id", "speed"]
+    assert_same(released.car_events(spark, out, ended=True), data_dir(folder), cars.CAR_EVENT_SORT_SQL, columns)
+
+
+@pytest.mark.parametrize("folder, parts", [("sf0.01", 4), ("odd", 2)])
+def test_trades_with_versions_of_their_time(spark, folder, parts):
+    base = data_dir(folder)
+    whole = spark.read.parquet(f"{base}/customer_versions.parquet")
+    source = os.path.join(tempfile.mkdtemp(prefix="versions-"), "files")
+    middle = F.lit("2025-03-09").cast("timestamp")
+    for name, early in (("a", True), ("b", False)):  # one after the other, as they would arrive
+        whole.filter((F.col("arrival_time") < middle) == F.lit(early)).coalesce(1).write.parquet(os.path.join(source, name))
+
+    def follow(stream, out, checkpoint):
+        versions = spark.readStream.schema(whole.schema).option("maxFilesPerTrigger", 1).parquet(os.path.join(source, "*"))
+        # Nothing in these tables comes two days late.
+        released.follow_trades(stream, versions, out, checkpoint, delay="2 days")
+
+    out = follow_in_parts(spark, base, "trades", parts, follow)
+    assert_same(released.enriched_trades(spark, out, ended=True), base, trades.ASOF_TRADE_ENRICHMENT_SQL)

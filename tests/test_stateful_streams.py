@@ -139,43 +139,6 @@ def test_enrich_stream_equals_batch_with_corrected_fares(spark):
     assert spark_rows(got.filter(F.col("event_time") < T0.replace(year=2029)), cols) == spark_rows(want, cols)
 
 
-def test_car_sort_stream_orders_and_routes_late_rows(spark):
-    schema = ("id string, car_id string, event_time timestamp, lon float, lat float, consumption float, speed float, "
-              "throttle float, engine_load float, arrival_time timestamp")
-
-    def reading(i, car, sec):
-        t = T0 + dt.timedelta(seconds=sec)
-        return (f"r{i:03d}", car, t, 0.0, 0.0, 0.0, 1.0, 1.0, 1.0, t)
-
-    batches = [
-        spark.createDataFrame([reading(1, "a", 10), reading(2, "a", 5), reading(3, "b", 7)], schema),
-        spark.createDataFrame([reading(4, "a", 100), reading(5, "b", 100)], schema),
-        spark.createDataFrame([reading(6, "a", 20), reading(7, "a", 90)], schema),
-        spark.createDataFrame([reading(8, "a", 10_000), reading(9, "b", 10_000)], schema),
-        spark.createDataFrame([reading(10, "a", 20_000), reading(11, "b", 20_000)], schema),
-    ]
-    out = _run(spark, stateful.car_event_sort_stream(_stream_of(spark, batches, batches[0].schema)))
-    rows = {r.id: (r.status, r.seq) for r in out.collect()}
-    assert rows["r006"] == ("late", None)
-    assert [rows[i] for i in ("r002", "r001", "r007", "r004")] == [("sorted", 1), ("sorted", 2), ("sorted", 3), ("sorted", 4)]
-    assert rows["r003"] == ("sorted", 1) and rows["r005"] == ("sorted", 2)
-
-
-def test_asof_stream_equals_batch(spark):
-    base = data_dir()
-    trades = spark.read.parquet(f"{base}/trades.parquet")
-    versions = spark.read.parquet(f"{base}/customer_versions.parquet")
-    far = T0.replace(year=2030)
-    flush_t = spark.createDataFrame([(10**9, far, 10**9, "flush", far)], trades.schema)
-    flush_v = spark.createDataFrame([(10**9, far, 10**9, "flush", far)], versions.schema)
-    t = _stream_of(spark, [trades, flush_t], trades.schema)
-    v = _stream_of(spark, [versions, flush_v], versions.schema)
-    got = _run(spark, stateful.asof_join_stream(t, v))
-    want = joins.asof_join(trades, versions)
-    cols = want.columns
-    assert spark_rows(got, cols) == spark_rows(want, cols)
-
-
 def test_latest_responses_stream_equals_batch(spark):
     from fleetstream.operators import requests as req
     from fleetstream.plans import requests as jobs
