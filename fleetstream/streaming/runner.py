@@ -16,12 +16,14 @@ def stream_parquet(spark: SparkSession, path: str, max_files_per_trigger: int |
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(_as_glob(path))
+    return reader.parquet(_as_glob(spark, path))
 
 
-def _as_glob(path: str) -> str:
-    """A file source watches a folder or a glob; a single file becomes a glob matching only itself."""
-    if os.path.isfile(path):
+def _as_glob(spark: SparkSession, path: str) -> str:
+    """A file source watches a folder or a glob; a single file, wherever it is stored, becomes a glob matching only itself."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(target) and files.getFileStatus(target).isFile():
         return f"{path[:-1]}[{path[-1]}]"
     return path
 
