@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetstream.session import scratch_path
 from fleetstream.sources import tables
-from fleetstream.streaming import jobs, live
+from fleetstream.streaming import control, jobs, live
 from fleetstream.streaming.runner import stream_parquet
 
 
@@ -68,6 +68,22 @@ def nearest_taxi_updates_stream(spark: SparkSession, base: str) -> DataFrame:
     return live.nearest_taxis(spark, os.path.join(run, "out"))
 
 
+def dynamic_ride_filter_stream(spark: SparkSession, base: str) -> DataFrame:
+    """The replaceable ride filter with events and rules as streams: everything that the rules let pass."""
+    run = scratch_path(spark, "ride_filter")
+    rides, rules = (stream_parquet(spark, tables.table_path(base, t)) for t in ("taxi_rides", "filter_rules"))
+    control.follow_ride_filter(rides, rules, os.path.join(run, "out"), os.path.join(run, "checkpoint"))
+    return control.filtered_rides(spark, os.path.join(run, "out"))
+
+
+def shape_pair_rules_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Pairs of shapes from a stream of items and a stream of rules."""
+    run = scratch_path(spark, "pair_rules")
+    items, rules = (stream_parquet(spark, tables.table_path(base, t)) for t in ("shape_items", "shape_rules"))
+    control.follow_pair_rules(items, rules, os.path.join(run, "out"), os.path.join(run, "checkpoint"))
+    return control.paired_items(spark, os.path.join(run, "out"))
+
+
 def resumable_travel_time_prediction(spark: SparkSession, base: str) -> DataFrame:
     """Online prediction as a checkpointed stream: model state and read position survive restarts."""
     run = scratch_path(spark, "travel_time_prediction")
