@@ -33,6 +33,8 @@ SEPARATOR = 0
 INSTANCE_PIECES = 4000
 ISLANDS = 2
 EPOCHS = 2
+# Evolving one instance on one island takes about a tenth of a second.
+ISLANDS_PER_TASK = 16
 POPULATION = 4
 GENERATIONS = 6
 
@@ -185,6 +187,8 @@ def pack_documents(
     )
     none = F.lit(None).cast("array<long>")
     islands = problems.select("instance", "sizes", F.explode(F.array([F.lit(i) for i in range(ISLANDS)])).alias("island"))
+    # The rows are small and the work on them is not, so their number decides on the tasks, not their bytes.
+    tasks = -(-instances * ISLANDS // ISLANDS_PER_TASK)
     found = None
     for epoch in range(EPOCHS):
         if found is None:
@@ -194,7 +198,7 @@ def pack_documents(
             guest = found.select("instance", ((F.col("island") + 1) % ISLANDS).alias("island"), F.col("bin_of").alias("guest"))
             ready = islands.join(own, ["instance", "island"]).join(guest, ["instance", "island"])
         found = scratch.store(
-            ready.groupBy("instance", "island").applyInPandas(_island(length, epoch), "instance long, island int, bins long, bin_of array<long>"),
+            ready.repartition(tasks, "instance", "island").groupBy("instance", "island").applyInPandas(_island(length, epoch), "instance long, island int, bins long, bin_of array<long>"),
             f"epoch-{epoch}",
         )
     best = found.groupBy("instance").agg(F.min_by("bin_of", F.struct("bins", "island")).alias("bin_of"))

@@ -30,8 +30,8 @@ def near_duplicates(spark: SparkSession, base: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """Which document stays of each group of texts that are equal but for white space, by a new digest index."""
     scratch = Scratch(spark, "exact-duplicates")
-    index = digest_index.DigestIndex(spark, scratch_table(spark, "digest-index"))
-    found = index.add(read_table(spark, base, "documents"), scratch)
+    with digest_index.DigestIndex(spark, scratch_table(spark, "digest-index")) as index:
+        found = index.add(read_table(spark, base, "documents"), scratch, "documents")
     return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
 
 

@@ -101,7 +101,7 @@ def test_repeated_spans_match_all_windows(spark, rows, docs):
 
 def test_digest_index_keeps_the_longest_and_remembers(spark, rows, docs):
     index = DigestIndex(spark, scratch_table(spark, "index"), buckets=4)
-    found = {r["doc_id"]: r for r in index.add(docs, Scratch(spark, "t")).collect()}
+    found = {r["doc_id"]: r for r in index.add(docs, Scratch(spark, "t"), "first").collect()}
     groups = {}
     for i, text, *_ in rows:
         groups.setdefault(re.sub(r"[\x20\x09-\x0D]", "", text or ""), []).append((-len(text or ""), i))
@@ -112,11 +112,25 @@ def test_digest_index_keeps_the_longest_and_remembers(spark, rows, docs):
             assert bytes(found[i]["digest"]) == hashlib.sha256(text.encode()).digest()
     assert index.rows().count() == len(groups)
     later = spark.createDataFrame([(900, rows[3][1]), (901, "not seen before")], "doc_id long, text string")
-    again = {r["doc_id"]: (r["keep_id"], r["kept"]) for r in index.add(later, Scratch(spark, "t")).collect()}
+    again = {r["doc_id"]: (r["keep_id"], r["kept"]) for r in index.add(later, Scratch(spark, "t"), "second").collect()}
     assert again == {900: (found[3]["keep_id"], False), 901: (901, True)}
     assert index.rows().count() == len(groups) + 1
 
 
+def test_a_batch_added_again_gets_the_same_answer(spark, docs):
+    docs = docs.select("doc_id", "text").unionByName(spark.createDataFrame([(None, "a text without an id")], "doc_id long, text string"))
+    later = spark.createDataFrame([(900, "not seen before"), (None, "a text without an id")], "doc_id long, text string")
+    names = {t.name for t in spark.catalog.listTables()}
+    answers = []
+    with DigestIndex(spark, scratch_table(spark, "index"), buckets=4) as index:
+        for batch, rows in [("first", docs), ("second", later), ("first", docs), ("second", later)]:
+            found = index.add(rows, Scratch(spark, "t"), batch)
+            answers.append(sorted(map(str, found.collect())))
+            assert found.filter("kept").count() == (1 if batch == "second" else found.select("digest").distinct().count())
+    assert answers[:2] == answers[2:]
+    assert {t.name for t in spark.catalog.listTables()} == names
+
+
 def test_shards_have_near_equal_bytes_and_gapless_slots(spark, rows, docs):
     found = sharding.shard_documents(docs, Scratch(spark, "t"), shards=4).toPandas()
     assert set(found["doc_id"]) == {r[0] for r in rows}
@@ -136,6 +150,14 @@ def test_one_large_group_is_split_over_shards(spark):
     assert len(sizes) == 4 and sizes.max() - sizes.min() <= 20
 
 
+def test_small_groups_of_equal_texts_share_a_shard(spark):
+    texts = spark.range(6000).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), F.floor(F.col("id") / 3)).alias("text"))
+    found = sharding.shard_documents(texts, Scratch(spark, "t"), shards=8)
+    assert found.groupBy(F.floor(F.col("doc_id") / 3)).agg(F.countDistinct("shard").alias("n")).filter("n > 1").count() == 0
+    sizes = found.groupBy("shard").agg(F.sum("size").alias("n")).toPandas()["n"]
+    assert len(sizes) == 8 and sizes.max() <= 1.02 * sizes.min()
+
+
 def test_languages_are_told_apart_and_odd_texts_are_unknown(spark):
     rng = random.Random(2)
     other = ["".join(reversed(w)) for w in WORDS]
