@@ -30,7 +30,7 @@ def _walk(batches):
         x1, y1 = pdf["_x1"].to_numpy(np.int64), pdf["_y1"].to_numpy(np.int64)
         x2, y2 = pdf["_x2"].to_numpy(np.int64), pdf["_y2"].to_numpy(np.int64)
         s = (y2 - y1).astype(np.float64) / ((x2 - x1).astype(np.float64) + SLOPE_EPS)
-        # Every step moves one column or one row (or both); the bound only guards odd slopes.
+        # Every step moves one column or one row (or both), so no route is longer than this.
         bound = 2 * ((x2 - x1) + np.abs(y2 - y1)) + 2
         x, y = x1.copy(), y1.copy()
         rides, steps, cells = [ride], [np.zeros(len(ride), np.int32)], [x + 250 * y]
@@ -52,7 +52,9 @@ def _walk(batches):
             rides.append(ride[i])
             steps.append(np.full(len(i), step, np.int32))
             cells.append(nx + 250 * ny)
-            active[i] = ((nx < x2[i]) | (ny != y2[i])) & (step < bound[i])
+            active[i] = (nx < x2[i]) | (ny != y2[i])
+            if (active & (step >= bound)).any():
+                raise ValueError("a route misses its end cell")
         yield pd.DataFrame({"ride_id": np.concatenate(rides), "step": np.concatenate(steps),
                             "cell": np.concatenate(cells).astype(np.int32)})
 
