@@ -1,40 +1,38 @@
 """Nearest-taxi search: for each location request, the END event closest to it at or after its time.
 
 Requests never expire, so a request may be answered by any later END anywhere. Comparing
-every request with every later END grows as requests x ENDs. Instead the search goes by
-grid squares, finest first:
-
-* ENDs are reduced to their distinct positions, each with its latest END time. Coordinates
-  are FLOAT, so a square of fixed size holds a bounded number of distinct positions.
-* At each level a request is compared with the positions in the 5 x 5 squares around it
-  that have an END at or after the request. It is settled when the best distance found is
-  below a lower bound for anything outside those squares; unsettled requests move to the
-  next, sixteen times coarser, level. Nearly all settle at the finest level.
-* Coarser levels first compare a request with per-square summaries (latest END time and the
-  box of the square's positions) and keep only finest squares whose lower bound is within
-  the best upper bound, so a request far from every END still meets few positions.
-* Among positions at the settled distance, the earliest END at or after the request (then
+every request with every later END grows as requests x ENDs. Instead the search goes down
+through nested grid squares, coarsest first:
+
+* ENDs are reduced to their distinct positions, each with its latest END time. Every square
+  knows the latest END time and the box of its positions.
+* At each level the squares that may still hold a request's closest END are opened. Of the
+  squares inside them, those remain that have an END at or after the request and are not
+  surely farther away than another one. That is a ring of a few squares at every level,
+  however many ENDs there are; only the positions in the last, finest ones are compared.
+* Among positions at the smallest distance, the earliest END at or after the request (then
   the smallest taxi and ride id) is found with a bounded running minimum per position.
 
-Every comparison is an equi-join on square keys; nothing is joined pair by pair beyond the
-squares around a request.
+Distances to candidates are computed again where they are needed; only the squares that remain are stored.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetstream.functions import geo
 from fleetstream.operators.intervals import bucket_join
 from fleetstream.operators.ordered import COARSE_TIME_SHIFT, FINE_TIME_SHIFT, number_rows, running_before, time_buckets
-from fleetstream.session import scratch_table
+from fleetstream.session import Scratch
 
-FINEST_SQUARE = 0.002  # degrees
-LEVEL_FACTOR = 16
-LEVELS = 5  # 0.002 * 16**4 spans the globe
-RING = 2  # squares on each side of the request's own square
-# Slack in km for float rounding when comparing with a lower bound.
+FINEST_SQUARE = 2.0**-12  # degrees; a square holds a bounded number of FLOAT positions
+LEVEL_BITS = 3  # a square is eight squares of the next finer level wide
+LEVELS = 6  # the coarsest squares are 8 degrees wide
+# Slack in km for float rounding when comparing with a bound.
 BOUND_SLACK_KM = 0.005
 
 
@@ -55,50 +53,36 @@ def _km(pos_lon="p_lon", pos_lat="p_lat"):
     return geo.distance_km("q_lon", "q_lat", pos_lon, pos_lat)
 
 
-def _outside_bound(size: float, factor: int) -> F.Column:
-    """Lower bound (km) on the distance from the request to any point outside its 5 x 5 squares."""
-    qlon, qlat = F.col("q_lon").cast("double"), F.col("q_lat").cast("double")
-    sx, sy = F.floor(F.floor(qlon / FINEST_SQUARE) / factor), F.floor(F.floor(qlat / FINEST_SQUARE) / factor)
-    dlat = F.least(qlat - (sy - RING) * size, (sy + RING + 1) * size - qlat)
-    dlon = F.least(qlon - (sx - RING) * size, (sx + RING + 1) * size - qlon)
-    cos_lb = F.greatest(F.abs(F.cos(qlat)) - F.lit((2 * RING + 1) * size), F.lit(0.0))
-    return F.lit(geo.KM_PER_DEGREE) * F.least(dlat, dlon * cos_lb) - F.lit(BOUND_SLACK_KM)
+def _square(column: str, size: float = FINEST_SQUARE) -> F.Column:
+    return F.floor(F.col(column).cast("double") / size)
 
 
-def _around(requests: DataFrame, factor: int) -> DataFrame:
-    """Each request with the keys of the 5 x 5 squares (``factor`` finest squares wide) around it."""
-    offs = F.sequence(F.lit(-RING), F.lit(RING))
-    qx = F.floor(F.floor(F.col("q_lon").cast("double") / FINEST_SQUARE) / factor)
-    qy = F.floor(F.floor(F.col("q_lat").cast("double") / FINEST_SQUARE) / factor)
-    return (
-        requests.withColumn("_i", F.explode(offs)).withColumn("_j", F.explode(offs))
-        .withColumns({"sx": qx + F.col("_i"), "sy": qy + F.col("_j")})
-        .drop("_i", "_j")
-    )
+def _boxes(parts: DataFrame, x: F.Column, y: F.Column) -> DataFrame:
+    """Squares ``x``, ``y`` with the latest END time and the box of the ``parts`` in them."""
+    box = [F.min("west").alias("west"), F.max("east").alias("east"), F.min("south").alias("south"), F.max("north").alias("north")]
+    return parts.groupBy(x.alias("x"), y.alias("y")).agg(F.max("max_t").alias("max_t"), *box)
 
 
-def _coarse(df: DataFrame, factor: int) -> DataFrame:
-    return df.withColumns({"sx": F.floor(F.col("fx") / factor), "sy": F.floor(F.col("fy") / factor)})
+def _box_bounds() -> tuple[F.Column, F.Column]:
+    """Lower and upper bounds (km) on the distance from the request to any position of a box."""
+    qlon, qlat, west, east, south, north = (F.col(c).cast("double") for c in ("q_lon", "q_lat", "west", "east", "south", "north"))
+    zero = F.lit(0.0)
+    dlat_min, dlat_max = F.greatest(south - qlat, qlat - north, zero), F.greatest(F.abs(qlat - south), F.abs(qlat - north))
+    dlon_min, dlon_max = F.greatest(west - qlon, qlon - east, zero), F.greatest(F.abs(qlon - west), F.abs(qlon - east))
+    # Between two zeros |cos| is lowest at an end of the box, and highest there too unless it reaches 1 inside.
+    low, high = F.cos(south), F.cos(north)
+    crosses = (low * high <= 0) | (north - south > 3)
+    peaks = F.floor(south / F.lit(math.pi)) < F.floor(north / F.lit(math.pi))
+    dlon_min = dlon_min * F.when(crosses, zero).otherwise(F.least(F.abs(low), F.abs(high)))
+    dlon_max = dlon_max * F.when(peaks, F.lit(1.0)).otherwise(F.greatest(F.abs(low), F.abs(high)))
+    km = lambda lat, lon: F.lit(geo.KM_PER_DEGREE) * F.sqrt(lat * lat + lon * lon)
+    return km(dlat_min, dlon_min) - F.lit(BOUND_SLACK_KM), km(dlat_max, dlon_max) + F.lit(BOUND_SLACK_KM)
 
 
-def _square_bounds() -> dict[str, F.Column]:
-    """Lower and upper bounds (km) on the distance from the request to any position of a finest square."""
-    qlon, qlat = F.col("q_lon").cast("double"), F.col("q_lat").cast("double")
-    lo_lon, hi_lon, lo_lat, hi_lat = (F.col(c).cast("double") for c in ("lo_lon", "hi_lon", "lo_lat", "hi_lat"))
-    zero = F.lit(0.0)
-    dlat_min = F.greatest(lo_lat - qlat, qlat - hi_lat, zero)
-    dlon_min = F.greatest(lo_lon - qlon, qlon - hi_lon, zero)
-    dlat_max = F.greatest(F.abs(qlat - lo_lat), F.abs(qlat - hi_lat))
-    dlon_max = F.greatest(F.abs(qlon - lo_lon), F.abs(qlon - hi_lon))
-    # |cos| changes by at most the latitude span over the square.
-    span = hi_lat - lo_lat
-    c_lo = F.greatest(F.greatest(F.abs(F.cos(lo_lat)), F.abs(F.cos(hi_lat))) - span, zero)
-    c_hi = F.least(F.least(F.abs(F.cos(lo_lat)), F.abs(F.cos(hi_lat))) + span, F.lit(1.0))
-    k = F.lit(geo.KM_PER_DEGREE)
-    return {
-        "lb": k * F.sqrt(dlat_min * dlat_min + (dlon_min * c_lo) * (dlon_min * c_lo)) - F.lit(BOUND_SLACK_KM),
-        "ub": k * F.sqrt(dlat_max * dlat_max + (dlon_max * c_hi) * (dlon_max * c_hi)) + F.lit(BOUND_SLACK_KM),
-    }
+def _closest(found: DataFrame, meet: Callable[[DataFrame], DataFrame], least: F.Column, most: F.Column) -> DataFrame:
+    """Of what each request meets, all that may be closest: ``least`` is not above the smallest ``most``."""
+    reach = meet(found).groupBy("query_id").agg(F.min(most).alias("reach"))
+    return meet(found.join(reach, "query_id")).filter(least <= F.col("reach"))
 
 
 def nearest_taxi(spark: SparkSession, rides: DataFrame, requests: DataFrame) -> DataFrame:
@@ -106,59 +90,28 @@ def nearest_taxi(spark: SparkSession, rides: DataFrame, requests: DataFrame) ->
 
     Ties go to the earliest end time, then the smallest taxi id, then the smallest ride id.
     """
-    from functools import reduce
-
+    scratch, asked = Scratch(spark, "nearest"), ["query_id", "issued_at", "q_lon", "q_lat"]
     ends = valid_ends(rides)
-    positions_path = scratch_table(spark, "end_positions")
-    (ends.groupBy("end_lon", "end_lat").agg(F.max("end_time").alias("max_t"))
-     .withColumns({"fx": F.floor(F.col("end_lon").cast("double") / FINEST_SQUARE),
-                   "fy": F.floor(F.col("end_lat").cast("double") / FINEST_SQUARE)})
-     .write.parquet(positions_path))
-    positions = spark.read.parquet(positions_path).select(
-        F.col("end_lon").alias("p_lon"), F.col("end_lat").alias("p_lat"), "max_t", "fx", "fy")
-    # Per finest square: the latest END time and the box of its positions. Bounded by the area
-    # covered, not by the number of ENDs; coarser levels search these instead of positions.
-    squares_path = scratch_table(spark, "end_squares")
-    positions.groupBy("fx", "fy").agg(
-        F.max("max_t").alias("sq_t"), F.min("p_lon").alias("lo_lon"), F.max("p_lon").alias("hi_lon"),
-        F.min("p_lat").alias("lo_lat"), F.max("p_lat").alias("hi_lat"),
-    ).write.parquet(squares_path)
-    squares = spark.read.parquet(squares_path)
-
-    pending = location_requests(requests)
-    winners = []
-    for level in range(LEVELS):
-        factor = LEVEL_FACTOR**level
-        size = FINEST_SQUARE * factor
-        last = level == LEVELS - 1 or size * (2 * RING + 1) > 360
-        near = _around(pending, factor)
-        if level == 0:
-            cand = near.withColumnsRenamed({"sx": "fx", "sy": "fy"}).join(positions, ["fx", "fy"])
-        else:
-            sq = near.join(_coarse(squares, factor), ["sx", "sy"]).filter(F.col("sq_t") >= F.col("issued_at"))
-            sq = sq.withColumns(_square_bounds())
-            u = sq.groupBy("query_id").agg(F.min("ub").alias("_u"))
-            keep = sq.join(u, "query_id").filter(F.col("lb") <= F.col("_u")).select("query_id", "issued_at", "q_lon", "q_lat", "fx", "fy")
-            cand = keep.join(positions, ["fx", "fy"])
-        cand_path = scratch_table(spark, f"nearest_candidates_{level}")
-        (cand.filter(F.col("max_t") >= F.col("issued_at"))
-         .select("query_id", "issued_at", "p_lon", "p_lat", _km().alias("km"))
-         .write.parquet(cand_path))
-        cand = spark.read.parquet(cand_path)
-        best = cand.groupBy("query_id").agg(F.min("km").alias("best_km"))
-        scored = pending.join(best, "query_id", "left").withColumn("bound", _outside_bound(size, factor))
-        settled = scored.filter(F.col("best_km").isNotNull() & ((F.col("best_km") < F.col("bound")) | F.lit(last)))
-        winners.append(cand.join(settled.select("query_id", "best_km"), "query_id")
-                       .filter(F.col("km") == F.col("best_km")).drop("best_km"))
-        if last:
-            break
-        pending_path = scratch_table(spark, f"nearest_pending_{level}")
-        (scored.join(settled.select("query_id"), "query_id", "left_anti")
-         .select("query_id", "issued_at", "q_lon", "q_lat").write.parquet(pending_path))
-        pending = spark.read.parquet(pending_path)
-        if pending.isEmpty():
-            break
-    win = reduce(lambda a, b: a.unionByName(b), winners)
+    positions = ends.groupBy(F.col("end_lon").alias("p_lon"), F.col("end_lat").alias("p_lat")).agg(F.max("end_time").alias("max_t"))
+    positions = scratch.store(positions, "positions").withColumns({"x": _square("p_lon"), "y": _square("p_lat")})
+    points = positions.withColumns({"west": F.col("p_lon"), "east": F.col("p_lon"), "south": F.col("p_lat"), "north": F.col("p_lat")})
+    levels = [scratch.store(_boxes(points, F.col("x"), F.col("y")), "squares-0")]
+    outer = {"outer_x": F.shiftright("x", LEVEL_BITS), "outer_y": F.shiftright("y", LEVEL_BITS)}
+    for level in range(1, LEVELS):
+        levels.append(scratch.store(_boxes(levels[-1], *outer.values()), f"squares-{level}"))
+
+    later = F.col("max_t") >= F.col("issued_at")
+    # There are at most about a thousand of the coarsest squares on the globe.
+    meet = lambda found: found.join(F.broadcast(levels[-1]), later)
+    found = scratch.store(_closest(location_requests(requests), meet, *_box_bounds()).select(*asked, "x", "y"), f"found-{LEVELS - 1}")
+    for level in reversed(range(LEVELS - 1)):
+        inner = levels[level].withColumns(outer)
+        meet = lambda found, inner=inner: found.withColumnsRenamed({"x": "outer_x", "y": "outer_y"}).join(inner, ["outer_x", "outer_y"]).filter(later)
+        found = scratch.store(_closest(found, meet, *_box_bounds()).select(*asked, "x", "y"), f"found-{level}")
+    meet = lambda found: found.join(positions, ["x", "y"]).filter(later)
+    win = _closest(found, meet, _km(), _km()).select("query_id", "issued_at", "p_lon", "p_lat", _km().alias("km"))
+    win = scratch.store(win, "closest")
+    scratch.drop("positions", *(f"{kind}-{level}" for kind in ("squares", "found") for level in range(LEVELS)))
 
     # Earliest END at each winning position at or after the request time.
     ev = ends.select(F.col("end_lon").alias("p_lon"), F.col("end_lat").alias("p_lat"), F.col("end_time").alias("_t"),
@@ -183,6 +136,7 @@ def nearest_taxi(spark: SparkSession, rides: DataFrame, requests: DataFrame) ->
 UPDATE_HEAD = "1 minute"
 # Squares searched after the head; a request whose bound needs more is compared in full.
 UPDATE_MAX_SQUARES = 1024
+UPDATE_SQUARE = 0.002  # degrees
 
 
 def nearest_taxi_updates(rides: DataFrame, requests: DataFrame, ttl: str = "15 minutes", head: str = UPDATE_HEAD) -> DataFrame:
@@ -205,7 +159,7 @@ def nearest_taxi_updates(rides: DataFrame, requests: DataFrame, ttl: str = "15 m
     head_pairs = bucket_join(ends, "end_time", req, "issued_at", head).withColumn("km", km)
     bound = head_pairs.groupBy("query_id").agg(F.min("km").alias("_m"))
 
-    size = FINEST_SQUARE
+    size = UPDATE_SQUARE
     qlat = F.col("q_lat").cast("double")
     reach = F.col("_m") / F.lit(geo.KM_PER_DEGREE) + F.lit(BOUND_SLACK_KM / geo.KM_PER_DEGREE)
     cos_lb = F.abs(F.cos(qlat)) - reach

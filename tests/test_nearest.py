@@ -5,6 +5,8 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from fleetstream.operators.nearest import nearest_taxi, nearest_taxi_updates
 
@@ -55,6 +57,25 @@ def test_nearest_matches_brute_force(spark):
         assert got == want
 
 
+def test_crowded_ends_are_not_stored_once_per_request(spark, monkeypatch):
+    """Made-up ENDs and requests that all lie within one street corner."""
+    place = lambda seed: [(F.lit(start) + F.rand(seed + i) * 0.002).cast("float") for i, start in enumerate((-73.98, 40.75))]
+    lon, lat = place(1)
+    rides = spark.range(2000).select(
+        F.col("id").alias("ride_id"), F.col("id").alias("taxi_id"), F.lit(False).alias("is_start"), F.lit(T0).alias("end_time"), lon.alias("end_lon"), lat.alias("end_lat"))
+    lon, lat = place(7)
+    asked = spark.range(100).select(F.col("id").alias("query_id"), F.lit("nearest").alias("kind"), F.lit(T0).alias("issued_at"), lon.alias("lon"), lat.alias("lat"))
+    written, write = [], DataFrameWriter.parquet
+
+    def counted(self, path, *args, **options):
+        write(self, path, *args, **options)
+        written.append(spark.read.parquet(path).count())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counted)
+    assert nearest_taxi(spark, rides, asked).count() == 100
+    assert sum(written) < 20_000
+
+
 @pytest.mark.parametrize("n,span", [(400, 600), (3000, 30)])
 def test_updates_match_brute_force(spark, n, span):
     rides, reqs, ends, req_rows = _data(spark, 3, n, span)
