@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetstream.functions import geo
 from fleetstream.operators.rides import dedupe_ride_events
-from fleetstream.session import Scratch
+from fleetstream.session import Scratch, ship_by_value
 
 # How much shorter a degree of longitude is than one of latitude in the city.
 LON_SCALE = 0.7576
+# Cells along each side of a block in which one task counts pickups.
+BLOCK_CELLS = 8
 
 
 def city_pickups(rides: DataFrame) -> DataFrame:
@@ -38,8 +42,8 @@ def pickup_hotspots(rides: DataFrame, scratch: Scratch, km: float = 0.1, percent
     dense pickups within ``km`` of each other share a hotspot. Pickups at one point are counted, not
     compared. The city is cut into cells so small that all pickups of a cell are within ``km``. A cell can
     hold a dense pickup only if the 25 cells around it hold ``percent`` of all pickups, which
-    at most 2500 / ``percent`` cells do, whatever the size of the input. Only their points are compared, and
-    only the links between these cells reach the driver.
+    at most 2500 / ``percent`` cells do, whatever the size of the input. Only around their points pickups are counted,
+    in blocks of cells and line by line, and only the links between these cells reach the driver.
     """
     side = 0.7 * km
     place = lambda degrees, scale: F.floor(degrees * (geo.KM_PER_DEGREE * scale / side)).cast("int")
@@ -50,23 +54,27 @@ def pickup_hotspots(rides: DataFrame, scratch: Scratch, km: float = 0.1, percent
 
     cells = points.groupBy("x", "y").agg(F.sum("n").alias("inside"))
     around = _around(cells).groupBy(F.col("near_x").alias("x"), F.col("near_y").alias("y")).agg(F.sum("inside").alias("around"))
-    crowded = F.broadcast(cells.join(around.filter(enough("around")), ["x", "y"]))
-    near = scratch.store(points.join(crowded, ["x", "y"]).drop("around"), "near")
-    sparse = _around(near.filter(~enough("inside")).select("lon", "lat", "x", "y")).alias("a")
-    met = sparse.join(points.alias("b"), (F.col("a.near_x") == F.col("b.x")) & (F.col("a.near_y") == F.col("b.y")) & _near("a", "b", km))
-    counted = met.groupBy("a.lon", "a.lat").agg(F.sum("b.n").alias("within")).filter(enough("within"))
-    dense = near.filter(enough("inside")).unionByName(near.filter(~enough("inside")).join(counted.select("lon", "lat"), ["lon", "lat"], "left_semi"))
-    dense = scratch.store(dense, "dense")
-
-    # Of the points on one meridian of a cell only the outermost can be the nearest to a cell further north or south, and likewise along parallels.
-    rims = [
-        dense.groupBy("x", "y", line).agg(end(across).alias(across)).select("x", "y", "lon", "lat")
-        for line, across in (("lon", "lat"), ("lat", "lon")) for end in (F.min, F.max)
-    ]
-    rim = scratch.store(rims[0].unionByName(rims[1]).unionByName(rims[2]).unionByName(rims[3]).distinct(), "rim")
-    ahead = _around(rim).filter("near_x > x or (near_x = x and near_y >= y)").alias("a")
-    links = ahead.join(rim.alias("b"), (F.col("a.near_x") == F.col("b.x")) & (F.col("a.near_y") == F.col("b.y")) & _near("a", "b", km))
-    links = links.select("a.x", "a.y", F.col("b.x").alias("to_x"), F.col("b.y").alias("to_y")).distinct().collect()
+    crowded = cells.join(around.filter(enough("around")), ["x", "y"]).drop("around")
+    near = scratch.store(points.join(F.broadcast(crowded), ["x", "y"]), "near")
+    # Cells with some dense pickups, perhaps: each block of them is counted together with the cells around it.
+    block = [F.floor(F.col(c) / BLOCK_CELLS).cast("int").alias(f"block_{c}") for c in ("x", "y")]
+    needed = _around(crowded.filter(~enough("inside"))).groupBy(F.col("near_x").alias("x"), F.col("near_y").alias("y"), *block).agg(
+        F.max((F.col("near_x") == F.col("x")) & (F.col("near_y") == F.col("y"))).alias("open"))
+    ship_by_value(__name__)
+    columns = ["x", "y", "lon", "lat", "n", "first_ride_id"]
+    counted = points.join(F.broadcast(needed), ["x", "y"]).groupBy("block_x", "block_y").applyInPandas(
+        lambda rows: rows.loc[_open_and_dense(rows, km, total * percent / 100), columns], points.select(columns).schema)
+    dense = scratch.store(near.filter(enough("inside")).select(columns).unionByName(counted), "dense")
+
+    # Of the points on one parallel only the outermost can be the nearest to a cell further east or west, and likewise along meridians.
+    # These are joined by sorting: each comes once per cell around it, too many for the driver to pass on.
+    links = dense.select("x", "y", F.col("x").alias("to_x"), F.col("y").alias("to_y"))
+    for line, across, ahead in (("lat", "lon", "near_x > x"), ("lon", "lat", "near_x = x and near_y > y")):
+        last, first = (dense.groupBy("x", "y", line).agg(end(across).alias(across)) for end in (F.max, F.min))
+        met = _around(last).filter(ahead).alias("a").join(
+            first.hint("merge").alias("b"), (F.col("a.near_x") == F.col("b.x")) & (F.col("a.near_y") == F.col("b.y")) & _near("a", "b", km))
+        links = links.unionByName(met.select("a.x", "a.y", F.col("b.x").alias("to_x"), F.col("b.y").alias("to_y")))
+    links = links.distinct().collect()
     spots = [(x, y, *spot) for (x, y), spot in _joined([((r[0], r[1]), (r[2], r[3])) for r in links]).items()]
     spots = F.broadcast(rides.sparkSession.createDataFrame(spots, "x int, y int, spot_x int, spot_y int"))
     mean = lambda c: (F.sum(F.col(c) * F.col("n")) / F.sum("n")).alias(c)
@@ -75,6 +83,80 @@ def pickup_hotspots(rides: DataFrame, scratch: Scratch, km: float = 0.1, percent
     ).drop("spot_x", "spot_y")
 
 
+def _square_counts(rows: pd.DataFrame, km: float) -> tuple[np.ndarray, np.ndarray]:
+    """For each point, how many pickups surely lie within ``km`` and how many may, by squares a fiftieth of that wide."""
+    reach = 50
+    square = lambda c, scale: np.floor((rows[c] - rows[c].min()).to_numpy() * (geo.KM_PER_DEGREE * scale * reach / km)).astype(np.int64)
+    x, y = square("lon", LON_SCALE), square("lat", 1.0)
+    wide, high = x.max() + 1, y.max() + 1
+    sums = np.bincount(y * wide + x, weights=rows["n"], minlength=wide * high).reshape(high, wide)
+    sums = np.hstack([np.zeros((high, 1)), np.cumsum(sums, axis=1)])
+    places, back = np.unique(y * wide + x, return_inverse=True)
+    y, x = np.divmod(places, wide)
+    fewest, most = np.zeros(len(places)), np.zeros(len(places))
+    for up in range(-reach - 1, reach + 2):
+        inside = np.flatnonzero((y + up >= 0) & (y + up < high))
+        # Points of two squares are up to one square nearer or farther along each axis than the squares are.
+        sure = reach**2 * (1 - 1e-6) - (abs(up) + 1) ** 2
+        may = reach**2 * (1 + 1e-6) - max(abs(up) - 1, 0) ** 2
+        for total, aside in ((fewest, int(max(sure, 0) ** 0.5) - 1), (most, int(max(may, 0) ** 0.5) + 1)):
+            if aside >= 0:
+                row, at = y[inside] + up, x[inside]
+                total[inside] += sums[row, np.minimum(at + aside + 1, wide)] - sums[row, np.maximum(at - aside, 0)]
+    return fewest[back], most[back]
+
+
+def _open_and_dense(rows: pd.DataFrame, km: float, least: float) -> np.ndarray:
+    """Which ``open`` points have ``least`` pickups within ``km``, themselves included.
+
+    Counts per small square settle most points. The others lie on parallels, since coordinates are FLOAT. On each
+    parallel within reach, the pickups near a point are a stretch, and running sums give their number.
+    """
+    fewest, most = _square_counts(rows, km)
+    dense = rows["open"].to_numpy() & (fewest >= least)
+    unsure = rows["open"].to_numpy() & ~dense & (most >= least)
+    if not unsure.any():
+        return dense
+    parallels, line = np.unique(rows["lat"].to_numpy(), return_inverse=True)
+    lon, n = rows["lon"].to_numpy(), rows["n"].to_numpy()
+    order = np.lexsort((lon, line))
+    lon, n, line = lon[order], n[order], line[order]
+    west, width = lon.min(), np.ptp(lon) + 1.0
+    key, upto = line * width + (lon - west), np.concatenate([[0], np.cumsum(n)])
+    starts = np.searchsorted(line, np.arange(len(parallels) + 1))
+    own = np.flatnonzero(unsure[order])
+    lon, line, all_lon = lon[own], line[own], lon
+    found = np.zeros(len(own), dtype=np.int64)
+
+    def count(which: np.ndarray, other: np.ndarray) -> None:
+        north = parallels[line[which]] - parallels[other]
+        near = lambda at: geo.KM_PER_DEGREE * np.sqrt(north**2 + (LON_SCALE * (lon[which] - all_lon[np.clip(at, 0, len(all_lon) - 1)])) ** 2) <= km
+        half = np.sqrt(np.maximum((km / geo.KM_PER_DEGREE) ** 2 - north**2, 0)) / LON_SCALE
+        centre = other * width + (lon[which] - west)
+        low, high = starts[other], starts[other + 1]
+        first = np.clip(np.searchsorted(key, centre - half), low, high)
+        end = np.clip(np.searchsorted(key, centre + half, side="right"), first, high)
+        # Rounding can move either end by one point; the distance itself decides.
+        first = np.where((first > low) & near(first - 1), first - 1, first)
+        first = np.where((first < end) & ~near(first), first + 1, first)
+        end = np.where((end < high) & near(end), end + 1, end)
+        end = np.where((end > first) & ~near(end - 1), end - 1, end)
+        found[which] += upto[end] - upto[first]
+
+    for way in (1, -1):
+        which, step = np.arange(len(own)), 0 if way == 1 else -1
+        while len(which):
+            other = line[which] + step
+            inside = (other >= 0) & (other < len(parallels))
+            which, other = which[inside], other[inside]
+            reached = geo.KM_PER_DEGREE * np.abs(parallels[line[which]] - parallels[other]) <= km * (1 + 1e-9)
+            which, other = which[reached], other[reached]
+            count(which, other)
+            step += way
+    dense[order[own[found >= least]]] = True
+    return dense
+
+
 def _joined(links: list[tuple]) -> dict:
     """For each cell that the links name, the cell that stands for all those connected with it."""
     above: dict = {}

@@ -58,6 +58,27 @@ def test_hotspots_of_long_and_thin_shapes(spark):
     assert pickups.pickup_hotspots(rides.limit(0), Scratch(spark, "hotspots")).count() == 0
 
 
+def test_dense_points_equal_brute_force():
+    """Made-up pickups around one corner, some of them at one point."""
+    rng = np.random.default_rng(3)
+    place = lambda centre: rng.normal(centre, 0.001, 3000).astype("float32").astype(float)
+    points = pd.DataFrame({"lon": place(-73.98), "lat": place(40.75)}).drop_duplicates()
+    points["n"], points["open"] = rng.integers(1, 4, len(points)), rng.random(len(points)) < 0.7
+    lon, lat, n = (points[c].to_numpy() for c in ("lon", "lat", "n"))
+    within = np.array([n[110.25 * np.sqrt((lat[i] - lat) ** 2 + (0.7576 * (lon[i] - lon)) ** 2) <= 0.1].sum() for i in range(len(n))])
+    for least in np.quantile(within, [0.2, 0.5, 0.9]):
+        assert (pickups._open_and_dense(points, 0.1, least) == (points["open"] & (within >= least))).all()
+
+
+def test_no_copies_of_points_pass_through_the_driver(spark, monkeypatch):
+    rides, plans = spark.read.parquet(f"{data_dir('sf0.01')}/taxi_rides.parquet"), []
+    collect = type(rides).collect
+    monkeypatch.setattr(type(rides), "collect", lambda self: plans.append(self._jdf.queryExecution().sparkPlan().toString()) or collect(self))
+    pickups.pickup_hotspots(rides, Scratch(spark, "hotspots"))
+    joins = [plan for plan in plans if "Join" in plan]
+    assert joins and not any("Broadcast" in plan for plan in joins)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
 def test_forecast(spark, folder):
     got = planning.demand_forecast(spark, data_dir(folder)).toPandas()
