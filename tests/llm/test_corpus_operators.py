@@ -144,6 +144,15 @@ def test_shards_have_near_equal_bytes_and_gapless_slots(spark, rows, docs):
     assert sharding.shard_documents(empty(spark), Scratch(spark, "t")).count() == 0
 
 
+def test_shards_hold_the_whole_documents(spark, rows, docs):
+    scratch = Scratch(spark, "t")
+    found = sharding.shard_documents(docs, scratch, shards=4)
+    columns = [c for c in docs.columns if c != "text_crc32"]
+    assert sorted(map(str, found.select(columns).collect())) == sorted(map(str, docs.select(columns).collect()))
+    places = lambda df: {(r.doc_id, r.text, r.shard, r.slot) for r in df.collect()}
+    assert places(spark.read.parquet(f"{scratch.base}/shards")) == places(found)
+
+
 def test_one_large_group_is_split_over_shards(spark):
     same = spark.range(400).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 300, "copy").otherwise(F.col("id").cast("string")).alias("text"))
     sizes = sharding.shard_documents(same, Scratch(spark, "t"), shards=4).groupBy("shard").agg(F.sum("size").alias("n")).toPandas()["n"]
