@@ -260,6 +260,14 @@ def popular_places(spark: SparkSession, path: str, threshold: int = 20, ended: b
 _START_TYPES = "ride_id long, start_time timestamp, start_lon float, start_lat float, end_lon float, end_lat float, passenger_cnt short, taxi_id long, driver_id long"
 _WATCHED = f"{_START_TYPES}, first_end timestamp, alerted boolean"
 _SETTLED = "ride_id long, day date"
+# Rows that one task groups by ride, about, however large a batch is.
+TASK_ROWS = 500_000
+
+
+def _spread(rows: DataFrame, total: int) -> DataFrame:
+    """``rows`` (``total`` or fewer) by ride, in more partitions than usual if tasks would otherwise get too many of them."""
+    tasks = total // TASK_ROWS + 1
+    return rows.repartition(tasks, "ride_id") if tasks > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) else rows
 
 
 def follow_long_rides(rides: DataFrame, path: str, checkpoint: str, timeout: str = "2 hours", delay: str = "60 seconds", every: str | None = None) -> None:
@@ -275,15 +283,16 @@ def follow_long_rides(rides: DataFrame, path: str, checkpoint: str, timeout: str
 
     def apply(batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
         progress = table.progress(batch_id)
-        starts = batch.filter("is_start").groupBy("ride_id").agg(F.min_by(F.struct(*START_COLUMNS[1:]), "arrival_time").alias("s")).select("ride_id", "s.*")
+        known, new = table.state("watched", _WATCHED, batch_id), batch.count()
+        starts = _spread(batch.filter("is_start"), new).groupBy("ride_id").agg(F.min_by(F.struct(*START_COLUMNS[1:]), "arrival_time").alias("s")).select("ride_id", "s.*")
         starts = starts.withColumn("day", F.to_date("start_time"))
         days = [row[0] for row in starts.select("day").distinct().collect()]
         before = table.emitted("settled", _SETTLED, batch_id).filter(F.col("day").isin(days))
         starts = starts.join(before, ["ride_id", "day"], "left_anti").drop("day")
-        ends = batch.filter("not is_start").groupBy("ride_id").agg(F.min("end_time").alias("first_end"))
-        rows = table.state("watched", _WATCHED, batch_id).unionByName(starts, allowMissingColumns=True).unionByName(ends, allowMissingColumns=True)
+        ends = _spread(batch.filter("not is_start"), new).groupBy("ride_id").agg(F.min("end_time").alias("first_end"))
+        rows = known.unionByName(starts, allowMissingColumns=True).unionByName(ends, allowMissingColumns=True)
         own = F.struct(*START_COLUMNS[1:])
-        watched = rows.groupBy("ride_id").agg(
+        watched = _spread(rows, known.count() + new).groupBy("ride_id").agg(
             F.first(F.when(F.col("start_time").isNotNull(), own), ignorenulls=True).alias("s"), F.min("first_end").alias("first_end"),
             F.coalesce(F.max("alerted"), F.lit(False)).alias("alerted"),
         ).select("ride_id", "s.*", "first_end", "alerted").persist()

@@ -47,6 +47,16 @@ def test_long_ride_alerts(spark, folder, parts):
     assert_same(live.long_ride_alerts(spark, out, ended=True), data_dir(folder), streams.RESUMABLE_LONG_RIDE_ALERTS_SQL)
 
 
+def test_a_large_batch_of_rides_is_spread_over_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(live, "TASK_ROWS", 1000)
+    rides = spark.read.parquet(f"{data_dir('sf0.01')}/taxi_rides.parquet")
+    total = rides.count()
+    sizes = live._spread(rides, total).groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    assert total > 8000 and sizes.max() < 2000
+    out = follow_in_parts(spark, data_dir("sf0.01"), "taxi_rides", 1, live.follow_long_rides)
+    assert_same(live.long_ride_alerts(spark, out, ended=True), data_dir("sf0.01"), streams.RESUMABLE_LONG_RIDE_ALERTS_SQL)
+
+
 @pytest.mark.parametrize("parts", [1, 3])
 def test_nearest_taxis(spark, parts):
     base = data_dir("sf0.01")
