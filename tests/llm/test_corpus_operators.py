@@ -290,6 +290,12 @@ def test_chat_log_is_folded_and_read_back(spark):
     assert chat.render(chat.fold_events(log.limit(0))).count() == 0
 
 
+def test_dropping_lines_leaves_no_spent_tables(spark, docs):
+    scratch = Scratch(spark, "t")
+    assert line_templates.drop_recurring_lines(docs, scratch).count() == docs.count()
+    assert os.listdir(scratch.base) == ["dropped"]
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the folder of tokenizers")
 def test_packing_holds_every_token_once(spark, rows, docs):
     from tokenizers import Tokenizer
