@@ -10,6 +10,7 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -71,6 +72,35 @@ def test_near_duplicate_classes_match_all_pairs(spark, rows, docs):
     assert found == {i: (len(sets[i]), low[i]) for i in sets}
 
 
+def test_signatures_differ_no_more_than_their_sets():
+    rng = np.random.default_rng(3)
+    for size in (1, 40, 3000):
+        a, b = rng.integers(1 << 62, size=(2, size))
+        b[: size // 2] = a[: size // 2]
+        differing = sum(int(w).bit_count() for w in (jaccard_join._signature(a) ^ jaccard_join._signature(b)).view(np.uint64))
+        assert 0 < differing <= len(np.setxor1d(a, b))
+
+
+def test_texts_that_only_share_passages_are_not_compared(spark, monkeypatch):
+    compared = {}
+
+    class Counted(Scratch):
+        def store(self, df, table, *folders):
+            stored = super().store(df, table, *folders)
+            if table.startswith("found-"):
+                compared[table] = stored.count()
+            return stored
+
+    monkeypatch.setattr(jaccard_join, "Scratch", Counted)
+    rng = random.Random(8)
+    passages = [prose(rng, 30) for _ in range(14)]
+    texts = [" ".join(rng.sample(passages, 6)) for _ in range(80)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert jaccard_join.near_duplicate_classes(docs).select("component_id").distinct().count() > 70
+    assert compared.pop("found-1") > 0
+    assert sum(compared.values()) < 80
+
+
 def test_near_duplicates_of_empty_table_and_null_ids(spark):
     assert jaccard_join.near_duplicate_classes(empty(spark)).collect() == []
     twice = spark.createDataFrame([(None, "one two"), (None, "one two"), (7, "one two"), (7, "one two")], "doc_id long, text string")
