@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from fleetstream.llm import (
-    chat, decontamination, jaccard_join, language_id, line_templates, packing, quality, repeated_spans, sharding,
+    chat, decontamination, jaccard_join, language_id, line_templates, packing, quality, repeated_spans, sharding, tokens,
 )
 from fleetstream.llm.digest_index import DigestIndex
 from fleetstream.session import Scratch, scratch_table
@@ -326,6 +326,25 @@ def test_dropping_lines_leaves_no_spent_tables(spark, docs):
     assert os.listdir(scratch.base) == ["dropped"]
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the folder of tokenizers")
+def test_words_are_encoded_once_whatever_marks_follow():
+    words = ["Alpha", "beta's", "É", "İ", "e\u0301", "7", "x<|ENDOFTEXT|>", "<|endoftext|>", "中", "'", "a\x85b"]
+    texts = [" ".join(w + marks for w in words) for marks in ("", ".", "***", "&&&", "'.", "|>", "\u0301!")]
+    found = tokens.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    plain, seen = found.tokenizer, []
+
+    class Watched:
+        def encode_batch_fast(self, batch, **options):
+            seen.extend(batch)
+            return plain.encode_batch_fast(batch, **options)
+
+    found.tokenizer = Watched()
+    for text, ids in zip(texts, found.encode([t.encode() for t in texts], 0)):
+        assert ids.tolist() == [*plain.encode(text, add_special_tokens=False).ids, 0]
+    list(found.encode([b"gamma*** gamma&&& gamma. gamma"], 0))
+    assert " ".join(seen).count("gamma") == 1
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the folder of tokenizers")
 def test_packing_holds_every_token_once(spark, rows, docs):
     from tokenizers import Tokenizer
