@@ -101,6 +101,20 @@ def test_texts_that_only_share_passages_are_not_compared(spark, monkeypatch):
     assert sum(compared.values()) < 80
 
 
+def test_sets_that_share_many_regions_meet_in_the_first_and_seldom_again(spark):
+    rng = random.Random(4)
+    keys = [rng.randrange(1 << 63) for _ in range(60)]
+    own = {node: set(rng.sample(keys, 50)) for node in range(20)}
+    regions = spark.createDataFrame([(key, node) for node, held in own.items() for key in held], "region long, node long")
+    rows = jaccard_join._with_earlier(regions)
+    pivots = rows.select("region", *(F.col(c).alias(f"pivot_{c}") for c in rows.columns if c != "region"))
+    met = rows.join(pivots, "region").filter("node < pivot_node").filter(~jaccard_join._met_earlier())
+    found = [tuple(r) for r in met.select("node", "pivot_node", "region").collect()]
+    first = {(a, b, min(own[a] & own[b])) for a in own for b in own if a < b}
+    assert first <= set(found)
+    assert len(found) < 2 * len(first)
+
+
 def test_near_duplicates_of_empty_table_and_null_ids(spark):
     assert jaccard_join.near_duplicate_classes(empty(spark)).collect() == []
     twice = spark.createDataFrame([(None, "one two"), (None, "one two"), (7, "one two"), (7, "one two")], "doc_id long, text string")
