@@ -359,6 +359,31 @@ def test_words_are_encoded_once_whatever_marks_follow():
     assert " ".join(seen).count("gamma") == 1
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the folder of tokenizers")
+def test_repeated_words_are_looked_up_once(monkeypatch):
+    class Counted(dict):
+        asked = 0
+
+        def get(self, word, default=None):
+            self.asked += word == b"alpha"
+            return super().get(word, default)
+
+        def __getitem__(self, word):
+            self.asked += word == b"alpha"
+            return super().__getitem__(word)
+
+    found = tokens.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    found.known = Counted()
+    texts = ["alpha " * 500, "", " beta\talpha\x0b", "Alpha"]
+    want = [[*found.tokenizer.encode(text, add_special_tokens=False).ids, 0] for text in texts]
+    assert [ids.tolist() for ids in found.encode([t.encode() for t in texts], 0)] == want
+    assert found.known.asked <= 3
+    # The same ids come out when there is no room to remember words.
+    monkeypatch.setattr(tokens, "WORD_CACHE", 1)
+    assert [ids.tolist() for text in texts for ids in found.encode([text.encode()], 0)] == want
+    assert list(found.encode([], 0)) == []
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the folder of tokenizers")
 def test_packing_holds_every_token_once(spark, rows, docs):
     from tokenizers import Tokenizer
