@@ -11,6 +11,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -359,6 +360,17 @@ def test_words_are_encoded_once_whatever_marks_follow():
     assert " ".join(seen).count("gamma") == 1
 
 
+def test_large_batches_are_worked_on_in_parts():
+    texts = ["one two three four five six " * 30_000, None, "short text", "seven eight " * 60_000]
+    batch = pa.record_batch({"id": pa.array(range(4), pa.int64()), "text": pa.array(texts, pa.string())})
+    for run, given in (
+        (jaccard_join._probes(5, 80), batch), (jaccard_join._sets(5), batch.select(["text"])),
+        (language_id._classifier({"en": b"one two", "xx": b"yy zz"}, 1, [0, 1], 0.0, ["id", "text", *language_id.ADDED]), batch),
+    ):
+        found = list(run(iter([given])))
+        assert len(found) > 1 and sum(part.num_rows for part in found) == 4
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the folder of tokenizers")
 def test_repeated_words_are_looked_up_once(monkeypatch):
     class Counted(dict):
